@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Optional sign followed by ASCII digits: the only text a Java
 # Long.parseLong / Integer.parseInt accepts (no spaces, no decimals).
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def java_split(col: Column | str, sep: str = " ") -> Column:

@@ -82,10 +82,10 @@ def parse_sensor_csv(df: DataFrame, line: str = "line") -> DataFrame:
     exactly three fields; a first field wholly wrapped in double quotes
     loses them; numbers must be plain signed integers in range.
     """
-    text = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.regexp_replace(F.col(line), r"\r\z", "")
     staged = df.withColumn("__text", text).withColumn("__f", F.split(F.col("__text"), ",", -1))
     raw_id = piece(F.col("__f"), 0)
-    unquoted = F.when(raw_id.rlike('^".*"$') & (F.length(raw_id) >= 2), F.expr("substring(__f[0], 2, length(__f[0]) - 2)")).otherwise(raw_id)
+    unquoted = F.when(raw_id.rlike(r'(?s)\A".*"\z') & (F.length(raw_id) >= 2), F.expr("substring(__f[0], 2, length(__f[0]) - 2)")).otherwise(raw_id)
     staged = (
         staged.withColumn("__id", unquoted)
         .withColumn("__ts", parse_long(piece(F.col("__f"), 1)))

@@ -94,7 +94,8 @@ def running_top_k(
     w = Window.partitionBy(group, _BUCKET).orderBy(F.col(count).desc(), F.col(item))
     summary = per_item.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
 
-    # 2. per group: the top-k entering each bucket, folded over bucket summaries.
+    # 2. per group: the top-k entering each bucket, folded over bucket summaries
+    #    (rows of one group are contiguous and ordered by bucket in a partition).
     carry_schema = T.StructType([
         T.StructField(group, T.StringType()),
         T.StructField(_BUCKET, T.LongType()),
@@ -104,18 +105,26 @@ def running_top_k(
         ]))),
     ])
 
-    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_BUCKET, kind="stable")
-        top: dict[str, int] = {}
-        out_b, out_c = [], []
-        for b, part in pdf.groupby(_BUCKET, sort=True):
-            out_b.append(int(b))
-            out_c.append([{"item": n, "count": c} for n, c in _ranked(top)])
-            for n, c in zip(part[item], part[count]):
+    def carry_in(batches):
+        current, bucket, top = None, None, {}
+        for pdf in batches:
+            out_g, out_b, out_c = [], [], []
+            for g, b, n, c in zip(pdf[group], pdf[_BUCKET], pdf[item], pdf[count]):
+                if g != current:
+                    current, bucket, top = g, None, {}
+                if b != bucket:
+                    bucket = b
+                    out_g.append(g)
+                    out_b.append(int(b))
+                    out_c.append([{"item": x, "count": y} for x, y in _ranked(top)])
                 top = _merge(top, n, int(c), k)
-        return pd.DataFrame({group: pdf[group].iloc[0], _BUCKET: out_b, "__carry": out_c})
+            yield pd.DataFrame({group: out_g, _BUCKET: out_b, "__carry": out_c})
 
-    carries = summary.groupBy(group).applyInPandas(carry_in, carry_schema)
+    carries = (
+        summary.repartition(F.col(group))
+        .sortWithinPartitions(group, _BUCKET)
+        .mapInPandas(carry_in, carry_schema)
+    )
 
     # 3. per (group, bucket): the row-by-row fold from the carry-in.
     with_carry = staged.join(carries, on=[group, _BUCKET], how="left")
@@ -127,22 +136,30 @@ def running_top_k(
         T.StructField(count, T.LongType()),
     ])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        first = pdf["__carry"].iloc[0]
+    def fold(batches):
+        current = None
         top: dict[str, int] = {}
-        if first is not None:
-            for e in first:
-                top[e["item"]] = int(e["count"])
-        rows = []
-        g = pdf[group].iloc[0]
-        for o, n, c in zip(pdf[order], pdf[item], pdf[count]):
-            top = _merge(top, n, int(c), k)
-            for r, (name, cnt) in enumerate(_ranked(top), start=1):
-                rows.append((int(o), g, r, name, cnt))
-        return pd.DataFrame(rows, columns=[order, group, "rank", item, count])
-
-    return with_carry.groupBy(group, _BUCKET).applyInPandas(fold, out_schema)
+        for pdf in batches:
+            rows = []
+            for g, b, carry, o, n, c in zip(
+                pdf[group], pdf[_BUCKET], pdf["__carry"], pdf[order], pdf[item], pdf[count]
+            ):
+                if (g, b) != current:
+                    current = (g, b)
+                    top = {}
+                    if carry is not None:
+                        for e in carry:
+                            top[e["item"]] = int(e["count"])
+                top = _merge(top, n, int(c), k)
+                for r, (name, cnt) in enumerate(_ranked(top), start=1):
+                    rows.append((int(o), g, r, name, cnt))
+            yield pd.DataFrame(rows, columns=[order, group, "rank", item, count])
+
+    return (
+        with_carry.repartition(F.col(group), F.col(_BUCKET))
+        .sortWithinPartitions(group, _BUCKET, order)
+        .mapInPandas(fold, out_schema)
+    )
 
 
 def top_k_final(df: DataFrame, groups: Sequence[str], item: str, k: int) -> DataFrame:
