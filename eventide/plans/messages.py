@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.formatting import click_log_line, event_payload, hour_bucket, renderable_ms
 from eventide.operators.joins import asof_latest
 from eventide.operators.records import VALID, parse_click_messages
+from eventide.sources.kafka import decode_values, to_records
 from eventide.sources.tables import read_table
 
 # Control values that select a routing branch; anything else drops the message.
@@ -70,3 +71,10 @@ def rule_broadcast_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """``seq, value``: message values as text, tombstones skipped."""
     return messages(spark, data_dir).select("seq", "value").where(F.col("value").isNotNull())
+
+
+def topic_value_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor line as a keyless topic record, decoded back to its text."""
+
+    lines = read_table(spark, data_dir, "sensor_lines")
+    return decode_values(to_records(lines, "line"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators.alerts import jump_alerts
 from eventide.operators.changelog import apply_changelog, sum_changelog
@@ -23,8 +24,12 @@ from eventide.operators.eventtime import (
 )
 from eventide.operators.records import VALID, parse_sensor_csv, parse_sensor_lines
 from eventide.operators.scan import prefix_scan, running_max, running_sum
-from eventide.operators.setops import tagged_union
-from eventide.sources.tables import read_table
+from eventide.operators.setops import comap, tagged_union
+from eventide.session import work_dir
+from eventide.sinks.csv_table import append_csv, read_csv_table
+from eventide.sources.tables import SCHEMAS, read_table, stream_table
+from eventide.streaming.jobs import start_replay
+from eventide.streaming.upsert import run_bounded
 
 # The sensor selected by the single-sensor jobs unless told otherwise.
 DEFAULT_SENSOR = "wl-00000"
@@ -33,6 +38,13 @@ CSV_TABLE_VIEW = "sensor_table"
 # Name under which the reading stream is registered for relational queries.
 READINGS_VIEW = "sensor_readings_view"
 
+# Declared schema of the headerless sensor CSV table.
+CSV_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("vc", T.IntegerType()),
+])
+
 WINDOW_MS = 5000
 DELAY_MS = 2000
 LATENESS_MS = 3000
@@ -264,3 +276,38 @@ def sensor_rows_for_id(spark: SparkSession, data_dir: str, sensor_id: str = DEFA
 def stream_table_replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored reading as is (the batch view of a bounded replay)."""
     return readings(spark, data_dir)
+
+
+def sensor_filter_csv_insert(
+    spark: SparkSession, data_dir: str, sensor_id: str = DEFAULT_SENSOR, target: str | None = None
+) -> DataFrame:
+    """Append one sensor's readings to a declared headerless CSV table and read the table back.
+
+    The readings are registered as a view and selected relationally; the
+    rows are checked against the table schema before the append. ``target``
+    defaults to a new folder under the session's checkpoint folder.
+    """
+
+    target = target or work_dir(spark, "sensor_csv_table")
+    distinct_by(readings(spark, data_dir)).createOrReplaceTempView(READINGS_VIEW)
+    rows = spark.sql(
+        f"SELECT id, ts, vc FROM {READINGS_VIEW} WHERE id = :sensor_id", args={"sensor_id": sensor_id}
+    )
+    append_csv(rows, target, CSV_SCHEMA)
+    return read_csv_table(spark, target, CSV_SCHEMA)
+
+
+def comap_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading levels and raw message values merged into ``(n, s)`` rows with fixed fillers."""
+
+    levels = distinct_by(readings(spark, data_dir))
+    texts = read_table(spark, data_dir, "click_messages")
+    return comap(levels, F.col("vc"), texts, F.col("value"))
+
+
+def stream_table_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replay the stored reading table as a bounded stream into parquet files and return what landed."""
+
+    base = out or work_dir(spark, "sensor_replay")
+    run_bounded(start_replay(stream_table(spark, data_dir, "sensor_readings"), f"{base}/rows", f"{base}/checkpoint"))
+    return spark.read.schema(SCHEMAS["sensor_readings"]).parquet(f"{base}/rows")

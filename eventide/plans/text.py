@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from eventide.operators.ranking import top_k
 from eventide.operators.scan import prefix_scan, running_count
 from eventide.operators.words import tokenize, word_counts
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.jobs import start_word_counts
+from eventide.streaming.upsert import read_upsert_table, run_bounded
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +35,12 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     counts = batch_word_count(spark, data_dir).where(F.col("word") != "")
     ranked = top_k(counts, [F.col("count").desc(), F.col("word")], k)
     return ranked.select(F.col("rank").cast("int"), "word", "count")
+
+
+def stream_word_count(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Word counts maintained by a stream over the lines, read back from the keyed table it upserts."""
+
+    base = table or work_dir(spark, "word_counts")
+    stream = stream_table(spark, data_dir, "text_lines").select("value")
+    run_bounded(start_word_counts(stream, f"{base}/table", f"{base}/checkpoint"))
+    return read_upsert_table(spark, f"{base}/table", ["word"]).select("word", "count")

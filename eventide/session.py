@@ -18,9 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -33,14 +30,13 @@ def build_session(master: str | None = None, app_name: str = "eventide", **extra
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_conf(spark)
+    use_rocksdb_state(spark)
     return spark
 
 
 def apply_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable options to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.streaming.stateStore.providerClass":
-            continue
         spark.conf.set(key, value)
 
 
@@ -56,3 +52,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return f"{root.rstrip('/')}/eventide/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (needed by ``transformWithStateInPandas``; spills to disk).
+
+    The provider is recorded in a query's checkpoint when it first starts,
+    so this must run before a new query is started.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
