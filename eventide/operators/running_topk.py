@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,16 +77,19 @@ def running_top_k(
     k: int = 3,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
+    width: Column | None = None,
 ) -> DataFrame:
     """Rows ``order, group, rank, item, count`` (up to ``k`` per input row).
 
     Ties in count go to the smaller item in code point order. ``order``
-    must be unique; ``group`` and ``item`` are non-null strings.
+    must be unique; ``group`` and ``item`` are non-null strings. ``width``
+    may pass the bucket width already used to compute the counts.
     """
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     base = df.select(order, group, item, count)
-    width = bucket_width(base, order, rows_per_bucket, min_buckets)
+    if width is None:
+        width = bucket_width(base, order, rows_per_bucket, min_buckets)
     staged = add_bucket(base, order, width)
 
     # 1. per (group, bucket): each item's highest count there, best k kept.

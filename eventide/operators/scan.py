@@ -104,7 +104,8 @@ def add_bucket(df: DataFrame, order: str, width: Column) -> DataFrame:
     )
 
 
-def _default_min_buckets(df: DataFrame) -> int:
+def default_min_buckets(df: DataFrame) -> int:
+    """At least one bucket per shuffle partition, so every task gets a share."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
@@ -129,16 +130,20 @@ def prefix_scan(
     rows count, and a row with none gets null (0 for counts). ``order`` must
     be unique within a key after ``dedup`` (which drops rows repeating the
     same keys and order value; such repeats must be identical copies).
-    Rows whose key is null form no group of their own and must be filtered
-    by the caller.
+    Rows whose key is null are dropped.
     """
     keys = list(keys)
     orders = [order] if isinstance(order, str) else list(order)
     if min_buckets is None:
-        min_buckets = _default_min_buckets(df)
+        min_buckets = default_min_buckets(df)
     part = keys + [_BUCKET]
     if width is None:
         width = bucket_width(df, orders[0], rows_per_bucket, min_buckets)
+    # Null keys form no group. Filtering them here, rather than letting the
+    # optimizer infer the filter on one branch only, keeps both uses of the
+    # staged rows identical so their shuffle is written once and reused.
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
     staged = add_bucket(df, orders[0], width).repartition(*[F.col(c) for c in part])
     if dedup:
         staged = staged.dropDuplicates(part + orders)

@@ -7,7 +7,7 @@ order it uses ``seq`` only, never file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedup import distinct_by, distinct_within
@@ -15,7 +15,14 @@ from eventide.operators.eventtime import floor_start, lateness_route, watermark,
 from eventide.operators.joins import interval_join, window_join
 from eventide.operators.ranking import rank_within, top_k_within
 from eventide.operators.running_topk import running_top_k, top_k_final
-from eventide.operators.scan import prefix_scan, running_count, running_max
+from eventide.operators.scan import (
+    DEFAULT_ROWS_PER_BUCKET,
+    bucket_width,
+    default_min_buckets,
+    prefix_scan,
+    running_count,
+    running_max,
+)
 from eventide.operators.windows import sliding
 from eventide.sources.tables import read_table
 
@@ -34,13 +41,18 @@ def carts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- running counts
 
 
-def visit_running_count(df: DataFrame, exclude_name: str | None = DEFAULT_EXCLUDED_USER, rows_per_bucket: int = 1 << 20) -> DataFrame:
+def visit_running_count(
+    df: DataFrame,
+    exclude_name: str | None = DEFAULT_EXCLUDED_USER,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    width: Column | None = None,
+) -> DataFrame:
     """``seq, name, visits``: each user's running click count in arrival order."""
     kept = df.select("seq", "name").where(F.col("name").isNotNull())
     if exclude_name is not None:
         kept = kept.where(F.col("name") != F.lit(exclude_name))
     return prefix_scan(
-        kept, "seq", [running_count("visits")], keys=["name"], dedup=True, rows_per_bucket=rows_per_bucket
+        kept, "seq", [running_count("visits")], keys=["name"], dedup=True, rows_per_bucket=rows_per_bucket, width=width
     ).select("seq", "name", F.col("visits").cast("bigint"))
 
 
@@ -49,7 +61,7 @@ def click_visit_running_count(spark: SparkSession, data_dir: str, exclude_name:
     return visit_running_count(clicks(spark, data_dir), exclude_name)
 
 
-def running_leader(counts: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFrame:
+def running_leader(counts: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width: Column | None = None) -> DataFrame:
     """``seq, leader, visits``: after each record, the record with most visits so far
     (the latest one on ties), over all users."""
     best = prefix_scan(
@@ -57,13 +69,17 @@ def running_leader(counts: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFra
         "seq",
         [running_max("__best", F.struct("visits", "seq", "name"))],
         rows_per_bucket=rows_per_bucket,
+        width=width,
     )
     return best.select("seq", F.col("__best.name").alias("leader"), F.col("__best.visits").alias("visits"))
 
 
 def click_running_leader(spark: SparkSession, data_dir: str, exclude_name: str | None = DEFAULT_EXCLUDED_USER) -> DataFrame:
     """After each click, the most active user so far; the latest row wins ties."""
-    return running_leader(visit_running_count(clicks(spark, data_dir), exclude_name))
+    raw = clicks(spark, data_dir)
+    # One bucket width, from the raw order column, for both chained scans.
+    width = bucket_width(raw, "seq", DEFAULT_ROWS_PER_BUCKET, default_min_buckets(raw))
+    return running_leader(visit_running_count(raw, exclude_name, width=width), width=width)
 
 
 def url_running_top_users(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -71,8 +87,9 @@ def url_running_top_users(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     kept = clicks(spark, data_dir).select("seq", "url", "name").where(
         F.col("url").isNotNull() & F.col("name").isNotNull()
     )
-    pair_counts = prefix_scan(kept, "seq", [running_count("visits")], keys=["url", "name"], dedup=True)
-    return running_top_k(pair_counts, "url", "name", "visits", "seq", k=k).select(
+    width = bucket_width(kept, "seq", DEFAULT_ROWS_PER_BUCKET, default_min_buckets(kept))
+    pair_counts = prefix_scan(kept, "seq", [running_count("visits")], keys=["url", "name"], dedup=True, width=width)
+    return running_top_k(pair_counts, "url", "name", "visits", "seq", k=k, width=width).select(
         "seq", "url", "rank", "name", "visits"
     )
 
