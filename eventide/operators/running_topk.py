@@ -30,44 +30,24 @@ from pyspark.sql import types as T
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, _BUCKET, add_bucket, bucket_width
 
 
-def _better(a: tuple[int, str], b: tuple[int, str]) -> bool:
-    return a[0] > b[0] or (a[0] == b[0] and a[1] < b[1])
-
-
-def _merge(top: dict[str, int], name: str, count: int, k: int) -> dict[str, int]:
-    if name in top:
-        if count > top[name]:
-            top[name] = count
-        return top
+def _merge(top: list[tuple[int, str]], name: str, count: int, k: int) -> list[tuple[int, str]]:
+    """Update a top-k list of ``(-count, name)`` pairs (sorted best first) with one item's new count."""
+    entry = (-count, name)
+    for i, (neg, n) in enumerate(top):
+        if n == name:
+            if entry < top[i]:
+                top[i] = entry
+                top.sort()
+            return top
     if len(top) < k:
-        top[name] = count
-        return top
-    worst = min(top.items(), key=lambda kv: (kv[1], _neg(kv[0])))
-    if _better((count, name), (worst[1], worst[0])):
-        del top[worst[0]]
-        top[name] = count
+        top.append(entry)
+        top.sort()
+    elif entry < top[-1]:
+        top[-1] = entry
+        top.sort()
     return top
 
 
-class _neg:
-    """Order wrapper: a larger string compares as smaller."""
-
-    __slots__ = ("s",)
-
-    def __init__(self, s: str):
-        self.s = s
-
-    def __lt__(self, other: "_neg") -> bool:
-        return self.s > other.s
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, _neg) and self.s == other.s
-
-
-def _ranked(top: dict[str, int]) -> list[tuple[str, int]]:
-    return sorted(top.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
-
-
 def running_top_k(
     df: DataFrame,
     group: str,
@@ -109,17 +89,17 @@ def running_top_k(
     ])
 
     def carry_in(batches):
-        current, bucket, top = None, None, {}
+        current, bucket, top = None, None, []
         for pdf in batches:
             out_g, out_b, out_c = [], [], []
             for g, b, n, c in zip(pdf[group], pdf[_BUCKET], pdf[item], pdf[count]):
                 if g != current:
-                    current, bucket, top = g, None, {}
+                    current, bucket, top = g, None, []
                 if b != bucket:
                     bucket = b
                     out_g.append(g)
                     out_b.append(int(b))
-                    out_c.append([{"item": x, "count": y} for x, y in _ranked(top)])
+                    out_c.append([{"item": x, "count": -neg} for neg, x in top])
                 top = _merge(top, n, int(c), k)
             yield pd.DataFrame({group: out_g, _BUCKET: out_b, "__carry": out_c})
 
@@ -141,22 +121,23 @@ def running_top_k(
 
     def fold(batches):
         current = None
-        top: dict[str, int] = {}
+        top: list[tuple[int, str]] = []
         for pdf in batches:
-            rows = []
+            o_out, g_out, r_out, n_out, c_out = [], [], [], [], []
             for g, b, carry, o, n, c in zip(
                 pdf[group], pdf[_BUCKET], pdf["__carry"], pdf[order], pdf[item], pdf[count]
             ):
                 if (g, b) != current:
                     current = (g, b)
-                    top = {}
-                    if carry is not None:
-                        for e in carry:
-                            top[e["item"]] = int(e["count"])
+                    top = [] if carry is None else sorted((-int(e["count"]), e["item"]) for e in carry)
                 top = _merge(top, n, int(c), k)
-                for r, (name, cnt) in enumerate(_ranked(top), start=1):
-                    rows.append((int(o), g, r, name, cnt))
-            yield pd.DataFrame(rows, columns=[order, group, "rank", item, count])
+                for r, (neg, name) in enumerate(top, start=1):
+                    o_out.append(o)
+                    g_out.append(g)
+                    r_out.append(r)
+                    n_out.append(name)
+                    c_out.append(-neg)
+            yield pd.DataFrame({order: o_out, group: g_out, "rank": r_out, item: n_out, count: c_out})
 
     return (
         with_carry.repartition(F.col(group), F.col(_BUCKET))
