@@ -5,12 +5,27 @@ never alerts; a later reading alerts when it differs from the baseline by
 at least the threshold, and an alerting reading does not move the
 baseline, so a lasting shift keeps alerting until a reading comes back
 near the last accepted level. Comparing with the previous reading
-(``lag``) gives different answers, so this is a true sequential fold.
+(``lag``) gives different answers, so this is a genuine sequential fold.
 
-The fold runs in ``mapInPandas`` over data hash-partitioned by sensor and
-sorted by (sensor, seq) inside each partition. The iterator streams
-Arrow batches and carries only the current sensor and its baseline from
-batch to batch, so no sensor's history is ever held in memory at once.
+The fold is not associative, but a stretch of readings acts on the
+incoming baseline ``b`` in a simple way: the first reading within the
+threshold of ``b`` is accepted, and from there on the path no longer
+depends on ``b``. So a stretch maps ``b`` to its outgoing baseline by a
+piecewise-constant function with one piece per reading that widens the
+range of levels covered so far (usually a handful), and ``b`` itself when
+no reading comes near it. That gives three parallel steps, none of which
+puts a whole sensor in one task:
+
+1. per (sensor, bucket of ``seq``): the bucket's function as segments
+   ``lo..hi -> out``, plus the outgoing baseline for a sensor's very
+   first bucket (where the first reading sets the baseline);
+2. per sensor: chain the bucket functions in order (a few rows per
+   bucket) to get each bucket's incoming baseline;
+3. per (sensor, bucket): replay the fold from that baseline and emit the
+   alerts.
+
+Steps 1 and 3 stream sorted Arrow batches through ``mapInPandas`` and
+carry one group's state at a time.
 """
 
 from __future__ import annotations
@@ -19,10 +34,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, _BUCKET, add_bucket, bucket_width, default_min_buckets
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("id", T.StringType()),
@@ -31,46 +48,246 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("baseline", T.IntegerType()),
 ])
 
+_SEGMENTS = T.ArrayType(T.StructType([
+    T.StructField("lo", T.LongType()),
+    T.StructField("hi", T.LongType()),
+    T.StructField("out", T.LongType()),
+]))
+
+
+def _groups(pdf: pd.DataFrame, cols: list[str]) -> Iterator[tuple[int, int]]:
+    """Start and end positions of runs of equal ``cols`` in a sorted batch."""
+    n = len(pdf)
+    change = np.zeros(n, dtype=bool)
+    if n:
+        change[0] = True
+    for c in cols:
+        v = pdf[c].to_numpy(dtype=object)
+        change[1:] |= v[1:] != v[:-1]
+    starts = np.flatnonzero(change)
+    return zip(starts, np.append(starts[1:], n))
+
+
+def _trajectory(levels: list[int], start: int, threshold: int) -> list[int]:
+    """Baselines after each position when the reading at ``start`` is accepted."""
+    base = levels[start]
+    out = [base]
+    for v in levels[start + 1:]:
+        if abs(v - base) < threshold:
+            base = v
+        out.append(base)
+    return out
+
+
+def bucket_function(levels: list[int], threshold: int) -> tuple[list[tuple[int, int, int]], int]:
+    """The bucket's map from incoming to outgoing baseline.
+
+    Returns segments ``(lo, hi, out)``: an incoming baseline ``b`` with
+    ``lo <= b <= hi`` leaves as ``out``; any other ``b`` leaves unchanged.
+    The second value is the outgoing baseline when the bucket starts the
+    sensor (its first reading sets the baseline).
+    """
+    main = _trajectory(levels, 0, threshold)
+    end = main[-1]
+    covered: list[tuple[int, int]] = []
+    segments: list[tuple[int, int, int]] = []
+    for i, v in enumerate(levels):
+        lo, hi = v - threshold + 1, v + threshold - 1
+        if lo > hi:
+            continue
+        fresh = _subtract((lo, hi), covered)
+        if not fresh:
+            continue
+        out = _end_from(levels, i, threshold, main, end)
+        segments.extend((a, b, out) for a, b in fresh)
+        covered = _union(covered, (lo, hi))
+    return segments, end
+
+
+def _end_from(levels: list[int], i: int, threshold: int, main: list[int], end: int) -> int:
+    """Outgoing baseline when the reading at ``i`` is the first one accepted.
+
+    Walks forward until the path meets the main path (same baseline at the
+    same position), after which both end alike.
+    """
+    base = levels[i]
+    if base == main[i]:
+        return end
+    for j in range(i + 1, len(levels)):
+        v = levels[j]
+        if abs(v - base) < threshold:
+            base = v
+        if base == main[j]:
+            return end
+    return base
+
+
+def _subtract(iv: tuple[int, int], covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    lo, hi = iv
+    parts = []
+    for a, b in covered:
+        if b < lo or a > hi:
+            continue
+        if a > lo:
+            parts.append((lo, a - 1))
+        lo = max(lo, b + 1)
+        if lo > hi:
+            break
+    if lo <= hi:
+        parts.append((lo, hi))
+    return parts
 
-def _fold(threshold: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        baseline = 0
-        for pdf in batches:
-            ids = pdf["id"].to_numpy(dtype=object)
-            vcs = pdf["vc"].to_numpy(dtype=np.int64)
-            keep = np.zeros(len(pdf), dtype=bool)
-            base_out = np.zeros(len(pdf), dtype=np.int64)
-            for i in range(len(pdf)):
-                sid = ids[i]
-                vc = int(vcs[i])
-                if sid != current:
-                    current = sid
-                    baseline = vc
-                    continue
-                if abs(vc - baseline) >= threshold:
-                    keep[i] = True
-                    base_out[i] = baseline
-                else:
-                    baseline = vc
-            out = pdf.loc[keep, ["seq", "id", "ts", "vc"]].copy()
-            out["baseline"] = base_out[keep].astype("int32")
-            yield out
 
-    return run
+def _union(covered: list[tuple[int, int]], iv: tuple[int, int]) -> list[tuple[int, int]]:
+    merged = []
+    lo, hi = iv
+    placed = False
+    for a, b in covered:
+        if b + 1 < lo:
+            merged.append((a, b))
+        elif hi + 1 < a:
+            if not placed:
+                merged.append((lo, hi))
+                placed = True
+            merged.append((a, b))
+        else:
+            lo, hi = min(lo, a), max(hi, b)
+    if not placed:
+        merged.append((lo, hi))
+    return sorted(merged)
 
 
-def jump_alerts(readings: DataFrame, threshold: int = 10, key: str = "id", order: str = "seq") -> DataFrame:
+def apply_function(segments, start_out: int, incoming: int | None) -> int:
+    if incoming is None:
+        return start_out
+    for lo, hi, out in segments:
+        if lo <= incoming <= hi:
+            return out
+    return incoming
+
+
+def fold_alerts(levels: list[int], incoming: int | None, threshold: int) -> list[tuple[int, int]]:
+    """``(position, baseline)`` of each alerting reading, starting from ``incoming``."""
+    base = incoming
+    alerts = []
+    for i, v in enumerate(levels):
+        if base is None:
+            base = v
+        elif abs(v - base) >= threshold:
+            alerts.append((i, base))
+        else:
+            base = v
+    return alerts
+
+
+def jump_alerts(
+    readings: DataFrame,
+    threshold: int = 10,
+    key: str = "id",
+    order: str = "seq",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    min_buckets: int | None = None,
+    width: Column | None = None,
+) -> DataFrame:
     """Alert rows ``seq, id, ts, vc, baseline`` for readings with non-null ``vc``.
 
     ``readings`` needs ``seq, id, ts, vc``; copies must already be removed.
     """
-    staged = (
+    base = (
         readings.select(order, key, "ts", "vc")
-        .where(F.col("vc").isNotNull())
+        .where(F.col("vc").isNotNull() & F.col(key).isNotNull())
         .withColumnRenamed(order, "seq")
         .withColumnRenamed(key, "id")
-        .repartition(F.col("id"))
-        .sortWithinPartitions("id", "seq")
     )
-    return staged.mapInPandas(_fold(threshold), ALERT_SCHEMA)
+    if min_buckets is None:
+        min_buckets = default_min_buckets(base)
+    if width is None:
+        width = bucket_width(base, "seq", rows_per_bucket, min_buckets)
+    staged = add_bucket(base, "seq", width)
+    part = ["id", _BUCKET]
+
+    summary_schema = T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField(_BUCKET, T.LongType()),
+        T.StructField("segments", _SEGMENTS),
+        T.StructField("start_out", T.LongType()),
+    ])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: tuple | None = None
+        levels: list[int] = []
+        for pdf in batches:
+            out = []
+            for a, b in _groups(pdf, part):
+                key_now = (pdf["id"].iat[a], int(pdf[_BUCKET].iat[a]))
+                chunk = [int(v) for v in pdf["vc"].iloc[a:b]]
+                if key_now == pending:
+                    levels.extend(chunk)
+                    continue
+                if pending is not None:
+                    out.append(_summary_row(pending, levels, threshold))
+                pending, levels = key_now, chunk
+            yield pd.DataFrame(out, columns=summary_schema.names)
+        if pending is not None:
+            yield pd.DataFrame([_summary_row(pending, levels, threshold)], columns=summary_schema.names)
+
+    sorted_rows = staged.repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, "seq")
+    summaries = sorted_rows.select("id", _BUCKET, "vc").mapInPandas(summarize, summary_schema)
+
+    incoming_schema = T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField(_BUCKET, T.LongType()),
+        T.StructField("incoming", T.LongType()),
+    ])
+
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, baseline = None, None
+        for pdf in batches:
+            out = []
+            for sid, bucket, segments, start_out in zip(pdf["id"], pdf[_BUCKET], pdf["segments"], pdf["start_out"]):
+                if sid != current:
+                    current, baseline = sid, None
+                out.append((sid, int(bucket), baseline))
+                segs = [(int(s["lo"]), int(s["hi"]), int(s["out"])) for s in segments]
+                baseline = apply_function(segs, int(start_out), baseline)
+            yield pd.DataFrame(out, columns=incoming_schema.names)
+
+    incoming = summaries.repartition(F.col("id")).sortWithinPartitions("id", _BUCKET).mapInPandas(chain, incoming_schema)
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: tuple | None = None
+        state: int | None = None
+        for pdf in batches:
+            keep = np.zeros(len(pdf), dtype=bool)
+            baselines = np.zeros(len(pdf), dtype=np.int64)
+            for a, b in _groups(pdf, part):
+                key_now = (pdf["id"].iat[a], int(pdf[_BUCKET].iat[a]))
+                if key_now != pending:
+                    pending = key_now
+                    inc = pdf["incoming"].iat[a]
+                    state = None if pd.isna(inc) else int(inc)
+                for i in range(a, b):
+                    v = int(pdf["vc"].iat[i])
+                    if state is None:
+                        state = v
+                    elif abs(v - state) >= threshold:
+                        keep[i] = True
+                        baselines[i] = state
+                    else:
+                        state = v
+            out = pdf.loc[keep, ["seq", "id", "ts", "vc"]].copy()
+            out["baseline"] = baselines[keep].astype("int32")
+            yield out
+
+    with_incoming = staged.join(incoming, on=part, how="left")
+    return (
+        with_incoming.repartition(*[F.col(c) for c in part])
+        .sortWithinPartitions(*part, "seq")
+        .select("seq", "id", "ts", "vc", _BUCKET, "incoming")
+        .mapInPandas(replay, ALERT_SCHEMA)
+    )
+
+
+def _summary_row(key: tuple, levels: list[int], threshold: int) -> tuple:
+    segments, start_out = bucket_function(levels, threshold)
+    return (key[0], key[1], [{"lo": lo, "hi": hi, "out": out} for lo, hi, out in segments], start_out)

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``key`` value (shuffles on the key)."""
+    """One row per ``key`` value.
+
+    The shuffle is on ``seq``, which is spread evenly, so a user or sensor
+    holding a large share of the rows does not land in one task; the
+    aggregates that follow combine partial results per key before their
+    own (small) shuffle.
+    """
     return df.dropDuplicates([key])
 
 
@@ -22,7 +28,9 @@ def distinct_within(df: DataFrame, partition_cols: Sequence[str], key: str = "se
 
     Copies carry identical values, so they land in the same partition; the
     later operator that groups or joins on ``partition_cols`` then reuses
-    this partitioning instead of shuffling a second time.
+    this partitioning instead of shuffling a second time. Use it only when
+    ``partition_cols`` bound the rows per value (for example a key plus a
+    time bucket); for a plain key, a hot value would land in one task.
     """
     cols = list(partition_cols)
     return df.repartition(*[F.col(c) for c in cols]).dropDuplicates(cols + [key])

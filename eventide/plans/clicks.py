@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.dedup import distinct_by, distinct_within
+from eventide.operators.dedup import distinct_by
 from eventide.operators.eventtime import floor_start, lateness_route, watermark, with_max_before
 from eventide.operators.joins import interval_join, window_join
 from eventide.operators.ranking import rank_within, top_k_within
@@ -96,9 +96,8 @@ def url_running_top_users(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 def url_top_users_final(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For each URL, the ``k`` users with most visits over the whole input."""
-    kept = distinct_within(
-        clicks(spark, data_dir).select("seq", "url", "name").where(F.col("url").isNotNull() & F.col("name").isNotNull()),
-        ["url", "name"],
+    kept = distinct_by(
+        clicks(spark, data_dir).select("seq", "url", "name").where(F.col("url").isNotNull() & F.col("name").isNotNull())
     )
     return top_k_final(kept, ["url"], "name", k).select("url", "rank", "name", F.col("visits").cast("bigint"))
 
@@ -109,7 +108,7 @@ def hourly_top_users(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
         F.col("name").isNotNull() & F.col("ts_ms").isNotNull()
     )
     hourly = kept.withColumn("hour_start_ms", floor_start(F.col("ts_ms"), 3_600_000))
-    counts = distinct_within(hourly, ["hour_start_ms", "name"]).groupBy("hour_start_ms", "name").agg(
+    counts = distinct_by(hourly).groupBy("hour_start_ms", "name").agg(
         F.count(F.lit(1)).alias("visits")
     )
     return top_k_within(counts, ["hour_start_ms"], [F.col("visits").desc(), F.col("name")], k).select(
@@ -285,7 +284,7 @@ def click_cart_conversion_by_url(spark: SparkSession, data_dir: str, before_ms:
 
 def user_visit_totals(df: DataFrame) -> DataFrame:
     """``name, visits``: each user's number of distinct clicks."""
-    kept = distinct_within(df.select("seq", "name").where(F.col("name").isNotNull()), ["name"])
+    kept = distinct_by(df.select("seq", "name").where(F.col("name").isNotNull()))
     return kept.groupBy("name").agg(F.count(F.lit(1)).alias("visits"))
 
 
@@ -325,7 +324,7 @@ def url_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float =
     df = clicks(spark, data_dir).select("seq", "url", F.date_trunc("day", "arrival_ts").alias("day_start")).where(
         F.col("url").isNotNull()
     )
-    per_url = distinct_within(df, ["day_start", "url"]).groupBy("day_start", "url").agg(F.count(F.lit(1)).alias("views"))
+    per_url = distinct_by(df).groupBy("day_start", "url").agg(F.count(F.lit(1)).alias("views"))
     per_day = per_url.groupBy("day_start").agg(F.sum("views").alias("day_views"))
     out = per_url.join(per_day, on="day_start").where(F.col("views") >= F.lit(share) * F.col("day_views"))
     return out.select("day_start", "url", F.col("views").cast("double").alias("views_approx"))

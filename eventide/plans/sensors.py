@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from eventide.operators.alerts import jump_alerts
 from eventide.operators.changelog import apply_changelog, sum_changelog
-from eventide.operators.dedup import distinct_by, distinct_within
+from eventide.operators.dedup import distinct_by
 from eventide.operators.eventtime import (
     floor_start,
     lateness_route,
@@ -244,7 +244,7 @@ def sensor_csv_sum_changelog(spark: SparkSession, data_dir: str, sensor_id: str
 
 def table_aggregate_sum(spark: SparkSession, data_dir: str, minimum: int = 30) -> DataFrame:
     """Final sum of levels of at least ``minimum`` per sensor."""
-    kept = distinct_within(readings(spark, data_dir).select("seq", "id", "vc").where(F.col("vc") >= minimum), ["id"])
+    kept = distinct_by(readings(spark, data_dir).select("seq", "id", "vc").where(F.col("vc") >= minimum))
     return kept.groupBy("id").agg(F.sum("vc").cast("bigint").alias("vc_sum"))
 
 
