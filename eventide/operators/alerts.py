@@ -218,9 +218,12 @@ def jump_alerts(
         levels: list[int] = []
         for pdf in batches:
             out = []
+            ids = pdf["id"].to_numpy(dtype=object)
+            buckets = pdf[_BUCKET].to_numpy()
+            vcs = pdf["vc"].to_numpy(dtype=np.int64).tolist()
             for a, b in _groups(pdf, part):
-                key_now = (pdf["id"].iat[a], int(pdf[_BUCKET].iat[a]))
-                chunk = [int(v) for v in pdf["vc"].iloc[a:b]]
+                key_now = (ids[a], int(buckets[a]))
+                chunk = vcs[a:b]
                 if key_now == pending:
                     levels.extend(chunk)
                     continue
@@ -260,14 +263,18 @@ def jump_alerts(
         for pdf in batches:
             keep = np.zeros(len(pdf), dtype=bool)
             baselines = np.zeros(len(pdf), dtype=np.int64)
+            ids = pdf["id"].to_numpy(dtype=object)
+            buckets = pdf[_BUCKET].to_numpy()
+            incoming = pdf["incoming"].to_numpy(dtype=object)
+            vcs = pdf["vc"].to_numpy(dtype=np.int64).tolist()
             for a, b in _groups(pdf, part):
-                key_now = (pdf["id"].iat[a], int(pdf[_BUCKET].iat[a]))
+                key_now = (ids[a], int(buckets[a]))
                 if key_now != pending:
                     pending = key_now
-                    inc = pdf["incoming"].iat[a]
-                    state = None if pd.isna(inc) else int(inc)
+                    inc = incoming[a]
+                    state = None if inc is None or pd.isna(inc) else int(inc)
                 for i in range(a, b):
-                    v = int(pdf["vc"].iat[i])
+                    v = vcs[i]
                     if state is None:
                         state = v
                     elif abs(v - state) >= threshold:
