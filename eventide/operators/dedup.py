@@ -6,10 +6,7 @@ identical, so any one copy can stand for all of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, key: str = "seq") -> DataFrame:
@@ -21,16 +18,3 @@ def distinct_by(df: DataFrame, key: str = "seq") -> DataFrame:
     own (small) shuffle.
     """
     return df.dropDuplicates([key])
-
-
-def distinct_within(df: DataFrame, partition_cols: Sequence[str], key: str = "seq") -> DataFrame:
-    """Drop copies while hash-partitioning by ``partition_cols``.
-
-    Copies carry identical values, so they land in the same partition; the
-    later operator that groups or joins on ``partition_cols`` then reuses
-    this partitioning instead of shuffling a second time. Use it only when
-    ``partition_cols`` bound the rows per value (for example a key plus a
-    time bucket); for a plain key, a hot value would land in one task.
-    """
-    cols = list(partition_cols)
-    return df.repartition(*[F.col(c) for c in cols]).dropDuplicates(cols + [key])

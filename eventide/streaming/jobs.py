@@ -117,3 +117,24 @@ def event_time_url_counts(clicks: DataFrame, size: str = "5 seconds", delay: str
             "views",
         )
     )
+
+
+def pv_uv_arrival_stream(clicks: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Page views and exact distinct users per arrival-time window, emitted once each window closes.
+
+    Copies share ``seq`` and arrival time, so deduplicating on both under
+    the arrival-time watermark keeps the dedup state bounded. Users are
+    counted exactly by first aggregating per (window, user), then per
+    window: two chained stateful aggregations in append mode, which hold
+    one row per user and open window instead of a set per window.
+    """
+    once = clicks.withWatermark("arrival_ts", "0 seconds").dropDuplicates(["seq", "arrival_ts"])
+    per_user = once.groupBy(F.window("arrival_ts", size).alias("w"), "name").agg(F.count(F.lit(1)).alias("views"))
+    per_window = per_user.groupBy("w").agg(F.sum("views").alias("pv"), F.count("name").alias("uv"))
+    return per_window.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        F.col("pv").cast("bigint").alias("pv"),
+        "uv",
+        F.when(F.col("uv") > 0, F.col("pv") / F.col("uv")).alias("views_per_user"),
+    )

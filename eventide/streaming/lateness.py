@@ -1,0 +1,106 @@
+"""Late-data routing on a stream, exact per row.
+
+Spark's own watermark drops late rows silently and judges them against
+the previous micro-batch's watermark, so it cannot deliver late rows to a
+side output or reproduce a row-at-a-time decision. Instead this runs in
+``foreachBatch`` on an unwatermarked stream:
+
+* the greatest event time seen in earlier micro-batches is carried in a
+  one-row table per batch (``_carry/epoch=<id>``);
+* inside the batch, each row's "greatest earlier event time" is the
+  bucketed prefix scan over the batch combined with that carry;
+* rows are routed ``ontime`` / ``refire`` / ``side`` and written to
+  ``rows/epoch=<id>``, and the new carry is written last.
+
+Every output is keyed by batch id and written with overwrite, so a batch
+retried after a failure reproduces the same files. The stream must
+deliver rows in ``seq`` order across micro-batches (as a replay of a
+stored table or a single-partition topic does).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.operators.eventtime import floor_start, lateness_route, with_max_before
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def carried_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """Greatest event time of all batches before ``batch_id`` (None before any)."""
+    carry = f"{root}/_carry"
+    if not _exists(spark, carry):
+        return None
+    row = (
+        spark.read.parquet(carry)
+        .where(F.col("epoch") < batch_id)
+        .agg(F.max_by("max_time", "epoch").alias("m"))
+        .first()
+    )
+    return None if row is None else row["m"]
+
+
+def route_batch(
+    batch: DataFrame,
+    carried: int | None,
+    time_ms: str,
+    size_ms: int,
+    delay_ms: int,
+    lateness_ms: int,
+    rows_per_bucket: int = 1 << 20,
+) -> DataFrame:
+    """Route one micro-batch: adds ``max_before``, ``window_start_ms``, ``window_end_ms``, ``route``."""
+    scanned = with_max_before(batch, time_ms, out="__in_batch", rows_per_bucket=rows_per_bucket)
+    m = F.greatest(F.col("__in_batch"), F.lit(carried).cast("long"))
+    start = floor_start(F.col(time_ms), size_ms)
+    return (
+        scanned.withColumn("max_before", m)
+        .drop("__in_batch")
+        .withColumn("window_start_ms", start)
+        .withColumn("window_end_ms", start + F.lit(size_ms))
+        .withColumn("route", lateness_route(F.col("max_before"), F.col("window_end_ms"), delay_ms, lateness_ms))
+    )
+
+
+def routing_writer(root: str, time_ms: str, size_ms: int, delay_ms: int, lateness_ms: int):
+    """A ``foreachBatch`` function routing each batch and carrying the greatest event time."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(time_ms).isNotNull())
+        carried = carried_max(spark, root, batch_id)
+        routed = route_batch(rows, carried, time_ms, size_ms, delay_ms, lateness_ms)
+        routed.write.mode("overwrite").parquet(f"{root}/rows/epoch={batch_id}")
+        top = rows.agg(F.max(time_ms).alias("m")).first()["m"]
+        new = top if carried is None else (carried if top is None else max(carried, top))
+        spark.createDataFrame([(new,)], "max_time long").write.mode("overwrite").parquet(
+            f"{root}/_carry/epoch={batch_id}"
+        )
+
+    return write
+
+
+def start_routing(stream: DataFrame, root: str, checkpoint: str, time_ms: str, size_ms: int, delay_ms: int,
+                  lateness_ms: int, available_now: bool = True):
+    writer = stream.writeStream.foreachBatch(routing_writer(root, time_ms, size_ms, delay_ms, lateness_ms)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def routed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All routed rows written so far."""
+    return spark.read.parquet(f"{root}/rows").drop("epoch")
+
+
+def window_totals(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Counted rows (on time or within the allowed lateness) per key and window."""
+    counted = routed_rows(spark, root).where(F.col("route") != "side")
+    return counted.groupBy(*keys, "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("readings"))

@@ -1,5 +1,6 @@
 """Stream forms agree with batch forms over several micro-batches and a restart."""
 
+import datetime
 import os
 import tempfile
 
@@ -113,3 +114,37 @@ def test_user_totals_and_dedup_streams(spark, small):
     run_bounded(jobs.start_distinct_clicks(_stream_of(spark, folder, "click_events"), out, os.path.join(tmp, "c2")))
     stored = spark.read.schema(SCHEMAS["click_events"]).parquet(out)
     assert stored.count() == read_table(spark, small, "click_events").select("seq").distinct().count()
+
+
+def test_late_routing_stream_matches_batch(spark, small):
+    from eventide.plans import sensors
+    from eventide.streaming import lateness
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "sensor_readings", 4, os.path.join(tmp, "in"))
+    stream = (
+        _stream_of(spark, folder, "sensor_readings")
+        .dropDuplicates(["seq"])
+        .withColumn("event_ms", F.col("ts") * 1000)
+    )
+    root = os.path.join(tmp, "routed")
+    run_bounded(lateness.start_routing(stream, root, os.path.join(tmp, "ckpt"), "event_ms", 5000, 2000, 3000))
+    side = sorted(tuple(r) for r in lateness.routed_rows(spark, root).where("route = 'side'").select(
+        "seq", "id", "ts", "vc", "window_start_ms").collect())
+    assert side == sorted(tuple(r) for r in sensors.late_side_output(spark, small).collect())
+    totals = sorted(tuple(r) for r in lateness.window_totals(spark, root, ["id"]).collect())
+    assert totals == sorted(tuple(r) for r in sensors.window_allowed_lateness(spark, small).collect())
+
+
+def test_pv_uv_arrival_stream_matches_batch(spark, small):
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "click_events", 3, os.path.join(tmp, "in"))
+    # A click far in the future closes every real window at end of input; it is made up for the test.
+    closer = spark.createDataFrame(
+        [(10**12, "closer", "/", 0, datetime.datetime(2100, 1, 1))], SCHEMAS["click_events"]
+    )
+    closer.coalesce(1).write.parquet(os.path.join(folder, "part999"))
+    _collect_memory(jobs.pv_uv_arrival_stream(_stream_of(spark, folder, "click_events")), "pv_uv_out")
+    got = sorted(tuple(r) for r in spark.table("pv_uv_out").where("year(window_start) < 2100").collect())
+    expect = sorted(tuple(r) for r in click_jobs.click_pv_uv_window(spark, small).collect())
+    assert got == expect
