@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.changelog import apply_changelog
 from eventide.operators.records import VALID, parse_click_messages, parse_sensor_lines
 from eventide.operators.words import tokenize
+from eventide.streaming.stateful import sum_changelog_stream
 from eventide.streaming.upsert import upsert_batch_writer
 
 
@@ -138,3 +140,19 @@ def pv_uv_arrival_stream(clicks: DataFrame, size: str = "5 seconds") -> DataFram
         "uv",
         F.when(F.col("uv") > 0, F.col("pv") / F.col("uv")).alias("views_per_user"),
     )
+
+
+def start_changelog_merge(readings: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Apply the running-sum changelog of each micro-batch to a table keyed by sensor.
+
+    The changelog comes from the stateful processor (state survives
+    restarts); each batch's changes are folded to the latest value per
+    sensor and written as that batch's upsert, so replaying a batch
+    rewrites the same rows.
+    """
+    changes = sum_changelog_stream(readings.dropDuplicates(["seq"]).where(F.col("vc").isNotNull()))
+    writer = changes.writeStream.foreachBatch(
+        upsert_batch_writer(table, lambda batch: apply_changelog(batch, ["id"], ["seq", "pos"], "vc_sum"))
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

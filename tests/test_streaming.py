@@ -148,3 +148,15 @@ def test_pv_uv_arrival_stream_matches_batch(spark, small):
     got = sorted(tuple(r) for r in spark.table("pv_uv_out").where("year(window_start) < 2100").collect())
     expect = sorted(tuple(r) for r in click_jobs.click_pv_uv_window(spark, small).collect())
     assert got == expect
+
+
+def test_changelog_merge_stream_holds_totals(spark, small):
+    from eventide.plans import sensors
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "sensor_readings", 3, os.path.join(tmp, "in"))
+    table = os.path.join(tmp, "totals")
+    run_bounded(jobs.start_changelog_merge(_stream_of(spark, folder, "sensor_readings"), table, os.path.join(tmp, "ckpt")))
+    got = sorted(tuple(r) for r in read_upsert_table(spark, table, ["id"]).select("id", "vc_sum").collect())
+    expect = sorted(tuple(r) for r in sensors.sensor_sum_changelog_merge(spark, small).collect())
+    assert got == expect
