@@ -311,3 +311,23 @@ def stream_table_replay(spark: SparkSession, data_dir: str, out: str | None = No
     base = out or work_dir(spark, "sensor_replay")
     run_bounded(start_replay(stream_table(spark, data_dir, "sensor_readings"), f"{base}/rows", f"{base}/checkpoint"))
     return spark.read.schema(SCHEMAS["sensor_readings"]).parquet(f"{base}/rows")
+
+
+# Level value a sensor reports when it is faulty.
+FAULT_LEVEL = -1
+
+
+def sensor_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and event-time hour: readings, fault readings (level -1), missing levels and the fault share.
+
+    Meant for watching the sensor fleet: a sensor whose fault share rises
+    needs service before its levels can be trusted for alerts.
+    """
+    kept = distinct_by(readings(spark, data_dir)).where(F.col("ts").isNotNull())
+    hourly = kept.withColumn("hour_start_ms", floor_start(seconds_to_ms(F.col("ts")), 3_600_000))
+    out = hourly.groupBy("id", "hour_start_ms").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("vc") == FAULT_LEVEL, F.lit(1))).alias("faults"),
+        F.count(F.when(F.col("vc").isNull(), F.lit(1))).alias("missing"),
+    )
+    return out.withColumn("fault_share", F.col("faults") / F.col("readings"))
