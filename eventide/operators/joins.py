@@ -26,6 +26,17 @@ from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, prefix_scan, runnin
 _TB = "__time_bucket"
 
 
+def _co_partition(df: DataFrame, cols: Sequence[str], dedup_on: str | None) -> DataFrame:
+    """Hash-partition by the join columns and drop copies inside that partitioning.
+
+    The join columns include a time bucket, so no value of them collects an
+    unbounded share of the rows, and the join reuses this partitioning
+    instead of shuffling again.
+    """
+    staged = df.repartition(*[F.col(c) for c in cols])
+    return staged.dropDuplicates([*cols, dedup_on]) if dedup_on else staged
+
+
 def window_join(
     left: DataFrame,
     right: DataFrame,
@@ -34,11 +45,18 @@ def window_join(
     right_time: str,
     size_ms: int,
     window_col: str = "window_start_ms",
+    left_dedup: str | None = None,
+    right_dedup: str | None = None,
 ) -> DataFrame:
-    """Inner join of rows with equal ``keys`` in the same ``[start, start + size)`` window."""
-    lw = left.withColumn(window_col, floor_start(F.col(left_time), size_ms))
-    rw = right.withColumn(window_col, floor_start(F.col(right_time), size_ms))
-    return lw.join(rw, on=[*keys, window_col], how="inner")
+    """Inner join of rows with equal ``keys`` in the same ``[start, start + size)`` window.
+
+    ``left_dedup`` / ``right_dedup`` name a column whose repeated values
+    are identical copies to drop (within the join's own shuffle).
+    """
+    cols = [*keys, window_col]
+    lw = _co_partition(left.withColumn(window_col, floor_start(F.col(left_time), size_ms)), cols, left_dedup)
+    rw = _co_partition(right.withColumn(window_col, floor_start(F.col(right_time), size_ms)), cols, right_dedup)
+    return lw.join(rw, on=cols, how="inner")
 
 
 def interval_join(
@@ -50,11 +68,14 @@ def interval_join(
     lower_ms: int,
     upper_ms: int,
     how: str = "inner",
+    left_dedup: str | None = None,
+    right_dedup: str | None = None,
 ) -> DataFrame:
     """Join rows with equal ``keys`` and ``left_time + lower <= right_time <= left_time + upper``.
 
     ``how`` is ``inner`` or ``left_semi``. Column names of the two sides
-    must not clash except for ``keys``.
+    must not clash except for ``keys``. ``left_dedup`` / ``right_dedup``
+    name a column whose repeated values are identical copies to drop.
     """
     if upper_ms < lower_ms:
         raise ValueError("upper bound below lower bound")
@@ -73,6 +94,8 @@ def interval_join(
             )
         ),
     )
+    lb = _co_partition(lb, [*keys, _TB], left_dedup)
+    rb = _co_partition(rb, [*keys, _TB], right_dedup)
     cond = [lb[k] == rb[k] for k in keys] + [
         lb[_TB] == rb[_TB],
         rb[right_time] >= lb[left_time] + F.lit(lower_ms),

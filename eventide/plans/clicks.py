@@ -235,25 +235,27 @@ def url_sliding_event_count(
 
 
 def _join_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clicks and cart actions with non-null user and time; copies are dropped inside the join's shuffle."""
     left = (
         clicks(spark, data_dir)
         .select("name", F.col("seq").alias("click_seq"), F.col("ts_ms").alias("click_ts_ms"), "url")
         .where(F.col("name").isNotNull() & F.col("click_ts_ms").isNotNull())
-        .dropDuplicates(["click_seq"])
     )
     right = (
         carts(spark, data_dir)
         .select("name", F.col("seq").alias("cart_seq"), F.col("ts_ms").alias("cart_ts_ms"), "action")
         .where(F.col("name").isNotNull() & F.col("cart_ts_ms").isNotNull())
-        .dropDuplicates(["cart_seq"])
     )
     return left, right
 
 
+_DEDUP = {"left_dedup": "click_seq", "right_dedup": "cart_seq"}
+
+
 def click_window_join(spark: SparkSession, data_dir: str, size_ms: int = 4000) -> DataFrame:
     """Each click paired with the same user's cart actions in the same event-time window."""
     left, right = _join_sides(spark, data_dir)
-    joined = window_join(left, right, ["name"], "click_ts_ms", "cart_ts_ms", size_ms)
+    joined = window_join(left, right, ["name"], "click_ts_ms", "cart_ts_ms", size_ms, **_DEDUP)
     return joined.select(
         "window_start_ms", "name", "click_seq", "cart_seq", "click_ts_ms", "cart_ts_ms", "url", "action"
     )
@@ -262,7 +264,7 @@ def click_window_join(spark: SparkSession, data_dir: str, size_ms: int = 4000) -
 def click_interval_join(spark: SparkSession, data_dir: str, before_ms: int = 2000, after_ms: int = 2000) -> DataFrame:
     """Each click paired with the same user's cart actions within the time interval around it."""
     left, right = _join_sides(spark, data_dir)
-    joined = interval_join(left, right, ["name"], "click_ts_ms", "cart_ts_ms", -before_ms, after_ms)
+    joined = interval_join(left, right, ["name"], "click_ts_ms", "cart_ts_ms", -before_ms, after_ms, **_DEDUP)
     return joined.select("name", "click_seq", "cart_seq", "click_ts_ms", "cart_ts_ms", "url", "action")
 
 
@@ -270,8 +272,10 @@ def click_cart_conversion_by_url(spark: SparkSession, data_dir: str, before_ms:
     """Per URL, the share of clicks with a cart action of the same user close in time."""
     left, right = _join_sides(spark, data_dir)
     left = left.where(F.col("url").isNotNull())
-    converted = interval_join(left, right, ["name"], "click_ts_ms", "cart_ts_ms", -before_ms, after_ms, how="left_semi")
-    total = left.groupBy("url").agg(F.count(F.lit(1)).alias("clicks"))
+    converted = interval_join(
+        left, right, ["name"], "click_ts_ms", "cart_ts_ms", -before_ms, after_ms, how="left_semi", **_DEDUP
+    )
+    total = distinct_by(left, "click_seq").groupBy("url").agg(F.count(F.lit(1)).alias("clicks"))
     conv = converted.groupBy("url").agg(F.count(F.lit(1)).alias("converted"))
     out = total.join(conv, on="url", how="left").fillna(0, subset=["converted"])
     return out.select(
