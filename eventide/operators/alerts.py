@@ -188,10 +188,13 @@ def jump_alerts(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
     width: Column | None = None,
+    dedup: bool = False,
 ) -> DataFrame:
     """Alert rows ``seq, id, ts, vc, baseline`` for readings with non-null ``vc``.
 
-    ``readings`` needs ``seq, id, ts, vc``; copies must already be removed.
+    ``readings`` needs ``seq, id, ts, vc``. With ``dedup`` copies (same
+    ``seq``, identical rows) are dropped inside the (sensor, bucket)
+    shuffle; otherwise they must already be removed.
     """
     base = (
         readings.select(order, key, "ts", "vc")
@@ -205,6 +208,8 @@ def jump_alerts(
         width = bucket_width(base, "seq", rows_per_bucket, min_buckets)
     staged = add_bucket(base, "seq", width)
     part = ["id", _BUCKET]
+    if dedup:
+        staged = staged.repartition(*[F.col(c) for c in part]).dropDuplicates([*part, "seq"])
 
     summary_schema = T.StructType([
         T.StructField("id", T.StringType()),

@@ -177,7 +177,7 @@ def sensor_window_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and parsed lines merged, each row with the minimum of the two inputs' watermarks."""
-    left = distinct_by(readings(spark, data_dir)).select("seq", "id", "ts", "vc")
+    left = readings(spark, data_dir).select("seq", "id", "ts", "vc")
     right = valid_lines(spark, data_dir)
     both = tagged_union(left, right, "readings", "lines").where(F.col("ts").isNotNull())
     event = seconds_to_ms(F.col("ts"))
@@ -189,6 +189,7 @@ def sensor_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
             running_max("__m_lines", F.when(F.col("source") == "lines", event)),
         ],
         inclusive=False,
+        dedup=True,
     )
     mark = F.when(
         F.col("__m_readings").isNotNull() & F.col("__m_lines").isNotNull(),
@@ -207,8 +208,8 @@ def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: int = ALERT
 
 def sensor_alert_counts_hourly(spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Alerts per sensor and event-time hour from the typed readings."""
-    kept = distinct_by(readings(spark, data_dir)).where(F.col("vc").isNotNull() & F.col("ts").isNotNull())
-    alerts = jump_alerts(kept, threshold)
+    kept = readings(spark, data_dir).where(F.col("vc").isNotNull() & F.col("ts").isNotNull())
+    alerts = jump_alerts(kept, threshold, dedup=True)
     hourly = alerts.withColumn("hour_start_ms", floor_start(seconds_to_ms(F.col("ts")), 3_600_000))
     return hourly.groupBy("id", "hour_start_ms").agg(F.count(F.lit(1)).alias("alerts"))
 
