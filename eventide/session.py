@@ -22,8 +22,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "eventide", **extra: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
-    builder = SparkSession.builder.appName(app_name)
+    """Create (or reuse) a session with the settings the jobs rely on (no web UI is started)."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **extra}.items():

@@ -12,8 +12,9 @@ side output or reproduce a row-at-a-time decision. Instead this runs in
 * rows are routed ``ontime`` / ``refire`` / ``side`` and written to
   ``rows/epoch=<id>``, and the new carry is written last.
 
-Every output is keyed by batch id and written with overwrite, so a batch
-retried after a failure reproduces the same files. The stream must
+Every output is keyed by batch id and written once per attempt (see
+``streaming.upsert``); a retried batch computes the same rows from the
+same carry, and readers use one committed attempt per batch. The stream must
 deliver rows in ``seq`` order across micro-batches (as a replay of a
 stored table or a single-partition topic does).
 """
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.eventtime import floor_start, lateness_route, with_max_before
+from eventide.streaming.upsert import attempt_path, read_log
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,7 +40,7 @@ def carried_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
     if not _exists(spark, carry):
         return None
     row = (
-        spark.read.parquet(carry)
+        read_log(spark, carry)
         .where(F.col("epoch") < batch_id)
         .agg(F.max_by("max_time", "epoch").alias("m"))
         .first()
@@ -76,11 +78,11 @@ def routing_writer(root: str, time_ms: str, size_ms: int, delay_ms: int, latenes
         rows = batch.where(F.col(time_ms).isNotNull())
         carried = carried_max(spark, root, batch_id)
         routed = route_batch(rows, carried, time_ms, size_ms, delay_ms, lateness_ms)
-        routed.write.mode("overwrite").parquet(f"{root}/rows/epoch={batch_id}")
+        routed.write.mode("errorifexists").parquet(attempt_path(f"{root}/rows", batch_id))
         top = rows.agg(F.max(time_ms).alias("m")).first()["m"]
         new = top if carried is None else (carried if top is None else max(carried, top))
-        spark.createDataFrame([(new,)], "max_time long").write.mode("overwrite").parquet(
-            f"{root}/_carry/epoch={batch_id}"
+        spark.createDataFrame([(new,)], "max_time long").write.mode("errorifexists").parquet(
+            attempt_path(f"{root}/_carry", batch_id)
         )
 
     return write
@@ -96,8 +98,8 @@ def start_routing(stream: DataFrame, root: str, checkpoint: str, time_ms: str, s
 
 
 def routed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All routed rows written so far."""
-    return spark.read.parquet(f"{root}/rows").drop("epoch")
+    """All routed rows written so far (one committed attempt per batch)."""
+    return read_log(spark, f"{root}/rows").drop("epoch")
 
 
 def window_totals(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:

@@ -1,9 +1,12 @@
 """Idempotent keyed tables maintained from micro-batches.
 
 Without a transactional table format, a keyed table is kept as a log of
-per-batch upserts: each micro-batch writes its changed rows to its own
-folder ``epoch=<batch id>`` with overwrite, so a batch retried after a
-failure replaces exactly what its first attempt wrote. Readers take the
+per-batch upserts. Each micro-batch writes its changed rows once, to a
+new folder ``epoch=<batch id>/attempt=<random id>``; nothing is ever
+overwritten or deleted. A failed attempt leaves no committed data files,
+so readers do not see it; if a batch is retried after its rows were
+committed, every committed attempt holds the same rows and readers use
+exactly one of them (the smallest attempt id). Readers then take the
 latest row per key (greatest epoch, then an optional in-batch order),
 which is the table's current state. Compaction into a single snapshot is
 a batch job over the same folders.
@@ -11,18 +14,31 @@ a batch job over the same folders.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def attempt_path(root: str, batch_id: int) -> str:
+    """A folder no earlier write used, for this batch's rows."""
+    return f"{root.rstrip('/')}/epoch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """Committed rows of every batch, one attempt per batch; keeps the ``epoch`` column."""
+    log = spark.read.parquet(root)
+    first = F.min("attempt").over(Window.partitionBy("epoch"))
+    return log.withColumn("__first", first).where(F.col("attempt") == F.col("__first")).drop("__first", "attempt")
+
+
 def upsert_batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch's rows to ``path/epoch=<id>`` (overwrite)."""
+    """A ``foreachBatch`` function writing each batch's rows once under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={batch_id}")
+        rows.write.mode("errorifexists").parquet(attempt_path(path, batch_id))
 
     return write
 
@@ -31,7 +47,7 @@ def read_upsert_table(
     spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column] | None = None
 ) -> DataFrame:
     """The current table: per key, the row of the latest epoch (ties broken by ``order``, descending)."""
-    log = spark.read.parquet(path)
+    log = read_log(spark, path)
     rank = [F.col("epoch").desc()] + [c.desc() for c in (order or [])]
     w = Window.partitionBy(*keys).orderBy(*rank)
     return log.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "epoch")

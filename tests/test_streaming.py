@@ -160,3 +160,16 @@ def test_changelog_merge_stream_holds_totals(spark, small):
     got = sorted(tuple(r) for r in read_upsert_table(spark, table, ["id"]).select("id", "vc_sum").collect())
     expect = sorted(tuple(r) for r in sensors.sensor_sum_changelog_merge(spark, small).collect())
     assert got == expect
+
+
+def test_retried_batch_is_read_once(spark):
+    from eventide.streaming.upsert import upsert_batch_writer
+
+    table = os.path.join(tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp"), "t")
+    write = upsert_batch_writer(table)
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "name string, visits long")
+    write(first, 0)
+    write(first, 0)  # the same batch committed again after a restart
+    write(spark.createDataFrame([("a", 2)], "name string, visits long"), 1)
+    got = sorted(tuple(r) for r in read_upsert_table(spark, table, ["name"]).collect())
+    assert got == [("a", 2), ("b", 1)]
