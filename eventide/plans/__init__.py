@@ -1,0 +1 @@
+"""Named jobs over the workload tables; each takes ``(spark, data_dir)`` and returns a DataFrame."""

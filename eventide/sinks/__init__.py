@@ -1,0 +1 @@
+"""Writers: headerless CSV tables, rolling text files and key-value upserts."""

@@ -1,0 +1 @@
+"""Typed readers: the workload tables (batch and stream), text lines and topic records."""
