@@ -223,3 +223,19 @@ def test_uv_estimate_within_two_percent(spark, sf001):
         pv, uv = exact[r.hour_start]
         assert r.pv == pv
         assert abs(r.uv_approx - uv) <= 0.02 * uv
+
+
+def test_user_aggregate_merges_partials_across_tasks_and_flushes(spark):
+    from eventide.functions.hooks import aggregate_windows
+    from eventide.plans.hooks import PAGE_VIEW_RESULT, PageViewsPerUser
+
+    rnd = random.Random(2)
+    data = [(rnd.choice(["/", "/a"]), rnd.randint(0, 3) * 5000, rnd.choice(["u", "v", "w", None])) for _ in range(500)]
+    df = spark.createDataFrame(data, "url string, window_start_ms long, name string").repartition(7)
+    got = rows(aggregate_windows(df, ["url", "window_start_ms"], PageViewsPerUser(), PAGE_VIEW_RESULT, max_open_keys=2),
+               "url", "window_start_ms", "views", "users")
+    expect = {}
+    for url, ws, name in data:
+        views, users = expect.get((url, ws), (0, set()))
+        expect[(url, ws)] = (views + 1, users | ({name} if name else set()))
+    assert got == sorted((u, w, v, len(s)) for (u, w), (v, s) in expect.items())
