@@ -25,19 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.eventtime import floor_start, lateness_route, with_max_before
-from eventide.streaming.upsert import attempt_path, read_log
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from eventide.streaming.upsert import attempt_path, path_exists, read_log
 
 
 def carried_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """Greatest event time of all batches before ``batch_id`` (None before any)."""
     carry = f"{root}/_carry"
-    if not _exists(spark, carry):
+    if not path_exists(spark, carry):
         return None
     row = (
         read_log(spark, carry)

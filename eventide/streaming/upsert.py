@@ -21,6 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported one)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def attempt_path(root: str, batch_id: int) -> str:
     """A folder no earlier write used, for this batch's rows."""
     return f"{root.rstrip('/')}/epoch={batch_id}/attempt={uuid.uuid4().hex}"

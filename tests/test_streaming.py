@@ -173,3 +173,20 @@ def test_retried_batch_is_read_once(spark):
     write(spark.createDataFrame([("a", 2)], "name string, visits long"), 1)
     got = sorted(tuple(r) for r in read_upsert_table(spark, table, ["name"]).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_rule_routing_stream_matches_batch(spark, small):
+    from eventide.plans import messages
+    from eventide.streaming import routing
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "click_messages", 4, os.path.join(tmp, "in"))
+    root = os.path.join(tmp, "routed")
+    run_bounded(routing.start_routing(
+        _stream_of(spark, folder, "click_messages"),
+        lambda s: read_table(s, small, "rule_updates"),
+        root,
+        os.path.join(tmp, "ckpt"),
+    ))
+    got = sorted(tuple(r) for r in routing.routed_messages(spark, root).collect())
+    assert got == sorted(tuple(r) for r in messages.rule_broadcast_routing(spark, small).collect())
