@@ -8,7 +8,7 @@ Readings repeated with the same ``seq`` count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from eventide.operators.eventtime import (
     watermark,
     with_max_before,
 )
+from eventide.operators.firings import window_firings
 from eventide.operators.records import VALID, parse_sensor_csv, parse_sensor_lines
 from eventide.operators.scan import prefix_scan, running_max, running_sum
 from eventide.operators.setops import comap, tagged_union
@@ -147,27 +148,6 @@ def late_rows_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("late_share", F.col("late") / F.col("readings"))
 
 
-def window_firings(routed: DataFrame) -> DataFrame:
-    """Every firing of each sensor window: ``id, window_start_ms, window_end_ms, firing, readings``.
-
-    A window with on-time rows fires once with their count (when the
-    watermark passes its end, or at end of input); each row arriving within
-    the allowed lateness fires it again with the total so far.
-    """
-    keys = ["id", "window_start_ms", "window_end_ms"]
-    ontime = routed.where(F.col("route") == "ontime").groupBy(*keys).agg(F.count(F.lit(1)).alias("n_ontime"))
-    refires = routed.where(F.col("route") == "refire").select(*keys, "seq")
-    refires = refires.withColumn("j", F.row_number().over(Window.partitionBy(*keys).orderBy("seq")))
-    later = refires.join(ontime, on=keys, how="left").fillna(0, subset=["n_ontime"])
-    later = later.select(
-        *keys,
-        (F.col("j") + F.when(F.col("n_ontime") > 0, F.lit(1)).otherwise(F.lit(0))).cast("int").alias("firing"),
-        (F.col("n_ontime") + F.col("j")).cast("bigint").alias("readings"),
-    )
-    first = ontime.select(*keys, F.lit(1).alias("firing"), F.col("n_ontime").cast("bigint").alias("readings"))
-    return first.unionByName(later)
-
-
 def sensor_window_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per firing of each sensor window, re-firings included, from the raw lines."""
     df = valid_lines(spark, data_dir).withColumn("event_ms", seconds_to_ms(F.col("ts")))

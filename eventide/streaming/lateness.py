@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.eventtime import floor_start, lateness_route, with_max_before
+from eventide.operators.firings import window_firings
 from eventide.streaming.upsert import attempt_path, path_exists, read_log
 
 
@@ -100,3 +101,8 @@ def window_totals(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Counted rows (on time or within the allowed lateness) per key and window."""
     counted = routed_rows(spark, root).where(F.col("route") != "side")
     return counted.groupBy(*keys, "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("readings"))
+
+
+def firings(spark: SparkSession, root: str) -> DataFrame:
+    """Every firing of each (id, window) so far, re-firings included (see ``plans.sensors.window_firings``)."""
+    return window_firings(routed_rows(spark, root))
