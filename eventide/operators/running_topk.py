@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, _BUCKET, add_bucket, bucket_width
 
 
-def _merge(top: list[tuple[int, str]], name: str, count: int, k: int) -> list[tuple[int, str]]:
+def merge_top(top: list[tuple[int, str]], name: str, count: int, k: int) -> list[tuple[int, str]]:
     """Update a top-k list of ``(-count, name)`` pairs (sorted best first) with one item's new count."""
     entry = (-count, name)
     for i, (neg, n) in enumerate(top):
@@ -100,7 +100,7 @@ def running_top_k(
                     out_g.append(g)
                     out_b.append(int(b))
                     out_c.append([{"item": x, "count": -neg} for neg, x in top])
-                top = _merge(top, n, int(c), k)
+                top = merge_top(top, n, int(c), k)
             yield pd.DataFrame({group: out_g, _BUCKET: out_b, "__carry": out_c})
 
     carries = (
@@ -130,7 +130,7 @@ def running_top_k(
                 if (g, b) != current:
                     current = (g, b)
                     top = [] if carry is None else sorted((-int(e["count"]), e["item"]) for e in carry)
-                top = _merge(top, n, int(c), k)
+                top = merge_top(top, n, int(c), k)
                 for r, (neg, name) in enumerate(top, start=1):
                     o_out.append(o)
                     g_out.append(g)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.operators.alerts import ALERT_SCHEMA
+from eventide.operators.running_topk import merge_top
 
 CHANGELOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -113,6 +114,64 @@ class RunningCountProcessor(StatefulProcessor):
         pass
 
 
+TOP_USERS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("visits", T.LongType()),
+])
+
+
+class RunningTopUsersProcessor(StatefulProcessor):
+    """Per URL: visits per user (map state) and the current top k (value state).
+
+    Each micro-batch reads the counts of the users it touches once, folds
+    its rows in ``seq`` order and writes each changed count back once;
+    every input row emits the URL's top k after it.
+    """
+
+    def __init__(self, k: int = 3):
+        self.k = k
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.visits = handle.getMapState(
+            "visits", T.StructType([T.StructField("name", T.StringType())]), T.StructType([T.StructField("n", T.LongType())])
+        )
+        entry = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+        self.top = handle.getValueState("top", T.StructType([T.StructField("entries", T.ArrayType(entry))]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows)
+        names = pdf["name"].tolist()
+        counts = {}
+        for name in set(names):
+            counts[name] = self.visits.getValue((name,))[0] if self.visits.containsKey((name,)) else 0
+        top = sorted((-int(e["n"]), e["name"]) for e in self.top.get()[0]) if self.top.exists() else []
+        out = []
+        for seq, name in zip(pdf["seq"], names):
+            counts[name] += 1
+            top = merge_top(top, name, counts[name], self.k)
+            out.extend((int(seq), key[0], r, n, -neg) for r, (neg, n) in enumerate(top, start=1))
+        for name, n in counts.items():
+            self.visits.updateValue((name,), (n,))
+        self.top.update(([{"name": n, "n": -neg} for neg, n in top],))
+        yield pd.DataFrame(out, columns=TOP_USERS_SCHEMA.names)
+
+    def close(self) -> None:
+        pass
+
+
+def running_top_users_stream(clicks: DataFrame, k: int = 3) -> DataFrame:
+    """After each click, the URL's top ``k`` users; copies must be removed upstream."""
+    return clicks.select("seq", "url", "name").groupBy("url").transformWithStateInPandas(
+        statefulProcessor=RunningTopUsersProcessor(k),
+        outputStructType=TOP_USERS_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
 def jump_alerts_stream(readings: DataFrame, threshold: int = 10) -> DataFrame:
     return readings.groupBy("id").transformWithStateInPandas(
         statefulProcessor=JumpAlertProcessor(threshold),

@@ -206,3 +206,17 @@ def test_late_routing_stream_firings_match_batch(spark, small):
     kept = read_table(spark, small, "sensor_readings").where("ts is not null").withColumn("event_ms", seconds_to_ms(F.col("ts")))
     batch = window_firings(sensors._routed(with_max_before(kept, "event_ms", dedup=True)))
     assert sorted(tuple(r) for r in lateness.firings(spark, root).collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_running_top_users_stream_matches_batch(spark, small):
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "click_events", 3, os.path.join(tmp, "in"))
+    stream = (
+        _stream_of(spark, folder, "click_events")
+        .dropDuplicates(["seq"])
+        .where(F.col("url").isNotNull() & F.col("name").isNotNull())
+    )
+    _collect_memory(stateful.running_top_users_stream(stream), "top_users_out")
+    got = sorted(tuple(r) for r in spark.table("top_users_out").collect())
+    expect = sorted(tuple(r) for r in click_jobs.url_running_top_users(spark, small).collect())
+    assert got == expect
