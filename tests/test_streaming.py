@@ -220,3 +220,18 @@ def test_running_top_users_stream_matches_batch(spark, small):
     got = sorted(tuple(r) for r in spark.table("top_users_out").collect())
     expect = sorted(tuple(r) for r in click_jobs.url_running_top_users(spark, small).collect())
     assert got == expect
+
+
+def test_running_leader_stream_matches_batch(spark, small):
+    from eventide.streaming import leader
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "click_events", 3, os.path.join(tmp, "in"))
+    stream = _stream_of(spark, folder, "click_events").dropDuplicates(["seq"]).where(
+        F.col("name").isNotNull() & (F.col("name") != click_jobs.DEFAULT_EXCLUDED_USER)
+    )
+    root = os.path.join(tmp, "leader")
+    run_bounded(leader.start_leader(stateful.running_count_stream(stream), root, os.path.join(tmp, "ckpt")))
+    got = sorted(tuple(r) for r in leader.leader_rows(spark, root).collect())
+    expect = sorted(tuple(r) for r in click_jobs.click_running_leader(spark, small).collect())
+    assert got == expect
