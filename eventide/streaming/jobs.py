@@ -15,7 +15,7 @@ from eventide.operators.changelog import apply_changelog
 from eventide.operators.records import VALID, parse_click_messages, parse_sensor_lines
 from eventide.operators.words import tokenize
 from eventide.streaming.stateful import sum_changelog_stream
-from eventide.streaming.upsert import upsert_batch_writer
+from eventide.streaming.upsert import read_log, upsert_batch_writer
 
 
 def word_counts_stream(lines: DataFrame) -> DataFrame:
@@ -156,3 +156,36 @@ def start_changelog_merge(readings: DataFrame, table: str, checkpoint: str, avai
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def start_hourly_uv_sketches(clicks: DataFrame, table: str, checkpoint: str, lg_k: int = 16,
+                             available_now: bool = True):
+    """Per arrival hour, each micro-batch's exact views and an HLL sketch of its users.
+
+    Copies share ``seq`` and arrival time and are dropped under an
+    arrival-time watermark (bounded state). Sketches are mergeable, so the
+    hour's estimate is the union of its batches' sketches
+    (``read_hourly_uv``) with the same accuracy as one sketch over the hour.
+    """
+    once = clicks.withWatermark("arrival_ts", "1 hour").dropDuplicates(["seq", "arrival_ts"])
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        hourly = batch.select("name", F.date_trunc("hour", "arrival_ts").alias("hour_start"))
+        return hourly.groupBy("hour_start").agg(
+            F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("name", lg_k).alias("sketch")
+        )
+
+    writer = once.writeStream.foreachBatch(upsert_batch_writer(table, per_batch)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_hourly_uv(spark, table: str) -> DataFrame:
+    """``hour_start, pv, uv_approx`` from the per-batch sketches."""
+    parts = read_log(spark, table)
+    merged = parts.groupBy("hour_start").agg(F.sum("pv").alias("pv"), F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(
+        "hour_start", F.col("pv").cast("bigint").alias("pv"), F.hll_sketch_estimate("sketch").cast("double").alias("uv_approx")
+    )

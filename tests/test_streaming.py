@@ -235,3 +235,23 @@ def test_running_leader_stream_matches_batch(spark, small):
     got = sorted(tuple(r) for r in leader.leader_rows(spark, root).collect())
     expect = sorted(tuple(r) for r in click_jobs.click_running_leader(spark, small).collect())
     assert got == expect
+
+
+def test_hourly_uv_sketches_merge_within_bound(spark, sf001):
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, sf001, "click_events", 5, os.path.join(tmp, "in"))
+    table = os.path.join(tmp, "uv")
+    run_bounded(jobs.start_hourly_uv_sketches(_stream_of(spark, folder, "click_events"), table, os.path.join(tmp, "c")))
+    got = {r.hour_start: (r.pv, r.uv_approx) for r in jobs.read_hourly_uv(spark, table).collect()}
+    exact = (
+        read_table(spark, sf001, "click_events")
+        .dropDuplicates(["seq"])
+        .groupBy(F.date_trunc("hour", "arrival_ts").alias("h"))
+        .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("name").alias("uv"))
+        .collect()
+    )
+    assert len(got) == len(exact)
+    for r in exact:
+        pv, uv = got[r.h]
+        assert pv == r.pv
+        assert abs(uv - r.uv) <= 0.02 * r.uv
