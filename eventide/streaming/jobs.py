@@ -189,3 +189,11 @@ def read_hourly_uv(spark, table: str) -> DataFrame:
     return merged.select(
         "hour_start", F.col("pv").cast("bigint").alias("pv"), F.hll_sketch_estimate("sketch").cast("double").alias("uv_approx")
     )
+
+
+def rows_for_id_stream(readings: DataFrame, sensor_id: str, view: str = "sensor_readings_stream") -> DataFrame:
+    """One sensor's readings from a reading stream registered as a view and queried with SQL (append only)."""
+    readings.dropDuplicates(["seq"]).createOrReplaceTempView(view)
+    return readings.sparkSession.sql(
+        f"SELECT seq, id, ts, vc FROM {view} WHERE id = :sensor_id", args={"sensor_id": sensor_id}
+    )

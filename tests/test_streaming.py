@@ -255,3 +255,15 @@ def test_hourly_uv_sketches_merge_within_bound(spark, sf001):
         pv, uv = got[r.h]
         assert pv == r.pv
         assert abs(uv - r.uv) <= 0.02 * r.uv
+
+
+def test_stream_registered_as_view_is_queried_with_sql(spark, small):
+    from eventide.plans import sensors
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "sensor_readings", 2, os.path.join(tmp, "in"))
+    rows = jobs.rows_for_id_stream(_stream_of(spark, folder, "sensor_readings"), sensors.DEFAULT_SENSOR)
+    assert rows.isStreaming
+    _collect_memory(rows, "rows_for_id_out")
+    got = sorted(tuple(r) for r in spark.table("rows_for_id_out").collect())
+    assert got == sorted(tuple(r) for r in sensors.sensor_rows_for_id(spark, small).collect())
