@@ -32,3 +32,21 @@ def append_csv(df: DataFrame, path: str, schema: T.StructType) -> None:
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV table with its declared schema; empty fields read as null."""
     return spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
+
+
+def start_csv_append(stream: DataFrame, path: str, checkpoint: str, schema: T.StructType, available_now: bool = False):
+    """Append a stream to a headerless CSV table; the schema is checked before the query starts.
+
+    The file sink commits each micro-batch's files in its metadata log, so
+    readers of ``path`` through Spark never see partial batches and a
+    restart from ``checkpoint`` neither loses nor repeats rows.
+    """
+    check_schema(stream, schema)
+    writer = (
+        stream.writeStream.format("csv")
+        .option("header", False)
+        .option("nullValue", "")
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(path)

@@ -75,3 +75,18 @@ def test_csv_table_checks_schema_and_round_trips_nulls(spark):
     assert back == sorted([("s", 1, None), ("s", None, 3)] * 2, key=repr)
     with pytest.raises(SchemaMismatch):
         append_csv(rows.withColumn("vc", F.col("vc").cast("string")), path, CSV_SCHEMA)
+
+
+def test_stream_appends_to_csv_table(spark, sf0001):
+    from eventide.plans import sensors
+    from eventide.sinks.csv_table import start_csv_append
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.jobs import rows_for_id_stream
+
+    root = _scratch()
+    rows = rows_for_id_stream(stream_table(spark, sf0001, "sensor_readings"), sensors.DEFAULT_SENSOR, view="csv_in")
+    run_bounded(start_csv_append(rows.select("id", "ts", "vc"), os.path.join(root, "t"), os.path.join(root, "c"),
+                                 CSV_SCHEMA, available_now=True))
+    back = sorted((tuple(r) for r in read_csv_table(spark, os.path.join(root, "t"), CSV_SCHEMA).collect()), key=repr)
+    expect = sorted((tuple(r) for r in sensors.sensor_filter_csv_insert(spark, sf0001).collect()), key=repr)
+    assert back == expect
