@@ -8,14 +8,16 @@ checkpoint. Batch and stream forms share the same column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.changelog import apply_changelog
-from eventide.operators.records import VALID, parse_click_messages, parse_sensor_lines
+from eventide.operators.records import VALID, parse_click_messages, parse_sensor_lines, quarantine
 from eventide.operators.words import tokenize
 from eventide.streaming.stateful import sum_changelog_stream
-from eventide.streaming.upsert import read_log, upsert_batch_writer
+from eventide.streaming.upsert import attempt_path, read_log, upsert_batch_writer
 
 
 def word_counts_stream(lines: DataFrame) -> DataFrame:
@@ -197,3 +199,24 @@ def rows_for_id_stream(readings: DataFrame, sensor_id: str, view: str = "sensor_
     return readings.sparkSession.sql(
         f"SELECT seq, id, ts, vc FROM {view} WHERE id = :sensor_id", args={"sensor_id": sensor_id}
     )
+
+
+def start_ingest(records: DataFrame, parser: Callable[[DataFrame], DataFrame], key: str, raw: str,
+                 fields: list[str], root: str, checkpoint: str, available_now: bool = True):
+    """Parse a raw feed per micro-batch into ``root/valid`` and ``root/quarantine`` (key, raw text, reason).
+
+    Both outputs of a batch are written once per attempt; readers use
+    ``read_log``, so a restart from ``checkpoint`` neither loses nor repeats
+    a record.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parser(batch)
+        parsed.where(F.col("status") == VALID).select(key, *fields).write.mode("errorifexists").parquet(
+            attempt_path(f"{root}/valid", batch_id)
+        )
+        quarantine(parsed, key, raw).write.mode("errorifexists").parquet(attempt_path(f"{root}/quarantine", batch_id))
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -267,3 +267,20 @@ def test_stream_registered_as_view_is_queried_with_sql(spark, small):
     _collect_memory(rows, "rows_for_id_out")
     got = sorted(tuple(r) for r in spark.table("rows_for_id_out").collect())
     assert got == sorted(tuple(r) for r in sensors.sensor_rows_for_id(spark, small).collect())
+
+
+def test_ingest_stream_splits_valid_and_quarantined(spark, small):
+    from eventide.operators.records import parse_click_messages
+    from eventide.plans import messages
+    from eventide.streaming.upsert import read_log
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "click_messages", 3, os.path.join(tmp, "in"))
+    root = os.path.join(tmp, "ingest")
+    run_bounded(jobs.start_ingest(_stream_of(spark, folder, "click_messages"), parse_click_messages, "seq", "value",
+                                  ["name", "url", "ts_ms"], root, os.path.join(tmp, "c")))
+    valid = read_log(spark, os.path.join(root, "valid")).drop("epoch")
+    assert sorted(tuple(r) for r in valid.collect()) == sorted(
+        tuple(r) for r in messages.ingest_click_lines(spark, small).collect())
+    rejected = read_log(spark, os.path.join(root, "quarantine")).count()
+    assert valid.count() + rejected == read_table(spark, small, "click_messages").count()
