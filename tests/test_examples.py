@@ -239,3 +239,26 @@ def test_user_aggregate_merges_partials_across_tasks_and_flushes(spark):
         views, users = expect.get((url, ws), (0, set()))
         expect[(url, ws)] = (views + 1, users | ({name} if name else set()))
     assert got == sorted((u, w, v, len(s)) for (u, w), (v, s) in expect.items())
+
+
+def test_rich_map_formatter_agrees_with_jvm_rendering(spark, sf001):
+    from eventide.functions.formatting import click_log_line
+    from eventide.plans import hooks
+
+    got = hooks.udf_rich_map(spark, sf001)
+    expect = clicks.clicks(spark, sf001).dropDuplicates(["seq"]).select(
+        "seq", click_log_line(F.col("name"), F.col("url"), F.col("ts_ms")).alias("line")
+    )
+    assert got.exceptAll(expect).count() == 0
+    assert expect.exceptAll(got).count() == 0
+
+
+def test_timer_window_counter_emits_closed_windows(spark):
+    from eventide.plans import hooks
+
+    # Clicks made up for the test: in order, plus one far-future click that closes every earlier window.
+    events = [(1, "u", "/a", 1000), (2, "v", "/a", 4000), (3, "u", "/b", 4500), (4, "u", "/a", 5000),
+              (5, "u", "/a", 12000), (6, "u", "/a", 12000), (7, "w", "/c", 10**9)]
+    d = write_tables(spark, {"click_events": [_click(*e) for e in events]})
+    got = rows(hooks.udf_keyed_process(spark, d), "url", "window_start_ms", "views")
+    assert got == [("/a", 0, 2), ("/a", 5000, 1), ("/a", 10000, 2), ("/b", 0, 1)]
