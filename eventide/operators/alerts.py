@@ -239,7 +239,9 @@ def jump_alerts(
         if pending is not None:
             yield pd.DataFrame([_summary_row(pending, levels, threshold)], columns=summary_schema.names)
 
-    sorted_rows = staged.repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, "seq")
+    # With ``dedup`` the rows are already hash-partitioned by (sensor, bucket).
+    grouped = staged if dedup else staged.repartition(*[F.col(c) for c in part])
+    sorted_rows = grouped.sortWithinPartitions(*part, "seq")
     summaries = sorted_rows.select("id", _BUCKET, "vc").mapInPandas(summarize, summary_schema)
 
     incoming_schema = T.StructType([
@@ -291,6 +293,8 @@ def jump_alerts(
             out["baseline"] = baselines[keep].astype("int32")
             yield out
 
+    # The explicit repartition before the fold is never split by adaptive
+    # skew handling, so a (sensor, bucket) group always stays in one task.
     with_incoming = staged.join(incoming, on=part, how="left")
     return (
         with_incoming.repartition(*[F.col(c) for c in part])
