@@ -108,6 +108,11 @@ def parse_sensor_csv(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+# Outcomes that are skipped rather than rejected (a blank CSV line is not data).
+SKIPPED = ("blank",)
+
+
 def quarantine(parsed: DataFrame, key: str, raw: str) -> DataFrame:
-    """Rejected records with their key, raw text and reason."""
-    return parsed.where(F.col("status") != VALID).select(key, raw, F.col("status").alias("reason"))
+    """Rejected records with their key, raw text and reason (skipped blank lines are not rejects)."""
+    rejected = parsed.where((F.col("status") != VALID) & ~F.col("status").isin(*SKIPPED))
+    return rejected.select(key, raw, F.col("status").alias("reason"))

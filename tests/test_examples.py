@@ -126,6 +126,11 @@ def test_csv_lines_parse_with_quarantine(spark):
     d = write_tables(spark, {"sensor_csv": [(i, v) for i, v in enumerate(lines)]})
     got = rows(sensors.scan_csv_table(spark, d), "line_no", "id", "ts", "vc")
     assert got == [(0, "s1", 1, 2), (1, "s2", 3, 4), (2, "s3", 5, 6)]
+    assert spark.table(sensors.CSV_TABLE_VIEW).count() == 3
+    from eventide.operators.records import quarantine
+
+    reasons = dict(rows(quarantine(sensors.parsed_csv(spark, d), "line_no", "line"), "line_no", "reason"))
+    assert reasons == {4: "bad_ts", 5: "bad_ts", 6: "field_count", 7: "bad_level", 8: "bad_ts", 9: "empty_id"}
 
 
 def test_changelog_examples(spark):
