@@ -333,3 +333,25 @@ def url_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float =
     out = per_url.join(per_day, on="day_start").where(F.col("views") >= F.lit(share) * F.col("day_views"))
     return out.select("day_start", "url", F.col("views").cast("double").alias("views_approx"))
 
+
+
+def click_lag_report(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per arrival hour: clicks with an event time, and the median, 99th percentile and largest
+    arrival lag (arrival time minus event time, in ms).
+
+    Used to choose watermark delays: a delay below the p99 lag drops more
+    than 1% of the clicks as late. Percentiles are approximate
+    (``percentile_approx`` keeps a mergeable sketch per group, so the
+    aggregate combines map-side); rank error is about 1/``accuracy``.
+    """
+    df = distinct_by(clicks(spark, data_dir).select("seq", "ts_ms", "arrival_ts")).where(F.col("ts_ms").isNotNull())
+    lag = (F.unix_micros("arrival_ts") - F.col("ts_ms") * F.lit(1000)) / F.lit(1000.0)
+    hourly = df.select(F.date_trunc("hour", "arrival_ts").alias("hour_start"), lag.alias("lag_ms"))
+    out = hourly.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.percentile_approx("lag_ms", [0.5, 0.99], accuracy).alias("q"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+    return out.select(
+        "hour_start", "clicks", F.col("q")[0].alias("p50_lag_ms"), F.col("q")[1].alias("p99_lag_ms"), "max_lag_ms"
+    )

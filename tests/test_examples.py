@@ -267,3 +267,29 @@ def test_timer_window_counter_emits_closed_windows(spark):
     d = write_tables(spark, {"click_events": [_click(*e) for e in events]})
     got = rows(hooks.udf_keyed_process(spark, d), "url", "window_start_ms", "views")
     assert got == [("/a", 0, 2), ("/a", 5000, 1), ("/a", 10000, 2), ("/b", 0, 1)]
+
+
+def test_lag_report_percentiles_are_close_to_exact(spark, sf001):
+    import numpy as np
+
+    got = {r.hour_start: r for r in clicks.click_lag_report(spark, sf001).collect()}
+    lags = (
+        clicks.clicks(spark, sf001)
+        .dropDuplicates(["seq"])
+        .where("ts_ms is not null")
+        .select(F.date_trunc("hour", "arrival_ts").alias("h"),
+                ((F.unix_micros("arrival_ts") - F.col("ts_ms") * 1000) / 1000.0).alias("lag"))
+        .toPandas()
+    )
+    assert len(got) == lags["h"].nunique()
+    for h, part in lags.groupby("h"):
+        r = got[h.to_pydatetime()] if h.to_pydatetime() in got else got[h]
+        values = np.sort(part["lag"].to_numpy())
+        assert r.clicks == len(values)
+        assert r.max_lag_ms == values[-1]
+        n = len(values)
+        for q, v in ((0.5, r.p50_lag_ms), (0.99, r.p99_lag_ms)):
+            # The value's rank may be off from q * n by about n / accuracy.
+            first, last = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
+            gap = max(0.0, first - q * n, q * n - last)
+            assert gap <= 3 * n / 10_000 + 1
