@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.formatting import utc_floor
 from eventide.operators.dedup import distinct_by
 from eventide.operators.eventtime import floor_start, lateness_route, watermark, with_max_before
 from eventide.operators.joins import interval_join, window_join
@@ -310,7 +311,7 @@ def window_uv_approx(spark: SparkSession, data_dir: str, lg_k: int = 16) -> Data
     which is what a streaming job needs to combine micro-batches. With
     ``lg_k = 16`` the relative standard error is about 0.4%.
     """
-    df = clicks(spark, data_dir).select("seq", "name", F.date_trunc("hour", "arrival_ts").alias("hour_start"))
+    df = clicks(spark, data_dir).select("seq", "name", utc_floor("arrival_ts", 3600).alias("hour_start"))
     once = df.groupBy("hour_start", "seq").agg(F.first("name").alias("name"))
     out = once.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("name", lg_k).alias("sketch")
@@ -325,7 +326,7 @@ def url_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float =
     shuffle carries one row per distinct URL per task and the counts are
     exact, well inside the allowed error.
     """
-    df = clicks(spark, data_dir).select("seq", "url", F.date_trunc("day", "arrival_ts").alias("day_start")).where(
+    df = clicks(spark, data_dir).select("seq", "url", utc_floor("arrival_ts", 86400).alias("day_start")).where(
         F.col("url").isNotNull()
     )
     per_url = distinct_by(df).groupBy("day_start", "url").agg(F.count(F.lit(1)).alias("views"))
@@ -346,7 +347,7 @@ def click_lag_report(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
     """
     df = distinct_by(clicks(spark, data_dir).select("seq", "ts_ms", "arrival_ts")).where(F.col("ts_ms").isNotNull())
     lag = (F.unix_micros("arrival_ts") - F.col("ts_ms") * F.lit(1000)) / F.lit(1000.0)
-    hourly = df.select(F.date_trunc("hour", "arrival_ts").alias("hour_start"), lag.alias("lag_ms"))
+    hourly = df.select(utc_floor("arrival_ts", 3600).alias("hour_start"), lag.alias("lag_ms"))
     out = hourly.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.percentile_approx("lag_ms", [0.5, 0.99], accuracy).alias("q"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.formatting import click_log_line, event_payload, hour_bucket, renderable_ms
+from eventide.functions.formatting import click_log_line, event_payload, hour_bucket, renderable_ms, utc_floor
 from eventide.operators.joins import asof_latest
 from eventide.operators.records import VALID, parse_click_messages
 from eventide.sources.kafka import decode_values, to_records
@@ -34,7 +34,7 @@ def ingest_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per broker hour and parse outcome."""
-    df = parsed_messages(spark, data_dir).withColumn("hour_start", F.date_trunc("hour", "broker_ts"))
+    df = parsed_messages(spark, data_dir).withColumn("hour_start", utc_floor("broker_ts", 3600))
     return df.groupBy("hour_start", "status").agg(F.count(F.lit(1)).alias("messages"))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.formatting import utc_floor
 from eventide.operators.changelog import apply_changelog
 from eventide.operators.records import VALID, parse_click_messages, parse_sensor_lines, quarantine
 from eventide.operators.words import tokenize
@@ -172,7 +173,7 @@ def start_hourly_uv_sketches(clicks: DataFrame, table: str, checkpoint: str, lg_
     once = clicks.withWatermark("arrival_ts", "1 hour").dropDuplicates(["seq", "arrival_ts"])
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        hourly = batch.select("name", F.date_trunc("hour", "arrival_ts").alias("hour_start"))
+        hourly = batch.select("name", utc_floor("arrival_ts", 3600).alias("hour_start"))
         return hourly.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("name", lg_k).alias("sketch")
         )

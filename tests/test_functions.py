@@ -44,3 +44,16 @@ def test_java_split_edge_cases(spark):
     for text, pieces in cases.items():
         assert _one(spark, java_split(F.col("v")), text, "v string") == pieces
     assert _one(spark, java_split(F.col("v")), None, "v string") is None
+
+
+def test_rendering_and_buckets_ignore_the_session_zone(spark):
+    from eventide.functions.formatting import hour_bucket, utc_floor
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert _one(spark, java_timestamp_text(F.col("t")), 1999, "t long") == "1970-01-01 00:00:01.999"
+        assert _one(spark, hour_bucket(F.timestamp_millis(F.col("t"))), 3_600_000 * 5, "t long") == "1970-01-01--05"
+        start = _one(spark, F.unix_millis(utc_floor(F.timestamp_millis(F.col("t")), 86400)), 86_400_000 + 5, "t long")
+        assert start == 86_400_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
