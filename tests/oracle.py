@@ -25,7 +25,8 @@ def sql_for(name: str) -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC zone here checks that the statements do not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
