@@ -284,3 +284,25 @@ def test_ingest_stream_splits_valid_and_quarantined(spark, small):
         tuple(r) for r in messages.ingest_click_lines(spark, small).collect())
     rejected = read_log(spark, os.path.join(root, "quarantine")).count()
     assert valid.count() + rejected == read_table(spark, small, "click_messages").count()
+
+
+def test_event_time_url_counts_stream_emits_closed_windows(spark, small):
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = os.path.join(tmp, "in")
+    read_table(spark, small, "click_events").coalesce(1).write.parquet(os.path.join(folder, "part000"))
+    # A click far in the future, made up for the test, moves the watermark past every real window.
+    closer = spark.createDataFrame(
+        [(10**12, "closer", "/closer", 10**13, datetime.datetime(2100, 1, 1))], SCHEMAS["click_events"]
+    )
+    closer.coalesce(1).write.parquet(os.path.join(folder, "part001"))
+    stream = _stream_of(spark, folder, "click_events").dropDuplicates(["seq"])
+    _collect_memory(jobs.event_time_url_counts(stream), "event_counts_out")
+    got = sorted(tuple(r) for r in spark.table("event_counts_out").where("url != '/closer'").collect())
+    kept = read_table(spark, small, "click_events").dropDuplicates(["seq"]).where("ts_ms is not null and url is not null")
+    expect = (
+        kept.withColumn("s", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(5000)))
+        .groupBy("url", "s")
+        .agg(F.count(F.lit(1)).alias("views"))
+        .select("url", "s", (F.col("s") + 5000).alias("e"), "views")
+    )
+    assert got == sorted(tuple(r) for r in expect.collect())
