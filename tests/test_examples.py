@@ -293,3 +293,10 @@ def test_lag_report_percentiles_are_close_to_exact(spark, sf001):
             first, last = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
             gap = max(0.0, first - q * n, q * n - last)
             assert gap <= 3 * n / 10_000 + 1
+
+
+def test_window_with_only_late_rows_fires_once_per_late_row(spark):
+    # Seconds 8, 3, 4: window [0, 5) gets no on-time row; 3 and 4 arrive within the allowed lateness.
+    d = write_tables(spark, {"sensor_lines": [(1, "s 8 1"), (2, "s 3 1"), (3, "s 4 1")]})
+    got = rows(sensors.sensor_window_lateness(spark, d), "window_start_ms", "firing", "readings")
+    assert got == [(0, 1, 1), (0, 2, 2), (5000, 1, 1)]
