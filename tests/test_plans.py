@@ -20,6 +20,7 @@ NATIVE = [
     clicks.hourly_top_users,
     clicks.url_top_users_final,
     clicks.window_uv_approx,
+    clicks.click_lag_report,
     messages.rule_broadcast_routing,
     messages.ingest_click_lines,
     messages.click_kv_upsert,
@@ -29,6 +30,7 @@ NATIVE = [
     sensors.running_keyed_sum,
     sensors.window_allowed_lateness,
     sensors.late_rows_hourly_report,
+    sensors.sensor_fault_report,
     text.batch_word_count,
     text.stream_word_running_count,
 ]
