@@ -32,10 +32,12 @@ DEFAULT_EXCLUDED_USER = "sisi"
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed click table."""
     return read_table(spark, data_dir, "click_events")
 
 
 def carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed shop-action table."""
     return read_table(spark, data_dir, "cart_actions")
 
 

@@ -16,14 +16,17 @@ RULE_ACTIONS = {"1": "add", "2": "subtract"}
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw click message table."""
     return read_table(spark, data_dir, "click_messages")
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with their parse outcome and typed fields."""
     return parse_click_messages(messages(spark, data_dir))
 
 
 def valid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that parse into clicks."""
     return parsed_messages(spark, data_dir).where(F.col("status") == VALID)
 
 

@@ -53,18 +53,22 @@ ALERT_THRESHOLD = 10
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed reading table."""
     return read_table(spark, data_dir, "sensor_readings")
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw socket lines with their parse outcome and typed fields."""
     return parse_sensor_lines(read_table(spark, data_dir, "sensor_lines"))
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from the raw lines that parse."""
     return parsed_lines(spark, data_dir).where(F.col("status") == VALID).select("seq", "id", "ts", "vc")
 
 
 def parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines with their parse outcome and typed fields."""
     return parse_sensor_csv(read_table(spark, data_dir, "sensor_csv"))
 
 

@@ -15,6 +15,7 @@ from eventide.streaming.upsert import read_upsert_table, run_bounded
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text line table."""
     return read_table(spark, data_dir, "text_lines")
 
 
