@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.samples import hash_fold, labelled_texts
 from eventide.llm.storage import table
 
 UNDETERMINED = "und"
@@ -139,7 +140,7 @@ def _plain(text_col: str) -> Column:
 
 
 def learn_languages(
-    labelled: DataFrame,
+    docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -147,27 +148,11 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn context trees from at most ``sample_docs`` whole documents of each language.
 
-    The sample is the same for the same rows. Rows with a null language,
-    id or text are left out. Without any labelled row the model knows no
-    language.
+    Rows with a null language, id or text are left out. Without any
+    labelled row the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        labelled.where(F.col(text_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .dropna()
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= sample_docs)
-        .select("id")
-        .distinct()
-    )
-    texts = (
-        labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), _plain(text_col).alias("text"))
-        .dropna()
-        # At most sample_docs ids of each language.
-        .join(F.broadcast(chosen), "id", "left_semi")
-    )
-    found = _four_grams(texts.select("lang", "text")).toPandas()
+    sample = labelled_texts(docs, docs, lang_col, sample_docs, id_col, text_col)
+    found = _four_grams(sample.select("label", _plain("text"))).toPandas()
     languages = sorted(found["lang"].unique())
     position = found["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(dtype=np.int64)
     return build_model(languages, position, found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.float64))
@@ -195,13 +180,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return docs.withColumn(found, predict(readable)).select(*others, f"`{found}`.lang_pred", f"`{found}`.score")
 
 
-def held_out(id_col: str = "doc_id") -> Column:
-    """True for the fifth of the documents that no model learns from."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(True))
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document."""
+    """Predicted language of every document, learned from four fifths of the documents."""
     docs = table(spark, data_dir, "documents")
-    model = learn_languages(docs.where(~held_out()))
-    return identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
+    fold = hash_fold("doc_id", 5)
+    model = learn_languages(docs.where(fold != 0))
+    return identify_languages(docs.select("doc_id", (fold == 0).alias("held_out"), "text"), model).drop("text")
