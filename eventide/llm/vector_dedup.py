@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.groups import whole_groups
 from eventide.llm.storage import table, written
 from eventide.llm.vectors import matrix, usable
 
@@ -91,29 +92,16 @@ def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
     """Exact links within each group of ``candidates``, whose partitions hold whole groups in order."""
     keys = ["hash_table", "bucket", "left", "right"]
 
-    def result(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        if group.num_rows > 1:
-            found = _Group(group, threshold)
-            counts, roots = found.links()
-            hit = (counts > 0) | (roots != found.nodes)
-            if hit.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[hit]) for x in (found.nodes, counts, roots)], names=["node", "links", "root"]
-                )
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            now = pa.Table.from_batches([batch])
-            now = pa.concat_tables([held, now]) if held is not None else now
-            columns = [now[k].to_numpy() for k in keys]
-            changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-            starts = [0, *changes.tolist()]
-            for start, end in zip(starts, starts[1:]):
-                yield from result(now.slice(start, end - start))
-            held = now.slice(starts[-1]) if now.num_rows else None
-        if held is not None:
-            yield from result(held)
+        for group in whole_groups(batches, keys):
+            if group.num_rows > 1:
+                found = _Group(group, threshold)
+                counts, roots = found.links()
+                hit = (counts > 0) | (roots != found.nodes)
+                if hit.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x[hit]) for x in (found.nodes, counts, roots)], names=["node", "links", "root"]
+                    )
 
     return candidates.mapInArrow(rows, "node bigint, links bigint, root bigint")
 
