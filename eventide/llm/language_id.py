@@ -26,7 +26,7 @@ SAMPLE_DOCS = 1000
 # Bytes with a symbol of their own; rarer ones share one symbol.
 SYMBOLS = 95
 # Three-byte contexts kept, the most frequent first; others use their last two bytes.
-LONG_CONTEXTS = 20000
+LONG_CONTEXTS = 10000
 # Texts are coded in blocks of this many bytes.
 BLOCK_BYTES = 1 << 18
 # A longer text counts as this many bytes of evidence, for its bytes are not independent.
@@ -85,33 +85,31 @@ def build_model(languages: list[str], language: np.ndarray, grams: np.ndarray, c
     symbol_of[common] = np.arange(len(common))
     a, b, c, d = symbol_of[sequence]
 
-    def tally(*parts: tuple[np.ndarray, int]) -> np.ndarray:
-        index = language.astype(np.int64)
-        for values, width in parts:
-            index = index * width + values
-        shape = [n, *(width for _, width in parts)]
-        return np.bincount(index, weights=counts, minlength=int(np.prod(shape))).reshape(shape)
-
-    zero = np.full((n, size), 1 / size)
-    one = _with_escapes(tally((d, size)), zero)
-    two = _with_escapes(tally((c, size), (d, size)), one[:, None])
-    three = _with_escapes(tally((b, size), (c, size), (d, size)), two[:, None]).reshape(n, size * size, size)
-
     context = (a * size + b) * size + c
     seen = np.bincount(context, weights=counts, minlength=size**3)
     longest = np.argsort(-seen, kind="stable")[:LONG_CONTEXTS]
     longest = longest[seen[longest] > 0]
     position = np.full(size**3, -1, dtype=np.int64)
     position[longest] = np.arange(len(longest))
-    kept = position[context] >= 0
-    index = (language[kept].astype(np.int64) * len(longest) + position[context[kept]]) * size + d[kept]
-    held = np.bincount(index, weights=counts[kept], minlength=n * len(longest) * size).reshape(n, -1, size)
-    four = _with_escapes(held, three[:, longest % (size * size)])
+
+    bits = np.empty((n, size * size + len(longest), size), dtype=np.float32)
+    for i in range(n):  # one language at a time, to need little memory
+        own = language == i
+
+        def tally(before: np.ndarray, contexts: int) -> np.ndarray:
+            kept = own & (before >= 0)
+            places = before[kept] * size + d[kept]
+            return np.bincount(places, weights=counts[kept], minlength=contexts * size).reshape(contexts, size)
+
+        one = _with_escapes(tally(np.zeros_like(c), 1), np.full((1, size), 1 / size))
+        two = _with_escapes(tally(c, size), one)
+        three = _with_escapes(tally(b * size + c, size * size), np.tile(two, (size, 1)))
+        four = _with_escapes(tally(position[context], len(longest)), three[longest % (size * size)])
+        bits[i] = -np.log2(np.concatenate([three, four]))
 
     state_of = np.tile(np.arange(size * size, dtype=np.int32), size)
     state_of[longest] = size * size + np.arange(len(longest), dtype=np.int32)
-    chances = np.concatenate([three, four], axis=1).reshape(n, -1).T
-    return LanguageModel(languages, symbol_of, state_of, np.ascontiguousarray(-np.log2(chances), dtype=np.float32))
+    return LanguageModel(languages, symbol_of, state_of, np.moveaxis(bits, 0, 2).reshape(bits.size // max(n, 1), n))
 
 
 def _four_grams(texts: DataFrame) -> DataFrame:

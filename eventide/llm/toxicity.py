@@ -23,11 +23,11 @@ from eventide.llm.words import distinct_words
 SAMPLE_DOCS = 4000
 # Word features kept, those that differ most between the labels first.
 FEATURES = 3000
-LEAST_DOCS = 5
+LEAST_DOCS = 3
 # A word of more letters also counts as its stem of this length, which catches new endings.
 STEM = 5
 SWAP_PENALTY = 1.0
-WEIGHT_PENALTY = 2e-5
+WEIGHT_PENALTY = 3e-4
 STEPS = 400
 
 # Terms for groups of people, by language. A term is swapped for another of its language;
@@ -161,7 +161,8 @@ def learn_toxicity(
 
     rows = sample.select("label", positions(F.xxhash64("id"), "words").alias("at")).collect()
     toxic = np.array([r["label"] for r in rows], dtype=float)
-    importance = np.where(toxic == 1, sizes[1] / drawn[1], sizes[0] / drawn[0])
+    # Both labels count alike, or the rarer one would hardly be learned from a small sample.
+    importance = np.where(toxic == 1, 1 / drawn[1], 1 / drawn[0])
     pairs = [(r["at"][0], copy) for r in rows for copy in r["at"][1:]]
     weights, bias = fit([r["at"][0] for r in rows], toxic, importance, pairs, len(names), swap_penalty)
     return ToxicityModel({n: float(w) for n, w in zip(names, weights) if w}, bias)
