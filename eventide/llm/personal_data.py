@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ TERM = "term"
 DISCLOSURE = 0.8
 # It must stand near the entity in at least so many different surroundings, so that copies of one passage prove nothing.
 LEAST_CONTEXTS = 3.0
+# Words that a task counts before it hands the counts on.
+COUNTED_WORDS = 100_000
 # Words on either side of an entity that count as near it, within so many characters.
 NEAR_WORDS, NEAR_CHARS = 8, 200
 
@@ -135,13 +138,12 @@ def _text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
-def revealing_terms(
-    docs: DataFrame, found: DataFrame, text_col: str, disclosure: float, least_contexts: float
-) -> DataFrame:
-    """``term``: words that disclose at least a share ``disclosure`` of some entity in ``found``.
+def _likely_terms(found: DataFrame, disclosure: float, least_contexts: float) -> DataFrame:
+    """``term, most_docs``: words that stand near an entity in varied surroundings.
 
     With n documents in all, e of them holding the entity, t the word and
     b both near each other, the word gives log(n b / (e t)) of log(n / e).
+    It discloses enough if t is at most ``most_docs``.
     """
     near = found.select(F.xxhash64("id", "text_hash").alias("doc"), F.explode("near").alias("n")).select("doc", "n.*")
     holders = near.select("doc", "entity").distinct().groupBy("entity").agg(F.count("*").alias("e"))
@@ -149,20 +151,51 @@ def revealing_terms(
     contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n")).groupBy("entity", "term")
     varied = contexts.agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("contexts"))
     together = near.select("doc", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("b"))
-    likely = written(
-        varied.where(F.col("contexts") >= least_contexts).join(together, ["entity", "term"]).join(holders, "entity"),
-        "personal-data-terms",
+    n = found.count()
+    return (
+        varied.where(F.col("contexts") >= least_contexts)
+        .join(together, ["entity", "term"])
+        .join(holders.where(F.col("e") < n), "entity")
+        .groupBy("term")
+        .agg(F.max(F.col("b") * F.pow(n / F.col("e"), F.lit(1 - disclosure))).alias("most_docs"))
     )
-    candidates = WordFilter(likely.select("term").distinct())
 
-    @F.pandas_udf("array<string>")
-    def candidates_in(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: candidates.known(distinct_words(t)) if candidates.parts else [])
 
-    spread = docs.select(F.explode(candidates_in(_text(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("t"))
-    n = found.count()
-    told = F.log(F.col("b") * n / (F.col("e") * F.col("t"))) / F.log(F.lit(n) / F.col("e"))
-    return likely.join(spread, "term").where((F.col("e") < n) & (told >= disclosure)).select("term").distinct()
+def _places(text: str, words: set[str]) -> list[tuple[str, int, int]]:
+    """Where ``words`` stand in a text outside its addresses and numbers."""
+    taken = np.zeros(len(text) + 1, dtype=bool)
+    for _, start, end in find_entities(text):
+        taken[start:end] = True
+    hits = ((m.group().lower(), m.start(), m.end()) for m in LETTERS.finditer(text))
+    return [h for h in hits if h[0] in words and not taken[h[1] : h[2]].any()]
+
+
+def _mentions(texts: DataFrame, words: WordFilter, most_docs: float) -> DataFrame:
+    """In one reading of all texts: places of ``words``, and in how many documents of a task each occurs.
+
+    A row has either ``start`` and ``end`` or the count ``docs``. A word
+    that a task has met in more than ``most_docs`` documents is too common
+    to disclose anything, so no further places of it are listed.
+    """
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            found = []
+            for row_id, text_hash, text in batch.itertuples(index=False):
+                held = words.known(distinct_words(text))
+                counts.update(held)
+                if rare := {w for w in held if counts[w] <= most_docs}:
+                    found += [(row_id, text_hash, *place, None) for place in _places(text, rare)]
+            if len(counts) > COUNTED_WORDS:
+                found += [(None, None, word, None, None, n) for word, n in counts.items()]
+                counts.clear()
+            yield pd.DataFrame(found, columns=columns, dtype=object)
+        yield pd.DataFrame([(None, None, word, None, None, n) for word, n in counts.items()], columns=columns, dtype=object)
+
+    columns = ["id", "text_hash", "term", "start", "end", "docs"]
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(rows, f"id {id_type}, text_hash bigint, term string, start int, end int, docs bigint")
 
 
 def personal_spans(
@@ -188,29 +221,17 @@ def personal_spans(
         docs.select(*hashed, entities(_text(text_col)).alias("found")).select("id", "text_hash", "found.*"),
         "personal-data",
     )
-    terms = written(revealing_terms(docs, found, text_col, disclosure, least_contexts), "revealing-terms")
-    revealing = WordFilter(terms)
-
-    @F.pandas_udf("array<struct<term:string,start:int,end:int>>")
-    def mentions(texts: pd.Series) -> pd.Series:
-        def own(text: str) -> list[tuple[str, int, int]]:
-            words = set(revealing.known(distinct_words(text))) if revealing.parts else set()
-            if not words:
-                return []
-            taken = np.zeros(len(text) + 1, dtype=bool)
-            for _, start, end in find_entities(text):
-                taken[start:end] = True
-            hits = ((m.group().lower(), m.start(), m.end()) for m in LETTERS.finditer(text))
-            return [h for h in hits if h[0] in words and not taken[h[1] : h[2]].any()]
-
-        return texts.map(own)
-
+    likely = written(_likely_terms(found, disclosure, least_contexts), "personal-data-terms")
+    widest = likely.agg(F.max("most_docs")).first()[0] or 0.0
+    texts = docs.select(*hashed, _text(text_col).alias("text"))
+    mentions = written(_mentions(texts, WordFilter(likely), widest), "personal-data-mentions")
+    spread = mentions.groupBy("term").agg(F.sum("docs").alias("t"))
     # The bitmap lets a few other words pass; the join keeps only the terms themselves.
+    revealing = likely.join(spread, "term").where(F.col("t") <= F.col("most_docs")).select("term")
     marked = (
-        docs.select(*hashed, F.explode(mentions(_text(text_col))).alias("m"))
-        .select("id", "text_hash", "m.*")
+        mentions.where(F.col("start").isNotNull())
         .distinct()
-        .join(terms, "term")
+        .join(revealing, "term")
         .groupBy("id", "text_hash")
         .agg(F.array_sort(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
     )
