@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.samples import hash_fold, labelled_texts
-from eventide.llm.storage import table
+from eventide.llm.storage import bound_batches, table
 
 UNDETERMINED = "und"
 # Documents per language that the trees are learned from.
@@ -149,6 +149,7 @@ def learn_languages(
     Rows with a null language, id or text are left out. Without any
     labelled row the model knows no language.
     """
+    bound_batches(docs.sparkSession)
     sample = labelled_texts(docs, docs, lang_col, sample_docs, id_col, text_col)
     found = _four_grams(sample.select("label", _plain("text"))).toPandas()
     languages = sorted(found["lang"].unique())
@@ -163,6 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     have no letter get ``und`` and score 0. Equal code lengths go to the
     language that sorts first.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("lang_pred string, score double")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.groups import whole_groups
-from eventide.llm.storage import table
+from eventide.llm.storage import bound_batches, table
 
 # About 2,000 subword tokens.
 CAPACITY = 8192
@@ -96,6 +96,7 @@ def pack(
     Documents are dealt at random to groups of bounded size that are packed
     apart, so every group leaves at most a few sequences half empty.
     """
+    bound_batches(docs.sparkSession)
     groups = max(1, -(-docs.count() // group_docs))
     columns = ["id", "source", "cluster", "piece", "start", "length", *["text"] * with_text]
     cut = pieces(docs, id_col, text_col, source_col, cluster, capacity).select(*columns)

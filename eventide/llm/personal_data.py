@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.storage import table, written
+from eventide.llm.storage import bound_batches, table, written
 from eventide.llm.words import LETTERS, distinct_words
 
 KINDS = ("email", "ip", "card", "phone")
@@ -211,6 +211,7 @@ def personal_spans(
     ``term`` for words that reveal one of those entities anywhere in the
     corpus. Null counts as an empty text. Repeated rows are all returned.
     """
+    bound_batches(docs.sparkSession)
     hashed = (F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
     @F.pandas_udf(f"spans {SPANS}, near array<struct<entity:string,term:string,context:string>>")

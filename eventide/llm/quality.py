@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.samples import hash_fold, labelled_texts
-from eventide.llm.storage import table
+from eventide.llm.storage import bound_batches, table
 from eventide.llm.words import blocks
 
 # Documents of each label that the model learns from.
@@ -160,6 +160,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
     Only the text is looked at, and the whole of it; null counts as empty.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("double")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.storage import table, written
+from eventide.llm.storage import bound_batches, table, written
 
 SEED = 42
 # Texts are hashed in blocks of about this many bytes, so one very long text needs little memory.
@@ -68,6 +68,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=[id_col, "fp"])
 
+    bound_batches(docs.sparkSession)
     narrow = docs.select(id_col, F.col(text_col).cast("binary"))
     id_type = docs.schema[id_col].dataType.simpleString()
     return narrow.mapInArrow(rows, f"`{id_col}` {id_type}, fp bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.samples import hash_fold, labelled_texts
-from eventide.llm.storage import table, written
+from eventide.llm.storage import bound_batches, table, written
 from eventide.llm.words import distinct_words
 
 # Documents of each label that the model learns from.
@@ -173,6 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     Only the text is looked at, and the whole of it; null counts as empty.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("double")
