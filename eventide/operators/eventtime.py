@@ -26,7 +26,8 @@ def floor_start(t_ms: Column, size_ms: int) -> Column:
 
 
 def seconds_to_ms(ts_s: Column) -> Column:
-    return ts_s * F.lit(1000).cast("long")
+    """Milliseconds of a time in seconds; null beyond what a long holds, so that one extreme row fails no job."""
+    return F.try_multiply(ts_s, F.lit(1000).cast("long"))
 
 
 def with_max_before(

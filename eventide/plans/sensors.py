@@ -95,8 +95,13 @@ def scan_csv_table(spark: SparkSession, data_dir: str, view: str = CSV_TABLE_VIE
 # ---------------------------------------------------------------- event-time windows
 
 
+def _with_event_time(df: DataFrame) -> DataFrame:
+    """Rows with a time that fits a long in milliseconds, as ``event_ms``; no window can hold others."""
+    return df.withColumn("event_ms", seconds_to_ms(F.col("ts"))).where(F.col("event_ms").isNotNull())
+
+
 def _readings_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = readings(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("event_ms", seconds_to_ms(F.col("ts")))
+    df = _with_event_time(readings(spark, data_dir))
     return with_max_before(df, "event_ms", dedup=True)
 
 
@@ -154,7 +159,7 @@ def late_rows_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_window_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per firing of each sensor window, re-firings included, from the raw lines."""
-    df = valid_lines(spark, data_dir).withColumn("event_ms", seconds_to_ms(F.col("ts")))
+    df = _with_event_time(valid_lines(spark, data_dir))
     routed = _routed(with_max_before(df, "event_ms"))
     return window_firings(routed)
 
@@ -163,7 +168,7 @@ def sensor_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and parsed lines merged, each row with the minimum of the two inputs' watermarks."""
     left = readings(spark, data_dir).select("seq", "id", "ts", "vc")
     right = valid_lines(spark, data_dir)
-    both = tagged_union(left, right, "readings", "lines").where(F.col("ts").isNotNull())
+    both = tagged_union(left, right, "readings", "lines").where(seconds_to_ms(F.col("ts")).isNotNull())
     event = seconds_to_ms(F.col("ts"))
     scanned = prefix_scan(
         both,
@@ -252,17 +257,13 @@ def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq") -> DataFr
 
 def sensor_rows_for_id(spark: SparkSession, data_dir: str, sensor_id: str = DEFAULT_SENSOR) -> DataFrame:
     """One sensor's readings, selected relationally from the registered reading view."""
-    distinct_by(readings(spark, data_dir)).createOrReplaceTempView(READINGS_VIEW)
-    return spark.sql(
-        f"SELECT seq, id, ts, vc FROM {READINGS_VIEW} WHERE id = :sensor_id", args={"sensor_id": sensor_id}
+    readings(spark, data_dir).createOrReplaceTempView(READINGS_VIEW)
+    # Copies agree in every column, so the filter comes first and only one sensor's rows are compared.
+    return distinct_by(
+        spark.sql(f"SELECT seq, id, ts, vc FROM {READINGS_VIEW} WHERE id = :sensor_id", args={"sensor_id": sensor_id})
     )
 
 
-def stream_table_replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored reading as is (the batch view of a bounded replay)."""
-    return readings(spark, data_dir)
-
-
 def sensor_filter_csv_insert(
     spark: SparkSession, data_dir: str, sensor_id: str = DEFAULT_SENSOR, target: str | None = None
 ) -> DataFrame:
@@ -274,10 +275,7 @@ def sensor_filter_csv_insert(
     """
 
     target = target or work_dir(spark, "sensor_csv_table")
-    distinct_by(readings(spark, data_dir)).createOrReplaceTempView(READINGS_VIEW)
-    rows = spark.sql(
-        f"SELECT id, ts, vc FROM {READINGS_VIEW} WHERE id = :sensor_id", args={"sensor_id": sensor_id}
-    )
+    rows = sensor_rows_for_id(spark, data_dir, sensor_id).select("id", "ts", "vc")
     append_csv(rows, target, CSV_SCHEMA)
     return read_csv_table(spark, target, CSV_SCHEMA)
 

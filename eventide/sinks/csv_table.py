@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Surrounding white space belongs to a value, and a quoted value may hold line breaks.
+AS_IS = {"header": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class SchemaMismatch(ValueError):
     pass
 
@@ -26,12 +30,12 @@ def check_schema(df: DataFrame, schema: T.StructType) -> None:
 def append_csv(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append ``df`` as headerless CSV files under ``path`` after checking it against ``schema``."""
     check_schema(df, schema)
-    df.write.mode("append").option("header", False).option("nullValue", "").csv(path)
+    df.write.mode("append").options(**AS_IS, nullValue="").csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV table with its declared schema; empty fields read as null."""
-    return spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**AS_IS, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def start_csv_append(stream: DataFrame, path: str, checkpoint: str, schema: T.StructType, available_now: bool = False):
@@ -44,8 +48,7 @@ def start_csv_append(stream: DataFrame, path: str, checkpoint: str, schema: T.St
     check_schema(stream, schema)
     writer = (
         stream.writeStream.format("csv")
-        .option("header", False)
-        .option("nullValue", "")
+        .options(**AS_IS, nullValue="")
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

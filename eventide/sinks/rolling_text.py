@@ -4,8 +4,8 @@ The stream form commits files only at checkpoints (Spark's file sink
 writes a manifest per micro-batch, so readers never see partial files and
 a restart neither loses nor repeats lines). A file rolls when it reaches
 ``max_records_per_file`` lines or when the trigger interval (the file's
-age limit) elapses. Spark has no byte-size or idle limit; the line limit
-stands in for the size limit.
+age limit) elapses. Spark limits lines and not bytes, so the default is
+the number of the longest expected lines that 1 GiB holds.
 """
 
 from __future__ import annotations
@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_FILE_BYTES = 1 << 30
+LONGEST_LINE_BYTES = 8192
+MAX_LINES = MAX_FILE_BYTES // LONGEST_LINE_BYTES
+
+
 def _shape(df: DataFrame, line: str, bucket: str) -> DataFrame:
     return df.select(F.col(line).alias("value"), F.col(bucket).alias("bucket"))
 
 
-def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str = "bucket", max_records_per_file: int = 5_000_000) -> None:
+def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str = "bucket", max_records_per_file: int = MAX_LINES) -> None:
     """Batch write of ``line`` into ``path/bucket=<value>/`` text files."""
     (
         _shape(df, line, bucket)
@@ -36,7 +41,7 @@ def start_rolling_lines(
     line: str = "line",
     bucket: str = "bucket",
     roll_interval: str = "15 minutes",
-    max_records_per_file: int = 5_000_000,
+    max_records_per_file: int = MAX_LINES,
     available_now: bool = False,
 ):
     """Stream ``line`` into hourly folders; files roll at the trigger interval or the line limit."""

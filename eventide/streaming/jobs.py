@@ -76,7 +76,10 @@ def start_user_totals(clicks: DataFrame, table: str, checkpoint: str, available_
 
 
 def start_latest_readings(readings: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Merge each micro-batch's latest reading per sensor into a keyed table."""
+    """Merge each micro-batch's latest reading per sensor into a keyed table.
+
+    Read it with ``read_upsert_table(..., ["id"], order=[F.col("seq")])``.
+    """
 
     def latest(batch: DataFrame) -> DataFrame:
         return batch.groupBy("id").agg(F.max_by(F.struct("seq", "ts", "vc"), F.col("seq")).alias("r")).select(

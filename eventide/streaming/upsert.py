@@ -2,18 +2,18 @@
 
 Without a transactional table format, a keyed table is kept as a log of
 per-batch upserts. Each micro-batch writes its changed rows once, to a
-new folder ``epoch=<batch id>/attempt=<random id>``; nothing is ever
+new folder ``epoch=<batch id>/attempt=<time and random id>``; nothing is ever
 overwritten or deleted. A failed attempt leaves no committed data files,
 so readers do not see it; if a batch is retried after its rows were
-committed, every committed attempt holds the same rows and readers use
-exactly one of them (the smallest attempt id). Readers then take the
-latest row per key (greatest epoch, then an optional in-batch order),
-which is the table's current state. Compaction into a single snapshot is
+committed, readers keep to the first committed attempt, whatever the
+later one holds. Readers then take the latest row per key (by a given
+order, or else by epoch), which is the table's current state. Compaction into a single snapshot is
 a batch job over the same folders.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -30,14 +30,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def attempt_path(root: str, batch_id: int) -> str:
     """A folder no earlier write used, for this batch's rows."""
-    return f"{root.rstrip('/')}/epoch={batch_id}/attempt={uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/epoch={batch_id}/attempt=t{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """Committed rows of every batch, one attempt per batch; keeps the ``epoch`` column."""
     log = spark.read.parquet(root)
-    first = F.min("attempt").over(Window.partitionBy("epoch"))
-    return log.withColumn("__first", first).where(F.col("attempt") == F.col("__first")).drop("__first", "attempt")
+    first = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    # One short row per micro-batch; the rows themselves stay where they are.
+    return log.join(F.broadcast(first), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def upsert_batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -53,9 +54,9 @@ def upsert_batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | N
 def read_upsert_table(
     spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column] | None = None
 ) -> DataFrame:
-    """The current table: per key, the row of the latest epoch (ties broken by ``order``, descending)."""
+    """The current table: per key, the greatest row by ``order`` and then epoch, so a late redelivery replaces nothing newer."""
     log = read_log(spark, path)
-    rank = [F.col("epoch").desc()] + [c.desc() for c in (order or [])]
+    rank = [*(c.desc() for c in (order or [])), F.col("epoch").desc()]
     w = Window.partitionBy(*keys).orderBy(*rank)
     return log.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "epoch")
 
