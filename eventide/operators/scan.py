@@ -19,9 +19,14 @@ then joins the carry-in back on (key, bucket) and combines the two. A hot
 key is spread over as many tasks as it has buckets, and the global case
 (no key) is no longer a single-partition window over the fact rows.
 
-The bucket width comes from a scalar subquery over the order column
-(min, max, count), so it adapts to the density of the order values and
-the plan stays lazy.
+The totals of a maximum or minimum, and of inputs without copies, are taken
+before the rows move: each task hands on one row per key and bucket, and
+the fact rows are shuffled once.
+
+The bucket width comes from a scalar subquery over the order column (the
+range of its middle nine tenths, and its count), so it adapts to the
+density of the order values, a few far-off values do not squeeze all
+others into one bucket, and the plan stays lazy.
 """
 
 from __future__ import annotations
@@ -35,7 +40,6 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 _BUCKET = "__scan_bucket"
-_WIDTH = "__scan_width"
 
 
 @dataclass(frozen=True)
@@ -86,22 +90,16 @@ def _combine(kind: str, within: Column, carry: Column) -> Column:
 
 def bucket_width(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> Column:
     """Scalar-subquery column: an integer width giving about ``rows_per_bucket`` rows per bucket."""
-    stats = df.agg(
-        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")
-    )
+    stats = df.agg(F.percentile_approx(order, [0.05, 0.95], 1000).alias("mid"), F.count(order).alias("n"))
     n_buckets = F.greatest(F.lit(min_buckets), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    span = F.col("hi").cast("double") - F.col("lo").cast("double") + F.lit(1.0)
+    span = (F.col("mid")[1].cast("double") - F.col("mid")[0].cast("double")) / 0.9 + F.lit(1.0)
     width = F.greatest(F.lit(1), F.ceil(span / n_buckets)).cast("long")
     return stats.select(F.coalesce(width, F.lit(1)).alias("w")).scalar()
 
 
 def add_bucket(df: DataFrame, order: str, width: Column) -> DataFrame:
     """Add the bucket number (floor of order / width) as ``__scan_bucket``."""
-    return (
-        df.withColumn(_WIDTH, width)
-        .withColumn(_BUCKET, F.expr(f"({order} - pmod({order}, {_WIDTH})) div {_WIDTH}"))
-        .drop(_WIDTH)
-    )
+    return df.withColumn(_BUCKET, F.floor(F.col(order) / width))
 
 
 def default_min_buckets(df: DataFrame) -> int:
@@ -119,12 +117,16 @@ def prefix_scan(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
     width: Column | None = None,
+    costly_input: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per ``Agg``, ordered by ``order`` within ``keys``.
 
     ``order`` is a column name or a list of names compared in turn; the
     first one sets the buckets. ``width`` may pass a bucket width computed
     once with ``bucket_width`` so that chained scans share one subquery.
+    ``costly_input`` takes the totals from the shuffled rows, which is better
+    when ``df`` is itself the result of a scan and the aggregates use all of
+    its columns, since the shuffle is then written once and read twice.
 
     ``inclusive`` includes the current row; otherwise only strictly earlier
     rows count, and a row with none gets null (0 for counts). ``order`` must
@@ -144,7 +146,8 @@ def prefix_scan(
     # staged rows identical so their shuffle is written once and reused.
     for k in keys:
         df = df.where(F.col(k).isNotNull())
-    staged = add_bucket(df, orders[0], width).repartition(*[F.col(c) for c in part])
+    bucketed = add_bucket(df, orders[0], width)
+    staged = bucketed.repartition(*[F.col(c) for c in part])
     if dedup:
         staged = staged.dropDuplicates(part + orders)
 
@@ -154,7 +157,8 @@ def prefix_scan(
     for a in aggs:
         within = within.withColumn(f"__w_{a.name}", _WITHIN[a.kind](a.expr).over(within_w))
 
-    totals = staged.groupBy(*part).agg(*[_TOTAL[a.kind](a.expr).alias(f"__t_{a.name}") for a in aggs])
+    copies_count = dedup and any(a.kind in ("sum", "count") for a in aggs)
+    totals = (staged if copies_count or costly_input else bucketed).groupBy(*part).agg(*[_TOTAL[a.kind](a.expr).alias(f"__t_{a.name}") for a in aggs])
     carry_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *part, *[_CARRY[a.kind](F.col(f"__t_{a.name}")).over(carry_w).alias(f"__c_{a.name}") for a in aggs]

@@ -73,6 +73,7 @@ def running_leader(counts: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BU
         [running_max("__best", F.struct("visits", "seq", "name"))],
         rows_per_bucket=rows_per_bucket,
         width=width,
+        costly_input=True,
     )
     return best.select("seq", F.col("__best.name").alias("leader"), F.col("__best.visits").alias("visits"))
 

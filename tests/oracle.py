@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -44,6 +45,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return int(v.value // 1000)
+    if isinstance(v, datetime.date):
+        return _norm_value(pd.Timestamp(v))
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v

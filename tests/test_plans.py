@@ -59,3 +59,21 @@ def test_windows_over_fact_rows_are_partitioned(spark, sf0001, job):
     for line in plan.splitlines():
         if re.search(r"Window \[.*\], \[\], \[", line):
             assert "__scan_bucket" in line
+
+
+ONE_SHUFFLE = [
+    clicks.url_tumbling_event_count,
+    clicks.url_sliding_event_count,
+    clicks.late_click_side_output,
+    sensors.window_tumbling_event,
+    sensors.late_side_output,
+    sensors.sensor_union_watermark,
+    sensors.sensor_csv_sum_changelog,
+    messages.rule_broadcast_routing,
+    text.stream_word_running_count,
+]
+
+
+@pytest.mark.parametrize("job", ONE_SHUFFLE, ids=lambda f: f.__name__)
+def test_fact_rows_are_dealt_to_buckets_once(spark, sf0001, job):
+    assert _plan(job(spark, sf0001)).count("REPARTITION_BY_COL") == 1

@@ -3,7 +3,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import prefix_scan, running_count, running_max, running_sum
+from eventide.operators.scan import add_bucket, bucket_width, prefix_scan, running_count, running_max, running_sum
 
 
 def _rows(n=300, seed=7):
@@ -52,3 +52,11 @@ def test_struct_max_breaks_ties_by_order(spark):
     )
     got = [(r.seq, r.best.name, r.best.visits) for r in out.orderBy("seq").collect()]
     assert got == [(1, "a", 1), (2, "b", 1), (3, "b", 2), (4, "a", 2), (5, "a", 2)]
+
+
+def test_a_far_off_order_value_leaves_the_other_buckets_small(spark):
+    df = spark.range(10_000).union(spark.createDataFrame([(2**62,), (-(2**62),)], "id long"))
+    bucketed = add_bucket(df, "id", bucket_width(df, "id", rows_per_bucket=100, min_buckets=1))
+    assert bucketed.groupBy("__scan_bucket").count().agg(F.max("count")).first()[0] <= 200
+    out = prefix_scan(df, "id", [running_count("n")], rows_per_bucket=100, min_buckets=1)
+    assert [r.n for r in out.orderBy("id").collect()] == list(range(1, 10_003))
