@@ -44,11 +44,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
     Jobs that write tables, stream checkpoints or lineage cuts put them
-    here. The root is read from ``spark.checkpoint.dir``; the job fails
-    loudly when it is unset instead of falling back to a machine-local
-    folder that other executors could not see.
+    here. The root is ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``; the job fails loudly without either
+    instead of falling back to a machine-local folder that other executors
+    could not see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return f"{root.rstrip('/')}/eventide/{purpose}-{uuid.uuid4().hex[:12]}"

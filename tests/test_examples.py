@@ -258,17 +258,6 @@ def test_rich_map_formatter_agrees_with_jvm_rendering(spark, sf001):
     assert expect.exceptAll(got).count() == 0
 
 
-def test_timer_window_counter_emits_closed_windows(spark):
-    from eventide.plans import hooks
-
-    # Clicks made up for the test: in order, plus one far-future click that closes every earlier window.
-    events = [(1, "u", "/a", 1000), (2, "v", "/a", 4000), (3, "u", "/b", 4500), (4, "u", "/a", 5000),
-              (5, "u", "/a", 12000), (6, "u", "/a", 12000), (7, "w", "/c", 10**9)]
-    d = write_tables(spark, {"click_events": [_click(*e) for e in events]})
-    got = rows(hooks.udf_keyed_process(spark, d), "url", "window_start_ms", "views")
-    assert got == [("/a", 0, 2), ("/a", 5000, 1), ("/a", 10000, 2), ("/b", 0, 1)]
-
-
 def test_lag_report_percentiles_are_close_to_exact(spark, sf001):
     import numpy as np
 

@@ -2,7 +2,9 @@
 
 import datetime
 
-from eventide.plans import journeys, levels
+from eventide.plans import hooks, journeys, levels
+from eventide.plans.clicks import carts
+from eventide.sources.tables import SCHEMAS
 from tests.helpers import rows, write_tables
 
 MINUTE = 60_000
@@ -76,3 +78,21 @@ def test_the_latest_live_level_wins_and_rejects_are_kept(spark, tmp_path):
     out = str(tmp_path / "built")
     assert rows(levels.sensor_history_build(spark, data, out), "id", "ts", "vc", "source") == [("s", 1, 6, "lines"), ("s", 2, 8, "csv")]
     assert rows(spark.read.parquet(f"{out}/rejected"), "source", "position", "line") == [("lines", 10, "s 1 high")]
+
+
+def test_unpaid_carts_on_a_stream(spark, tmp_path):
+    first = [("cart", 100), ("cart", 110), ("cart", 150), ("pay", 135), ("cart", 105), ("cart", 300)]
+    data = write_tables(spark, {"cart_actions": [(i, "u", a, m * MINUTE) for i, (a, m) in enumerate(first)] + [(0, "u", "cart", 100 * MINUTE)]})
+    out = str(tmp_path / "alerts")
+    assert rows(hooks.udf_keyed_process(spark, data, out), "seq", "name", "ts_ms") == [(0, "u", 100 * MINUTE), (2, "u", 150 * MINUTE)]
+    # A restarted run keeps the open cart action and repeats no alert.
+    later = [(10, "u", "pay", 329 * MINUTE), (11, "u", "cart", 340 * MINUTE), (12, "v", "cart", 500 * MINUTE)]
+    spark.createDataFrame(later, SCHEMAS["cart_actions"]).coalesce(1).write.mode("append").parquet(f"{data}/cart_actions.parquet")
+    assert rows(hooks.udf_keyed_process(spark, data, out), "seq") == [(0,), (2,), (11,)]
+
+
+def test_stream_alerts_equal_the_batch_job_up_to_the_watermark(spark, sf001):
+    end = carts(spark, sf001).agg({"ts_ms": "max"}).first()[0] - 20 * MINUTE
+    expected = [r for r in rows(journeys.cart_abandonment_alerts(spark, sf001), "seq", "ts_ms") if r[1] + 30 * MINUTE < end]
+    assert rows(hooks.udf_keyed_process(spark, sf001), "seq", "ts_ms") == expected
+    assert expected
