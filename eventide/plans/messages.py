@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.formatting import click_log_line, event_payload, hour_bucket, renderable_ms, utc_floor
 from eventide.operators.joins import asof_latest
 from eventide.operators.records import VALID, parse_click_messages
+from eventide.session import work_dir
+from eventide.sinks.kv import FileStore, read_store, upsert_latest
+from eventide.sinks.rolling_text import read_lines, write_lines
 from eventide.sources.kafka import decode_values, to_records
 from eventide.sources.tables import read_table
 
@@ -51,13 +56,33 @@ def click_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def click_kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``key, value``: each user's latest click rendered as an event string."""
+def click_log_rolling_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the log lines into hourly folders of text files and return what the files hold.
+
+    A file holds no ``seq``; a line read back gets that of a click with the
+    same text and hour, each click once.
+    """
+    base = out or work_dir(spark, "click-log")
+    lines = click_log_lines(spark, data_dir)
+    write_lines(lines, base)
+    same = ["bucket", "line"]
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(1))).alias("copy")
+    found = read_lines(spark, base).select(*same, copy)
+    return found.join(lines.select("seq", *same, copy), [*same, "copy"]).select("seq", *same)
+
+
+def click_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seq, key, value``: each valid click rendered as an event string under its user's name."""
     df = valid_clicks(spark, data_dir).where(renderable_ms(F.col("ts_ms")))
-    latest = df.groupBy("name").agg(F.max_by(F.struct("url", "ts_ms"), F.col("seq")).alias("c"))
-    return latest.select(
-        F.col("name").alias("key"), event_payload(F.col("name"), F.col("c.url"), F.col("c.ts_ms")).alias("value")
-    )
+    payload = event_payload(F.col("name"), F.col("url"), F.col("ts_ms"))
+    return df.select("seq", F.col("name").alias("key"), payload.alias("value"))
+
+
+def click_kv_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Upsert each user's latest click into a file-backed key-value store and return the store's ``key, value``."""
+    base = out or work_dir(spark, "click-store")
+    upsert_latest(click_payloads(spark, data_dir), "key", "value", "seq", partial(FileStore, base))
+    return read_store(spark, base)
 
 
 def rule_broadcast_routing(spark: SparkSession, data_dir: str) -> DataFrame:

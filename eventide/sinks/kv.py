@@ -13,9 +13,13 @@ optional ``set_many(pairs)`` is used when present (pipelining).
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +54,31 @@ def upsert_latest(
     latest.foreachPartition(write_partition)
 
 
+class FileStore:
+    """A client that keeps its writes in a new file of JSON lines in ``folder``, which all executors share."""
+
+    def __init__(self, folder: str):
+        system, path = fs.FileSystem.from_uri(folder)
+        system.create_dir(path, recursive=True)
+        self.file = system.open_output_stream(f"{path}/{uuid.uuid4().hex}.json")
+
+    def set(self, key: str, value: str) -> None:
+        line = json.dumps({"key": key, "value": value, "written": time.time_ns()})
+        self.file.write(line.encode() + b"\n")
+
+    def close(self) -> None:
+        self.file.close()
+
+
+def read_store(spark: SparkSession, folder: str) -> DataFrame:
+    """``key, value`` of a ``FileStore`` folder; the last write of a key wins, and a store never written to is empty."""
+    schema = "key string, value string, written long"
+    # Without any row to write there was no task, and so no folder yet.
+    spark.createDataFrame([], schema).write.mode("append").json(folder)
+    writes = spark.read.schema(schema).json(folder)
+    return writes.groupBy("key").agg(F.max_by("value", "written").alias("value"))
+
+
 def _flush(client, pairs) -> None:
     if not pairs:
         return

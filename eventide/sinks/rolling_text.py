@@ -10,7 +10,7 @@ the number of the longest expected lines that 1 GiB holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,14 @@ def write_lines(df: DataFrame, path: str, line: str = "line", bucket: str = "buc
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``bucket, line`` of all lines under ``path``; no rows if nothing was written there."""
+    reader = spark.read.option("lineSep", "\n")
+    if "bucket" not in reader.text(path).columns:
+        return spark.createDataFrame([], "bucket string, line string")
+    return reader.schema("value string, bucket string").text(path).select("bucket", F.col("value").alias("line"))
+
+
 def start_rolling_lines(
     stream: DataFrame,
     path: str,

@@ -15,6 +15,7 @@ from eventide.sources.text import read_lines, stream_lines
 from eventide.streaming.jobs import word_counts_stream
 from eventide.streaming.upsert import run_bounded
 from eventide.plans.sensors import CSV_SCHEMA
+from tests.helpers import write_tables
 
 
 def _scratch():
@@ -90,3 +91,15 @@ def test_stream_appends_to_csv_table(spark, sf0001):
     back = sorted((tuple(r) for r in read_csv_table(spark, os.path.join(root, "t"), CSV_SCHEMA).collect()), key=repr)
     expect = sorted((tuple(r) for r in sensors.sensor_filter_csv_insert(spark, sf0001).collect()), key=repr)
     assert back == expect
+
+
+def test_store_of_an_empty_topic_is_empty(spark):
+    data = write_tables(spark, {"click_messages": []})
+    assert messages.click_kv_upsert(spark, data).count() == 0
+    assert messages.click_log_rolling_files(spark, data).count() == 0
+
+
+def test_replayed_upserts_leave_the_same_store(spark, sf0001, tmp_path):
+    first = {tuple(r) for r in messages.click_kv_upsert(spark, sf0001, str(tmp_path)).collect()}
+    again = {tuple(r) for r in messages.click_kv_upsert(spark, sf0001, str(tmp_path)).collect()}
+    assert again == first and first

@@ -23,7 +23,7 @@ NATIVE = [
     clicks.click_lag_report,
     messages.rule_broadcast_routing,
     messages.ingest_click_lines,
-    messages.click_kv_upsert,
+    messages.click_payloads,
     sensors.sensor_window_lateness,
     sensors.sensor_union_watermark,
     sensors.retract_changelog,
