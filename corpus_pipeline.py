@@ -17,10 +17,16 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    A row is known by its id and text together, so null and shared ids cost
+    no text. Rows without an id come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("row key", row)
+    groups = simhash.near_duplicate_groups(keyed, id_col="row key", shingle_words=3, max_distance=2)
+    kept = groups.where(F.col("row key") == F.col("component_id")).select("row key").distinct()
+    return keyed.join(kept, "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,0 +1,18 @@
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string"
+
+
+def test_null_and_shared_ids_cost_no_text(spark):
+    copied = "the quick brown fox jumps over the lazy dog again and again"
+    rows = [
+        (None, "a text without an id that nobody else wrote"), (None, "another one of which there is no copy at all"),
+        (7, "two different texts share this number by mistake"), (7, "so both of them have to stay in the corpus"),
+        (3, copied), (5, copied.upper()), (3, copied), (None, copied), (7, copied),
+        (None, "copies without any id leave one"), (None, "copies without any id leave one"), (9, None), (8, ""),
+    ]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)
+    found = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    expected = [*rows[:5], rows[9], rows[12]]
+    assert sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str) == sorted(expected, key=str)
