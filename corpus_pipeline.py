@@ -10,10 +10,17 @@ from eventide.llm.storage import written
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language, with the language found; texts without any letter go."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents with the language found; texts without any letter go.
+
+    Where no document is labelled there is nothing to learn from, and all
+    keep the language they have.
+    """
+    readable = docs.where(language_id.has_letters())
+    model = language_id.learn_languages(docs)
+    if not model.languages:
+        return readable
+    found = language_id.identify_languages(readable, model)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

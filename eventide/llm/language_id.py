@@ -133,6 +133,11 @@ def _four_grams(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(rows, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def has_letters(text_col: str = "text") -> Column:
+    """Whether a text can be in a language at all; null for a null text."""
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def _plain(text_col: str) -> Column:
     return F.lower(text_col).cast("binary")
 
@@ -174,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         known = LanguageModel(**shared.value)
         return pd.DataFrame([known.predict(t or b"") for t in texts], columns=["lang_pred", "score"])
 
-    readable = F.when(F.col(text_col).rlike(r"\p{L}"), _plain(text_col))
+    readable = F.when(has_letters(text_col), _plain(text_col))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     found = "language found"
     return docs.withColumn(found, predict(readable)).select(*others, f"`{found}`.lang_pred", f"`{found}`.score")

@@ -16,3 +16,11 @@ def test_null_and_shared_ids_cost_no_text(spark):
     assert found.columns == docs.columns
     expected = [*rows[:5], rows[9], rows[12]]
     assert sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "a text", None), (2, "ещё один", None), (3, "12 + 3", None), (4, None, None), (None, "the last", "en")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = corpus_pipeline.with_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
