@@ -23,35 +23,85 @@ from eventide.llm.storage import bound_batches, table
 UNDETERMINED = "und"
 # Documents per language that the trees are learned from.
 SAMPLE_DOCS = 1000
-# Bytes with a symbol of their own; rarer ones share one symbol.
-SYMBOLS = 95
-# Three-byte contexts kept, the most frequent first; others use their last two bytes.
-LONG_CONTEXTS = 10000
 # Texts are coded in blocks of this many bytes.
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 16
+# Four-byte sequences whose bits are remembered from text to text, as a power of two.
+REMEMBERED = 17
 # A longer text counts as this many bytes of evidence, for its bytes are not independent.
 EVIDENCE_BYTES = 200
 START = np.frombuffer(b"\n\n\n", dtype=np.uint8)
 
 
+@dataclass
+class SparseBits:
+    """Bits by byte sequence and language, for the pairs that were seen, sorted by sequence."""
+
+    sequences: np.ndarray
+    starts: np.ndarray  # of each sequence's part of ``language`` and ``bits``, and their end
+    language: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, language: np.ndarray, sequence: np.ndarray, bits: np.ndarray) -> SparseBits:
+        order = np.argsort(sequence, kind="stable")
+        sequences, starts = np.unique(sequence[order], return_index=True)
+        return cls(
+            sequences, np.append(starts, len(order)),
+            language[order].astype(np.int32), bits[order].astype(np.float32),
+        )
+
+    def add_to(self, rows: np.ndarray, wanted: np.ndarray) -> None:
+        """Add the bits of each ``wanted`` sequence to its row, which has a place for each language."""
+        at = np.minimum(np.searchsorted(self.sequences, wanted), len(self.sequences) - 1)
+        row = np.flatnonzero(self.sequences[at] == wanted)
+        first, held = self.starts[at[row]], self.starts[at[row] + 1] - self.starts[at[row]]
+        entries = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
+        rows[np.repeat(row, held), self.language[entries]] += self.bits[entries]
+
+
 @dataclass
 class LanguageModel:
-    """Frozen code lengths of every symbol after every context, for each language."""
+    """Frozen code lengths of every byte after every context, for each language.
+
+    A byte's bits are those after its last context byte, and what each
+    longer context adds: ``escapes`` for a context that was seen, and
+    ``seen`` for a byte that was seen in it. So only what was seen is stored.
+    """
 
     languages: list[str]
-    symbol_of: np.ndarray  # by byte
-    state_of: np.ndarray  # by the last three symbols
-    bits: np.ndarray  # by state and next symbol: a row with the bits each language needs
+    after_one: np.ndarray  # by two bytes: a row with the bits each language needs for the second
+    escapes: list[SparseBits]  # for contexts of two and of three bytes
+    seen: list[SparseBits]  # for these contexts and the byte that follows
+
+    def __post_init__(self):
+        self.remembered = np.full(1 << REMEMBERED, -1, dtype=np.int64)
+        self.rows = np.zeros((1 << REMEMBERED, len(self.languages)), dtype=np.float32)
+
+    def bits(self, four: np.ndarray) -> np.ndarray:
+        """For each four-byte sequence, the bits each language needs for its last byte after the others."""
+        rows = self.after_one[four & 0xFFFF]
+        for escapes, seen, used in zip(self.escapes, self.seen, (four & 0xFFFFFF, four)):
+            escapes.add_to(rows, used >> 8)
+            seen.add_to(rows, used)
+        return rows
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language needs for the whole text."""
-        total, size = np.zeros(len(self.languages)), SYMBOLS + 1
-        data = np.frombuffer(text, dtype=np.uint8)
+        total, data = np.zeros(len(self.languages)), np.frombuffer(text, dtype=np.uint8)
         for start in range(0, len(data), BLOCK_BYTES):
             before = data[start - 3 : start] if start else START
-            s = self.symbol_of[np.concatenate([before, data[start : start + BLOCK_BYTES]])]
-            states = self.state_of[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            total += self.bits[states * size + s[3:]].sum(axis=0, dtype=np.float64)
+            s = np.concatenate([before, data[start : start + BLOCK_BYTES]]).astype(np.int64)
+            four = (s[:-3] << 24) | (s[1:-2] << 16) | (s[2:-1] << 8) | s[3:]
+            place = ((four * 2654435761) & 0xFFFFFFFF) >> (32 - REMEMBERED)
+            held = self.remembered[place] == four
+            total += self.rows[place[held]].sum(axis=0, dtype=np.float64)
+            if not held.all():
+                new, first, times = np.unique(four[~held], return_index=True, return_counts=True)
+                rows, place = self.bits(new), place[~held][first]
+                total += times @ rows.astype(np.float64)
+                self.remembered[place] = new
+                kept = self.remembered[place] == new  # of two sequences with one place, one stays
+                self.rows[place[kept]] = rows[kept]
         return total
 
     def predict(self, text: bytes) -> tuple[str, float]:
@@ -64,52 +114,47 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp2(margin).sum())
 
 
-def _with_escapes(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Symbol probabilities after contexts with the given ``counts``, escaping to the ``shorter`` context's."""
-    total = counts.sum(axis=-1, keepdims=True)
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    unseen = np.where(counts > 0, 0, shorter)
-    rest = unseen.sum(axis=-1, keepdims=True)
-    escape = np.where(rest > 0, kinds / np.maximum(total + kinds, 1), 0)
-    seen = (1 - escape) * counts / np.maximum(total, 1)
-    return np.where(total > 0, seen + escape * unseen / np.where(rest > 0, rest, 1), shorter)
+def _coded(sequence: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of distinct sequences, the bits that an escape adds in each, each sequence's context, and its last byte's chance.
+
+    ``shorter`` is that byte's chance in the next shorter context. A byte
+    unseen in a context has its chance there, as a share of all unseen ones.
+    """
+    contexts, at = np.unique(sequence >> 8, return_inverse=True)
+    total, kinds = np.bincount(at, weights=counts), np.bincount(at)
+    escape = np.where(kinds < 256, kinds / (total + kinds), 0)
+    rest = 1 - np.bincount(at, weights=shorter)
+    added = np.log2(np.where(kinds < 256, rest / np.where(kinds < 256, escape, 1), 1))
+    return contexts, added, at, (1 - escape[at]) * counts / total[at]
 
 
 def build_model(languages: list[str], language: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
     """The model for four-byte sequences: their language's position, their bytes as a number, and how often they occur."""
-    size, n = SYMBOLS + 1, len(languages)
-    sequence = np.stack([(grams >> shift) & 255 for shift in (24, 16, 8, 0)])
-    frequency = np.bincount(sequence[3], weights=counts, minlength=256)
-    common = np.argsort(-frequency, kind="stable")[:SYMBOLS]
-    symbol_of = np.full(256, SYMBOLS, dtype=np.int32)
-    symbol_of[common] = np.arange(len(common))
-    a, b, c, d = symbol_of[sequence]
-
-    context = (a * size + b) * size + c
-    seen = np.bincount(context, weights=counts, minlength=size**3)
-    longest = np.argsort(-seen, kind="stable")[:LONG_CONTEXTS]
-    longest = longest[seen[longest] > 0]
-    position = np.full(size**3, -1, dtype=np.int64)
-    position[longest] = np.arange(len(longest))
-
-    bits = np.empty((n, size * size + len(longest), size), dtype=np.float32)
-    for i in range(n):  # one language at a time, to need little memory
-        own = language == i
-
-        def tally(before: np.ndarray, contexts: int) -> np.ndarray:
-            kept = own & (before >= 0)
-            places = before[kept] * size + d[kept]
-            return np.bincount(places, weights=counts[kept], minlength=contexts * size).reshape(contexts, size)
-
-        one = _with_escapes(tally(np.zeros_like(c), 1), np.full((1, size), 1 / size))
-        two = _with_escapes(tally(c, size), one)
-        three = _with_escapes(tally(b * size + c, size * size), np.tile(two, (size, 1)))
-        four = _with_escapes(tally(position[context], len(longest)), three[longest % (size * size)])
-        bits[i] = -np.log2(np.concatenate([three, four]))
-
-    state_of = np.tile(np.arange(size * size, dtype=np.int32), size)
-    state_of[longest] = size * size + np.arange(len(longest), dtype=np.int32)
-    return LanguageModel(languages, symbol_of, state_of, np.moveaxis(bits, 0, 2).reshape(bits.size // max(n, 1), n))
+    n = len(languages)
+    if not n:
+        return LanguageModel([], np.zeros((1 << 16, 0), np.float32), [], [])
+    bits, chance, known = np.full((n, 1, 256), 8.0), None, None
+    escapes, seen = [], []
+    for length in (1, 2, 3, 4):
+        # A language's position stands before the bytes, so that its sequences stay apart.
+        keys, at = np.unique((language << 8 * length) | (grams & ((1 << 8 * length) - 1)), return_inverse=True)
+        own, sequence = keys >> 8 * length, keys & ((1 << 8 * length) - 1)
+        if length == 1:
+            shorter = np.full(len(keys), 1 / 256)
+        else:
+            suffix = (own << 8 * (length - 1)) | (sequence & ((1 << 8 * (length - 1)) - 1))
+            shorter = chance[np.searchsorted(known, suffix)]
+        contexts, added, context, chance = _coded(keys, np.bincount(at, weights=counts), shorter)
+        known, width = keys, 8 * (length - 1)
+        context_of, owner = contexts & ((1 << width) - 1), contexts >> width
+        if length <= 2:
+            bits = np.repeat(bits, 256 ** (length - 1), axis=1)
+            bits[owner, context_of] += added[:, None]
+            bits[own, sequence >> 8, sequence & 255] = -np.log2(chance)
+        else:
+            escapes.append(SparseBits.of(owner, context_of, added))
+            seen.append(SparseBits.of(own, sequence, np.log2(shorter / chance) - added[context]))
+    return LanguageModel(languages, np.ascontiguousarray(bits.reshape(n, -1).T, dtype=np.float32), escapes, seen)
 
 
 def _four_grams(texts: DataFrame) -> DataFrame:
@@ -170,14 +215,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     language that sorts first.
     """
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts):
         import pandas as pd
 
-        known = LanguageModel(**shared.value)
-        return pd.DataFrame([known.predict(t or b"") for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.value.predict(t or b"") for t in texts], columns=["lang_pred", "score"])
 
     readable = F.when(has_letters(text_col), _plain(text_col))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]

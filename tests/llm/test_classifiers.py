@@ -1,4 +1,6 @@
 import os
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -42,8 +44,49 @@ def test_languages_of_odd_texts(spark, docs):
 
 def test_code_lengths_are_those_of_a_probability(spark, docs):
     model = language_id.learn_languages(docs, sample_docs=5)
-    chances = np.exp2(-model.bits.reshape(-1, language_id.SYMBOLS + 1, len(model.languages)).astype(float)).sum(axis=1)
-    assert np.allclose(chances, 1, atol=1e-3)
+    for start in (b"", b"t", b"the ", b"\xd0\xb8\xff", b"and th", b"zqx"):
+        known = model.code_lengths(start)
+        chances = sum(np.exp2(known - model.code_lengths(start + bytes([b]))) for b in range(256))
+        assert np.allclose(chances, 1, atol=1e-3)
+
+
+@cache
+def plain_chances(text, context):
+    """The chance of every byte after ``context`` in one learned text, by the definition."""
+    counts = Counter(text[i] for i in range(3, len(text)) if text[i - len(context) : i] == context)
+    shorter = plain_chances(text, context[1:]) if context else [1 / 256] * 256
+    if not counts:
+        return shorter
+    escape = len(counts) / (counts.total() + len(counts))
+    rest = sum(p for b, p in enumerate(shorter) if b not in counts)
+    return [(1 - escape) * counts[b] / counts.total() if b in counts else escape * p / rest for b, p in enumerate(shorter)]
+
+
+# Article 1 of the Universal Declaration of Human Rights, its beginning.
+SCRIPTS = {
+    "ru": "все люди рождаются свободными и равными в своем достоинстве и правах",
+    "uk": "всі люди народжуються вільними і рівними у своїй гідності та правах",
+    "el": "όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα",
+    "he": "כל בני האדם נולדו בני חורין ושווים בערכם ובזכויותיהם",
+    "hi": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है",
+    "th": "มนุษย์ทั้งหลายเกิดมามีอิสระและเสมอภาคกันในเกียรติศักดิ์และสิทธิ",
+    "ja": "すべての人間は生まれながらにして自由でありかつ尊厳と権利とについて平等である",
+    "ko": "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다",
+    "zh": "人人生而自由在尊严和权利上一律平等",
+}
+
+
+def test_every_byte_of_every_script_counts(spark):
+    docs = spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate(SCRIPTS.items())], "doc_id long, text string, lang string")
+    model = language_id.learn_languages(docs)
+    for text in ("люди", "생", "人q"):
+        coded = b"\n\n\n" + text.encode()
+        for language, found in zip(model.languages, model.code_lengths(text.encode())):
+            learned = b"\n\n\n" + SCRIPTS[language].encode()
+            chances = [plain_chances(learned, coded[i - 3 : i])[coded[i]] for i in range(3, len(coded))]
+            assert found == pytest.approx(-np.log2(chances).sum(), rel=1e-4)
+    for language, text in SCRIPTS.items():
+        assert model.predict(text[5:15].encode())[0] == language
 
 
 def test_held_out_toxicity(spark, data_root):
