@@ -23,8 +23,8 @@ from eventide.llm.storage import bound_batches, table
 # About 2,000 subword tokens.
 CAPACITY = 8192
 PER_SOURCE = 2
-# Documents that one search puts into sequences; another search never sees them.
-GROUP_DOCS = 4096
+# Pieces that one search puts into sequences, about; another search never sees them.
+GROUP_PIECES = 4096
 
 
 def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> list[tuple[int, int]]:
@@ -82,7 +82,7 @@ def pack(
     source_col: str = "source",
     capacity: int = CAPACITY,
     per_source: int = PER_SOURCE,
-    group_docs: int = GROUP_DOCS,
+    group_pieces: int = GROUP_PIECES,
     with_text: bool = True,
 ) -> DataFrame:
     """A row for each piece of a text: ``sequence, offset, id_col, piece, start, length`` and ``text`` if wanted.
@@ -93,11 +93,12 @@ def pack(
     piece of length 0. Null sources are one source; a null cluster
     conflicts with nothing. Repeated rows are packed one by one.
 
-    Documents are dealt at random to groups of bounded size that are packed
+    Pieces are dealt at random to groups of bounded size that are packed
     apart, so every group leaves at most a few sequences half empty.
     """
     bound_batches(docs.sparkSession)
-    groups = max(1, -(-docs.count() // group_docs))
+    own = F.greatest(F.lit(1), F.ceil(F.char_length(text_col) / capacity))  # greatest() skips the null of a null text
+    groups = max(1, -(-(docs.agg(F.sum(own)).first()[0] or 0) // group_pieces))
     columns = ["id", "source", "cluster", "piece", "start", "length", *["text"] * with_text]
     cut = pieces(docs, id_col, text_col, source_col, cluster, capacity).select(*columns)
     group = F.pmod(F.xxhash64("id", "piece", "length", F.spark_partition_id()), F.lit(groups))

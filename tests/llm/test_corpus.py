@@ -67,7 +67,7 @@ def test_packing_is_a_round_trip(spark):
     texts = ["".join(rng.choice(list("abé 𝄞"), n)) for n in rng.integers(0, 90, 200)] + ["same text"] * 30 + [None, "", "z" * 1000]
     rows = [(i, t, None if i % 5 == 0 else f"s{i % 4}", "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = packing.pack(docs, packing.same_text(), capacity=50, group_docs=64).collect()
+    found = packing.pack(docs, packing.same_text(), capacity=50, group_pieces=64).collect()
     whole, held = defaultdict(list), defaultdict(list)
     for r in found:
         whole[r["doc_id"]].append((r["piece"], r["text"]))
@@ -81,6 +81,13 @@ def test_packing_is_a_round_trip(spark):
     assert packing.pack(docs.limit(0), F.col("doc_id")).collect() == []
 
 
+def test_long_texts_are_packed_in_groups_of_bounded_size(spark):
+    docs = spark.createDataFrame([(i, "long " * 200, "s", "x") for i in range(10)], SCHEMA)
+    found = packing.pack(docs, F.col("doc_id"), capacity=10, group_pieces=50).collect()
+    groups = Counter(r["sequence"].split("-")[0] for r in found)
+    assert groups.total() == 1000 and max(groups.values()) < 100
+
+
 @pytest.mark.parametrize("block_tokens", [1, 7, 1000])
 def test_token_counts_across_blocks(spark, tmp_path, block_tokens):
     rng = np.random.default_rng(4)
