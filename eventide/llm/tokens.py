@@ -9,10 +9,10 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-# Tokens never reach over ASCII white space, which the tokenizer drops.
-CHUNK = re.compile(r"[^ \t-\r]+")
+# Tokens never reach over ASCII white space, which the tokenizer drops, nor from a word to the point or comma after it.
+CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \t-\r.,;:!?]|$)|[^ \t-\r]+")
 # Chunks whose ids a Python worker remembers at most, over all its tasks.
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 1_000_000
 
 
 def vocabulary(path: str) -> str:
