@@ -1,10 +1,10 @@
 """Finding and removing personal data, and the words that give it away.
 
 Addresses and numbers are found by their form. A word can reveal such an
-entity as well, if it hardly occurs without it. How much a word discloses
-is estimated over the whole corpus: the information that it gives about
-the entity (their pointwise mutual information), as a share of all the
-information that the entity holds.
+entity as well, if it hardly occurs in documents without it. How much a
+word discloses is estimated over the whole corpus: the information that it
+gives about the entity (their pointwise mutual information), as a share of
+all the information that the entity holds.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 # A word is removed if it discloses this share of what there is to know about an entity.
 DISCLOSURE = 0.8
-# It must stand near the entity in at least so many different surroundings, so that copies of one passage prove nothing.
-LEAST_CONTEXTS = 3.0
+# They must meet in so many different documents; a copy of a document shows nothing new.
+LEAST_DOCS = 2
 # Words that a task counts before it hands the counts on.
 COUNTED_WORDS = 100_000
-# Words on either side of an entity that count as near it, within so many characters.
-NEAR_WORDS, NEAR_CHARS = 8, 200
+# Two documents are copies if one of these bands of word samples agrees: nearly always where 80 % of the words do.
+BANDS, BAND_SAMPLES = 8, 3
+SAMPLERS = np.random.default_rng(17).integers(1 << 62, size=BANDS * BAND_SAMPLES, dtype=np.uint64) * 2 + 1
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -84,27 +85,25 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _surroundings(text: str, start: int, end: int) -> list[str]:
-    """Words near a span, without one that the window cuts in two."""
-    before = LETTERS.findall(text[max(0, start - NEAR_CHARS) : start].lower())[start > NEAR_CHARS :]
-    after = LETTERS.findall(text[end : end + NEAR_CHARS].lower())
-    return before[-NEAR_WORDS:] + after[: NEAR_WORDS if end + NEAR_CHARS >= len(text) else min(NEAR_WORDS, len(after) - 1)]
+def _bands(words: list[str]) -> list[int]:
+    """Hashes of words drawn from a text's vocabulary by fixed rules, so that texts with the same words draw the same."""
+    if not words:
+        return [0] * BANDS
+    hashes = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.uint64)
+    drawn = np.array([(hashes * rule).min() for rule in SAMPLERS]).reshape(BANDS, BAND_SAMPLES)
+    return (drawn * SAMPLERS[:BAND_SAMPLES]).sum(axis=1, dtype=np.uint64).view(np.int64).tolist()
 
 
-def _entities(text: str) -> tuple[list, list]:
-    """Spans of a text, and for each its entity and the words near it with their surroundings.
-
-    The longest other word stands for a word's surroundings: near copies
-    of a passage mostly agree in it, different passages hardly ever do.
-    """
+def _entities(text: str) -> tuple[list, list, list, list]:
+    """Spans of a text and its entities; if it has any, also all its words and their bands."""
     spans = find_entities(text)
-    near = []
+    entities = set()
     for kind, start, end in spans:
         match = text[start:end]
         value = match if kind == "ip" else match.lower() if kind == "email" else NO_DIGIT.sub("", match)
-        words = sorted(set(_surroundings(text, start, end)), key=lambda w: (-len(w), w))
-        near += [(f"{kind} {value}", w, words[i == 0]) for i, w in enumerate(words) if len(words) > 1]
-    return spans, near
+        entities.add(f"{kind} {value}")
+    words = sorted(distinct_words(text)) if spans else []
+    return spans, sorted(entities), words, _bands(words) if spans else []
 
 
 class WordFilter:
@@ -138,24 +137,43 @@ def _text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
-def _likely_terms(found: DataFrame, disclosure: float, least_contexts: float) -> DataFrame:
-    """``term, most_docs``: words that stand near an entity in varied surroundings.
+def _holders(found: DataFrame) -> DataFrame:
+    """``entity, doc, fresh`` for each entity of a document; ``fresh`` is false for copies of another that holds it."""
+    banded = found.select(
+        F.xxhash64("id", "text_hash").alias("doc"), F.explode("entities").alias("entity"), "bands"
+    ).select("doc", "entity", F.posexplode("bands").alias("at", "band"))
+    first = banded.groupBy("entity", "at", "band").agg(F.min("doc").alias("first"))
+    return (
+        banded.join(first, ["entity", "at", "band"])
+        .groupBy("entity", "doc")
+        .agg(F.bool_and(F.col("doc") == F.col("first")).alias("fresh"))
+    )
+
+
+def _likely_terms(found: DataFrame, disclosure: float, least_docs: int) -> DataFrame:
+    """``term, most_docs``: words that share at least ``least_docs`` different documents with an entity.
 
     With n documents in all, e of them holding the entity, t the word and
-    b both near each other, the word gives log(n b / (e t)) of log(n / e).
-    It discloses enough if t is at most ``most_docs``.
+    b both, the word gives log(n b / (e t)) of log(n / e). It discloses
+    enough if t is at most ``most_docs``. Entities that occur in the same
+    documents are looked at once.
     """
-    near = found.select(F.xxhash64("id", "text_hash").alias("doc"), F.explode("near").alias("n")).select("doc", "n.*")
-    holders = near.select("doc", "entity").distinct().groupBy("entity").agg(F.count("*").alias("e"))
-    # The effective number of contexts is low if nearly all occurrences share one.
-    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n")).groupBy("entity", "term")
-    varied = contexts.agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("contexts"))
-    together = near.select("doc", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("b"))
     n = found.count()
+    holders = written(_holders(found), "personal-data-holders")
+    repeated = (
+        holders.groupBy("entity")
+        .agg(F.count("*").alias("e"), F.bit_xor("doc").alias("docs"), F.count_if("fresh").alias("different"))
+        .where((F.col("different") >= least_docs) & (F.col("e") < n))
+        .dropDuplicates(["e", "docs"])
+        .select("entity", "e")
+    )
+    words = found.select(F.xxhash64("id", "text_hash").alias("doc"), F.explode("words").alias("term"))
     return (
-        varied.where(F.col("contexts") >= least_contexts)
-        .join(together, ["entity", "term"])
-        .join(holders.where(F.col("e") < n), "entity")
+        holders.join(repeated, "entity")
+        .join(words, "doc")
+        .groupBy("entity", "e", "term")
+        .agg(F.count("*").alias("b"), F.count_if("fresh").alias("different"))
+        .where(F.col("different") >= least_docs)
         .groupBy("term")
         .agg(F.max(F.col("b") * F.pow(n / F.col("e"), F.lit(1 - disclosure))).alias("most_docs"))
     )
@@ -203,7 +221,7 @@ def personal_spans(
     id_col: str = "doc_id",
     text_col: str = "text",
     disclosure: float = DISCLOSURE,
-    least_contexts: float = LEAST_CONTEXTS,
+    least_docs: int = LEAST_DOCS,
 ) -> DataFrame:
     """``id, text_hash, spans`` for every row of ``docs``: kind, start and end (exclusive) in code points.
 
@@ -214,15 +232,15 @@ def personal_spans(
     bound_batches(docs.sparkSession)
     hashed = (F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
-    @F.pandas_udf(f"spans {SPANS}, near array<struct<entity:string,term:string,context:string>>")
+    @F.pandas_udf(f"spans {SPANS}, entities array<string>, words array<string>, bands array<bigint>")
     def entities(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_entities(t) for t in texts], columns=["spans", "near"])
+        return pd.DataFrame([_entities(t) for t in texts], columns=["spans", "entities", "words", "bands"])
 
     found = written(
         docs.select(*hashed, entities(_text(text_col)).alias("found")).select("id", "text_hash", "found.*"),
         "personal-data",
     )
-    likely = written(_likely_terms(found, disclosure, least_contexts), "personal-data-terms")
+    likely = written(_likely_terms(found, disclosure, least_docs), "personal-data-terms")
     widest = likely.agg(F.max("most_docs")).first()[0] or 0.0
     texts = docs.select(*hashed, _text(text_col).alias("text"))
     mentions = written(_mentions(texts, WordFilter(likely), widest), "personal-data-mentions")
@@ -268,11 +286,10 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
         .where(F.size("spans") > 0)
         .dropDuplicates(["id", "text_hash"])
     )
-    keyed = docs.withColumn("text hash", F.xxhash64(text_col))
-    same = keyed[id_col].eqNullSafe(spans["id"]) & (keyed["text hash"] == spans["text_hash"])
-    clean = replaced(keyed[text_col], F.coalesce(spans["spans"], F.array().cast(SPANS)))
-    columns = [clean.alias(c) if c == text_col else keyed[f"`{c}`"] for c in docs.columns]
-    return keyed.join(spans, same, "left").select(*columns)
+    same = docs[id_col].eqNullSafe(spans["id"]) & (F.xxhash64(docs[text_col]) == spans["text_hash"])
+    clean = replaced(docs[text_col], F.coalesce(spans["spans"], F.array().cast(SPANS)))
+    columns = [clean.alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns]
+    return docs.join(spans, same, "left").select(*columns)
 
 
 def span_report(spans: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """All persons, addresses and numbers here are made up for the tests."""
 
+import math
+import random
 import re
 
 from hypothesis import given, settings
@@ -32,27 +34,58 @@ def test_checks():
     assert pd_._is_phone("+1 (555) 0100") and not pd_._is_phone("+1 234")
 
 
-def corpus(spark):
-    """One name always stands beside one address, amid ever new words."""
-    import itertools
+def made_up_words(rng, n):
+    return ["".join(rng.choices("bdfgklmnprst", k=3)) + "".join(rng.choices("aeiou", k=3)) for _ in range(n)]
 
-    fillers = ["".join(p) for p in itertools.product("bdfg", "aeiou", "klmn", "aeiou")]
-    rows = [(i, " ".join(fillers[j] for j in range(i, i + 12)) + f" the {fillers[i + 90]}") for i in range(300)]
-    rows += [(1000 + i, f"{fillers[i * 9]}{fillers[i]} Zorblax the vic.t@mail.example.org {fillers[i * 7 + 3]}{fillers[i + 5]}") for i in range(8)]
-    rows += [(2000, "Once zorblax wrote alone"), (2001, None), (2002, ""), (2002, "")]
-    return spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spans string")
+
+def revealing(docs, share=0.8):
+    """Words that disclose enough of an entity with which they share two documents, from all pairs of both."""
+    words = [pd_.distinct_words(t or "") for t in docs]
+    held = [{(t or "")[s:e] for _, s, e in pd_.find_entities(t or "")} for t in docs]
+    n, found = len(docs), set()
+    for entity in set().union(*held):
+        own = [i for i in range(n) if entity in held[i]]
+        for word in set().union(*(words[i] for i in own)):
+            t, b = sum(word in w for w in words), sum(word in words[i] for i in own)
+            if b > 1 and math.log(n * b / (len(own) * t)) >= share * math.log(n / len(own)):
+                found.add(word)
+    return found
+
+
+def letters(rng):
+    """Letters that greet one person and end, much later, with the same number; others write about all kinds of things."""
+    common = made_up_words(rng, 60)
+    texts = [f"Dear Zorblax {' '.join(made_up_words(rng, 60))} {' '.join(common[:20])} call +1 555 0100 99" for _ in range(20)]
+    texts += [f"Dear all {' '.join(made_up_words(rng, 30))} {' '.join(rng.sample(common, 30))} call" for _ in range(300)]
+    texts += [f"{' '.join(rng.sample(common, 9))} a{i}@mail.example.org {common[i]}" for i in range(9)]
+    return [*texts, "Once zorblax wrote alone", None, "", ""]
 
 
 def test_words_that_reveal_an_entity(spark):
-    docs = corpus(spark)
-    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    texts = letters(random.Random(4))
+    wanted = revealing(texts)
+    assert "zorblax" in wanted and "dear" not in wanted and "call" not in wanted
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, `text hash` string")
+    found = pd_.personal_spans(docs).collect()
+    assert len(found) == len(texts)
+    terms = {texts[r["id"]][s["start"] : s["end"]].lower() for r in found for s in r["spans"] if s["kind"] == "term"}
+    assert terms == wanted
+    clean = {r["doc_id"]: r for r in pd_.sanitise(docs).collect()}
+    alone = texts.index("Once zorblax wrote alone")
+    assert clean[alone]["text"] == "Once [TERM] wrote alone" and clean[alone + 1]["text"] is None
+    assert clean[0]["text"].startswith("Dear [TERM] ") and clean[0]["text"].endswith(" call [PHONE]")
+    assert clean[25]["text"] == texts[25] and clean[25]["text hash"] == "x"
+
+
+def test_copies_show_nothing_new(spark):
+    """Rare words of a text that was copied with small changes stay, although they always meet its address."""
+    rng = random.Random(6)
+    body = made_up_words(rng, 200)
+    copies = [" ".join([*body[:i], f"changed{i}", *body[i + 1 :], "a@b.example.org"]) for i in range(60)]
+    others = [" ".join(made_up_words(rng, 50)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(copies + copies[:9] + others)), "doc_id long, text string")
     found = pd_.personal_spans(docs).collect()
-    assert len(found) == docs.count()
-    terms = {(r["id"], texts[r["id"]][s["start"] : s["end"]].lower()) for r in found for s in r["spans"] if s["kind"] == "term"}
-    assert terms == {(i, "zorblax") for i in [*range(1000, 1008), 2000]}
-    clean = {r["doc_id"]: r["text"] for r in pd_.sanitise(docs).collect()}
-    assert clean[2000] == "Once [TERM] wrote alone" and clean[2001] is None and clean[2002] == ""
-    assert "[TERM] the [EMAIL]" in clean[1003] and clean[5] == texts[5]
+    assert {s["kind"] for r in found for s in r["spans"]} == {"email"}
 
 
 def test_report_and_empty_table(spark):
