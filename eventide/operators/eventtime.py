@@ -21,8 +21,14 @@ SIDE = "side"
 
 
 def floor_start(t_ms: Column, size_ms: int) -> Column:
-    """Start of the aligned window of ``size_ms`` holding ``t_ms``; floors below zero too."""
-    return t_ms - F.pmod(t_ms, F.lit(size_ms).cast("long"))
+    """Start of the aligned window of ``size_ms`` holding ``t_ms``; floors below zero too.
+
+    Null where the window's start or end is beyond what a long holds, so
+    that one extreme time fails no job. Such a time belongs to no window.
+    """
+    size = F.lit(size_ms).cast("long")
+    start = F.try_subtract(t_ms, F.pmod(t_ms, size))
+    return F.when(F.try_add(start, size).isNotNull(), start)
 
 
 def seconds_to_ms(ts_s: Column) -> Column:
@@ -44,7 +50,7 @@ def with_max_before(
 
 def watermark(max_before: Column, delay_ms: int) -> Column:
     """The watermark a row sees: greatest earlier event time minus the delay, minus 1 ms."""
-    return max_before - F.lit(delay_ms + 1).cast("long")
+    return F.try_subtract(max_before, F.lit(delay_ms + 1).cast("long"))
 
 
 def lateness_route(max_before: Column, window_end: Column, delay_ms: int, lateness_ms: int = 0) -> Column:
@@ -52,12 +58,11 @@ def lateness_route(max_before: Column, window_end: Column, delay_ms: int, latene
 
     ``ontime`` while the greatest earlier event time is below end + delay;
     ``refire`` while it is below end + delay + allowed lateness (the window
-    already fired and fires again with this row); otherwise ``side``.
+    already fired and fires again with this row); otherwise ``side``. Null
+    for a row without a window.
     """
-    first_fire = window_end + F.lit(delay_ms)
-    expire = first_fire + F.lit(lateness_ms)
-    return (
-        F.when(max_before.isNull() | (max_before < first_fire), F.lit(ONTIME))
-        .when(max_before < expire, F.lit(REFIRE))
-        .otherwise(F.lit(SIDE))
+    fired = max_before >= F.try_add(window_end, F.lit(delay_ms).cast("long"))
+    expired = max_before >= F.try_add(window_end, F.lit(delay_ms + lateness_ms).cast("long"))
+    return F.when(
+        window_end.isNotNull(), F.when(expired, F.lit(SIDE)).when(fired, F.lit(REFIRE)).otherwise(F.lit(ONTIME))
     )

@@ -79,27 +79,21 @@ def interval_join(
     """
     if upper_ms < lower_ms:
         raise ValueError("upper bound below lower bound")
-    width = max(upper_ms - lower_ms, 1)
+    width = F.lit(max(upper_ms - lower_ms, 1)).cast("long")
     # A left row at t reaches right rows in [t + lower, t + upper]; with
-    # buckets of ``width`` that range covers at most two adjacent buckets
-    # of (t + lower), so each right row is offered to the bucket it is in
-    # and the one before it.
-    lb = left.withColumn(_TB, F.floor((F.col(left_time) + F.lit(lower_ms)) / F.lit(width)).cast("long"))
-    rb = right.withColumn(
-        _TB,
-        F.explode(
-            F.array(
-                F.floor(F.col(right_time) / F.lit(width)).cast("long"),
-                F.floor(F.col(right_time) / F.lit(width)).cast("long") - F.lit(1),
-            )
-        ),
-    )
+    # buckets of ``width`` that range covers at most two adjacent buckets,
+    # so each right row is offered to the bucket it is in and the one
+    # before it. Times are compared by their difference, which never
+    # overflows where it matters.
+    earliest = F.coalesce(F.try_add(F.col(left_time), F.lit(lower_ms).cast("long")), F.lit(-(2**63)).cast("long"))
+    lb = left.withColumn(_TB, F.call_function("div", earliest, width))
+    own = F.call_function("div", F.col(right_time), width)
+    rb = right.withColumn(_TB, F.explode(F.array(own, F.try_subtract(own, F.lit(1).cast("long")))))
     lb = _co_partition(lb, [*keys, _TB], left_dedup)
     rb = _co_partition(rb, [*keys, _TB], right_dedup)
     cond = [lb[k] == rb[k] for k in keys] + [
         lb[_TB] == rb[_TB],
-        rb[right_time] >= lb[left_time] + F.lit(lower_ms),
-        rb[right_time] <= lb[left_time] + F.lit(upper_ms),
+        F.try_subtract(rb[right_time], lb[left_time]).between(lower_ms, upper_ms),
     ]
     joined = lb.join(rb, on=cond, how=how)
     if how == "left_semi":

@@ -26,9 +26,13 @@ def sliding(
     start: str = "window_start_ms",
     end: str = "window_end_ms",
 ) -> DataFrame:
-    """One row per window ``[s, s + size)`` with ``s`` a multiple of ``slide`` in ``(t - size, t]``."""
+    """One row per window ``[s, s + size)`` with ``s`` a multiple of ``slide`` in ``(t - size, t]``.
+
+    Windows that reach beyond what a long holds are left out.
+    """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    last = floor_start(F.col(time_ms), slide_ms)
-    starts = F.array(*[last - F.lit(i * slide_ms) for i in range(size_ms // slide_ms)])
-    return df.withColumn(start, F.explode(starts)).withColumn(end, F.col(start) + F.lit(size_ms))
+    last = F.try_subtract(F.col(time_ms), F.pmod(F.col(time_ms), F.lit(slide_ms).cast("long")))
+    starts = F.array(*[F.try_subtract(last, F.lit(i * slide_ms).cast("long")) for i in range(size_ms // slide_ms)])
+    assigned = df.withColumn(start, F.explode(starts))
+    return assigned.withColumn(end, F.try_add(F.col(start), F.lit(size_ms).cast("long"))).where(F.col(end).isNotNull())

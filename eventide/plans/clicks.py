@@ -112,7 +112,7 @@ def hourly_top_users(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
         F.col("name").isNotNull() & F.col("ts_ms").isNotNull()
     )
     hourly = kept.withColumn("hour_start_ms", floor_start(F.col("ts_ms"), 3_600_000))
-    counts = distinct_by(hourly).groupBy("hour_start_ms", "name").agg(
+    counts = distinct_by(hourly.where(F.col("hour_start_ms").isNotNull())).groupBy("hour_start_ms", "name").agg(
         F.count(F.lit(1)).alias("visits")
     )
     return top_k_within(counts, ["hour_start_ms"], [F.col("visits").desc(), F.col("name")], k).select(
@@ -221,7 +221,7 @@ def late_click_side_output(spark: SparkSession, data_dir: str, size_ms: int = 50
         lateness_route(F.col("max_before"), ws + F.lit(size_ms), delay_ms) != "ontime"
     )
     return late.select(
-        "seq", "name", "url", "ts_ms", "window_start_ms", (F.col("max_before") - F.col("ts_ms")).alias("lag_ms")
+        "seq", "name", "url", "ts_ms", "window_start_ms", F.try_subtract("max_before", "ts_ms").alias("lag_ms")
     )
 
 
@@ -341,7 +341,8 @@ def url_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float =
 
 def click_lag_report(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per arrival hour: clicks with an event time, and the median, 99th percentile and largest
-    arrival lag (arrival time minus event time, in ms).
+    arrival lag (arrival time minus event time, in ms). Event times beyond the range of
+    microseconds in a long are counted but have no lag.
 
     Used to choose watermark delays: a delay below the p99 lag drops more
     than 1% of the clicks as late. Percentiles are approximate
@@ -349,7 +350,7 @@ def click_lag_report(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
     aggregate combines map-side); rank error is about 1/``accuracy``.
     """
     df = distinct_by(clicks(spark, data_dir).select("seq", "ts_ms", "arrival_ts")).where(F.col("ts_ms").isNotNull())
-    lag = (F.unix_micros("arrival_ts") - F.col("ts_ms") * F.lit(1000)) / F.lit(1000.0)
+    lag = F.try_subtract(F.unix_micros("arrival_ts"), F.try_multiply("ts_ms", F.lit(1000).cast("long"))) / F.lit(1000.0)
     hourly = df.select(utc_floor("arrival_ts", 3600).alias("hour_start"), lag.alias("lag_ms"))
     out = hourly.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("clicks"),

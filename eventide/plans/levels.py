@@ -23,8 +23,8 @@ def measured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_level_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest, highest, mean and last level of each sensor in each event-time hour."""
-    hour = floor_start(F.col("ts"), 3600).alias("hour_start")
-    return distinct_by(measured(spark, data_dir)).groupBy("id", hour).agg(
+    hourly = measured(spark, data_dir).withColumn("hour_start", floor_start(F.col("ts"), 3600))
+    return distinct_by(hourly.where(F.col("hour_start").isNotNull())).groupBy("id", "hour_start").agg(
         F.count("*").alias("readings"),
         F.min("vc").alias("min_level"),
         F.max("vc").alias("max_level"),

@@ -149,7 +149,7 @@ def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and event-time hour: readings, late readings and the late share."""
     routed = _routed(_readings_with_watermark(spark, data_dir))
-    hourly = routed.withColumn("hour_start_ms", floor_start(F.col("event_ms"), 3_600_000))
+    hourly = routed.withColumn("hour_start_ms", floor_start(F.col("event_ms"), 3_600_000)).where("hour_start_ms is not null")
     out = hourly.groupBy("id", "hour_start_ms").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("route") == "side", F.lit(1))).alias("late"),
@@ -200,7 +200,7 @@ def sensor_alert_counts_hourly(spark: SparkSession, data_dir: str, threshold: in
     kept = readings(spark, data_dir).where(F.col("vc").isNotNull() & F.col("ts").isNotNull())
     alerts = jump_alerts(kept, threshold, dedup=True)
     hourly = alerts.withColumn("hour_start_ms", floor_start(seconds_to_ms(F.col("ts")), 3_600_000))
-    return hourly.groupBy("id", "hour_start_ms").agg(F.count(F.lit(1)).alias("alerts"))
+    return hourly.where(F.col("hour_start_ms").isNotNull()).groupBy("id", "hour_start_ms").agg(F.count(F.lit(1)).alias("alerts"))
 
 
 # ---------------------------------------------------------------- running sums and changelogs
@@ -308,7 +308,7 @@ def sensor_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kept = distinct_by(readings(spark, data_dir)).where(F.col("ts").isNotNull())
     hourly = kept.withColumn("hour_start_ms", floor_start(seconds_to_ms(F.col("ts")), 3_600_000))
-    out = hourly.groupBy("id", "hour_start_ms").agg(
+    out = hourly.where(F.col("hour_start_ms").isNotNull()).groupBy("id", "hour_start_ms").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("vc") == FAULT_LEVEL, F.lit(1))).alias("faults"),
         F.count(F.when(F.col("vc").isNull(), F.lit(1))).alias("missing"),

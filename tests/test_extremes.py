@@ -1,10 +1,12 @@
 """Values at the edge of their types, and rows that arrive twice or too late."""
 
+import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from eventide.plans import sensors
+from eventide.plans import clicks, hooks, journeys, sensors
 from eventide.plans.hooks import _LineFormatter
 from eventide.streaming.upsert import attempt_path, read_log, read_upsert_table
 from tests.helpers import rows, write_tables
@@ -26,9 +28,9 @@ def test_one_extreme_time_does_not_fail_the_windows(spark):
 
 
 def test_log_lines_of_any_year():
-    clicks = pd.DataFrame({"name": ["a", "b", "c"], "url": ["/", "/", "/"], "ts_ms": [32503680000000, 0, np.nan]})
-    assert _LineFormatter().render(clicks).tolist()[:2] == ["a/3000-01-01 00:00:00", "b/1970-01-01 00:00:00"]
-    assert _LineFormatter().render(clicks).isna().tolist() == [False, False, True]
+    made = pd.DataFrame({"name": ["a", "b", "c"], "url": ["/", "/", "/"], "ts_ms": [32503680000000, 0, np.nan]})
+    assert _LineFormatter().render(made).tolist()[:2] == ["a/3000-01-01 00:00:00", "b/1970-01-01 00:00:00"]
+    assert _LineFormatter().render(made).isna().tolist() == [False, False, True]
 
 
 def test_redelivered_reading_does_not_replace_a_newer_one(spark, tmp_path):
@@ -50,3 +52,44 @@ def test_first_attempt_of_a_batch_counts_and_rows_stay_in_place(spark, tmp_path)
 def test_sensor_filter_reaches_the_scan(spark, sf0001):
     plan = sensors.sensor_rows_for_id(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(id," in plan
+
+
+FIRST, LAST = -(2**63), 2**63 - 1
+ARRIVED = datetime.datetime(2026, 3, 1)
+
+
+def ends_of_time(spark):
+    """Ordinary clicks and actions, then some at both ends of what a long holds."""
+    clicks = [(1, "a", "/", 10_000), (2, "b", "/x", 11_000), (3, "a", "/", FIRST), (4, "b", "/x", LAST), (5, "a", "/", 12_000)]
+    actions = [(1, "a", "cart", 10_500), (2, "a", "cart", FIRST + 1500), (3, "b", "pay", LAST - 1500), (4, "b", "cart", LAST)]
+    return write_tables(spark, {"click_events": [(*c, ARRIVED) for c in clicks], "cart_actions": actions})
+
+
+def test_clicks_at_the_ends_of_time_fail_no_job(spark):
+    folder = ends_of_time(spark)
+    views = [("/", 10_000, 1), ("/x", 10_000, 1)]
+    assert rows(clicks.url_tumbling_event_count(spark, folder), "url", "window_start_ms", "views") == views
+    sliding = clicks.url_sliding_event_count(spark, folder).where("window_start_ms between 0 and 99999")
+    assert rows(sliding, "url", "window_start_ms", "views") == [("/", 6000, 1), ("/", 9000, 1), ("/x", 6000, 1), ("/x", 9000, 1)]
+    assert rows(clicks.click_pv_uv_event_time(spark, folder), "window_start_ms", "pv", "uv") == [(10_000, 2, 2)]
+    assert rows(clicks.late_click_side_output(spark, folder), "seq", "lag_ms") == [(5, LAST - 12_000)]
+    assert rows(clicks.hourly_top_users(spark, folder), "hour_start_ms", "rank", "name") == [(0, 1, "a"), (0, 2, "b")]
+    assert rows(clicks.click_lag_report(spark, folder), "clicks") == [(5,)]
+    assert clicks.watermark_monotonic(spark, folder).count() == 5
+    assert rows(hooks.udaf_window_aggregate(spark, folder), "url", "views") == [("/", 2), ("/x", 1)]
+
+
+def test_joins_and_alerts_at_the_ends_of_time(spark):
+    folder = ends_of_time(spark)
+    near = [(1, 1), (3, 2), (4, 3), (4, 4), (5, 1)]
+    assert rows(clicks.click_interval_join(spark, folder), "click_seq", "cart_seq") == near
+    assert rows(clicks.click_cart_conversion_by_url(spark, folder), "url", "converted") == [("/", 3), ("/x", 1)]
+    assert rows(clicks.click_window_join(spark, folder), "click_seq", "cart_seq") == [(1, 1)]
+    assert rows(journeys.cart_abandonment_alerts(spark, folder), "seq") == [(1,), (2,)]
+
+
+def test_seconds_beyond_the_range_belong_to_no_hour(spark):
+    folder = write_tables(spark, {"sensor_readings": [(1, "s", 100, 1), (2, "s", LAST, 50), (3, "s", FIRST, 1)]})
+    assert rows(sensors.sensor_alert_counts_hourly(spark, folder), "hour_start_ms") == []
+    assert rows(sensors.sensor_fault_report(spark, folder), "hour_start_ms", "readings") == [(0, 1)]
+    assert rows(hooks.udf_process_window(spark, folder), "window_start_ms", "readings") == [(100_000, 1)]
