@@ -38,16 +38,6 @@ def start_word_counts(lines: DataFrame, table: str, checkpoint: str, available_n
     return writer.start()
 
 
-def start_replay(stream: DataFrame, out: str, checkpoint: str):
-    """Copy a bounded stream into parquet files; stops by itself when the input is consumed."""
-    return (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
-    )
-
-
 def distinct_clicks_stream(clicks: DataFrame) -> DataFrame:
     """Each click once: the set of seen ``seq`` values lives in the state store."""
     return clicks.dropDuplicates(["seq"])

@@ -41,6 +41,20 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return log.join(F.broadcast(first), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The id of the last batch with rows under ``root``."""
+    return spark.read.parquet(root).agg(F.max("epoch")).first()[0]
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str | None = None) -> DataFrame:
+    """Committed rows of one batch, of its first attempt; none for a batch before the first."""
+    path = f"{root.rstrip('/')}/epoch={batch_id}"
+    if schema and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    return rows.where(F.col("attempt") == rows.agg(F.min("attempt")).first()[0]).drop("attempt")
+
+
 def upsert_batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch's rows once under ``path``."""
 

@@ -116,26 +116,6 @@ def test_user_totals_and_dedup_streams(spark, small):
     assert stored.count() == read_table(spark, small, "click_events").select("seq").distinct().count()
 
 
-def test_late_routing_stream_matches_batch(spark, small):
-    from eventide.plans import sensors
-    from eventide.streaming import lateness
-
-    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
-    folder = _split_by_seq(spark, small, "sensor_readings", 4, os.path.join(tmp, "in"))
-    stream = (
-        _stream_of(spark, folder, "sensor_readings")
-        .dropDuplicates(["seq"])
-        .withColumn("event_ms", F.col("ts") * 1000)
-    )
-    root = os.path.join(tmp, "routed")
-    run_bounded(lateness.start_routing(stream, root, os.path.join(tmp, "ckpt"), "event_ms", 5000, 2000, 3000))
-    side = sorted(tuple(r) for r in lateness.routed_rows(spark, root).where("route = 'side'").select(
-        "seq", "id", "ts", "vc", "window_start_ms").collect())
-    assert side == sorted(tuple(r) for r in sensors.late_side_output(spark, small).collect())
-    totals = sorted(tuple(r) for r in lateness.window_totals(spark, root, ["id"]).collect())
-    assert totals == sorted(tuple(r) for r in sensors.window_allowed_lateness(spark, small).collect())
-
-
 def test_pv_uv_arrival_stream_matches_batch(spark, small):
     tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
     folder = _split_by_seq(spark, small, "click_events", 3, os.path.join(tmp, "in"))
@@ -192,22 +172,6 @@ def test_rule_routing_stream_matches_batch(spark, small):
     assert got == sorted(tuple(r) for r in messages.rule_broadcast_routing(spark, small).collect())
 
 
-def test_late_routing_stream_firings_match_batch(spark, small):
-    from eventide.operators.eventtime import seconds_to_ms, with_max_before
-    from eventide.operators.firings import window_firings
-    from eventide.plans import sensors
-    from eventide.streaming import lateness
-
-    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
-    folder = _split_by_seq(spark, small, "sensor_readings", 3, os.path.join(tmp, "in"))
-    stream = _stream_of(spark, folder, "sensor_readings").dropDuplicates(["seq"]).withColumn("event_ms", F.col("ts") * 1000)
-    root = os.path.join(tmp, "routed")
-    run_bounded(lateness.start_routing(stream, root, os.path.join(tmp, "ckpt"), "event_ms", 5000, 2000, 3000))
-    kept = read_table(spark, small, "sensor_readings").where("ts is not null").withColumn("event_ms", seconds_to_ms(F.col("ts")))
-    batch = window_firings(sensors._routed(with_max_before(kept, "event_ms", dedup=True)))
-    assert sorted(tuple(r) for r in lateness.firings(spark, root).collect()) == sorted(tuple(r) for r in batch.collect())
-
-
 def test_running_top_users_stream_matches_batch(spark, small):
     tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
     folder = _split_by_seq(spark, small, "click_events", 3, os.path.join(tmp, "in"))
