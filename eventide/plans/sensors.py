@@ -28,9 +28,8 @@ from eventide.operators.scan import prefix_scan, running_max, running_sum
 from eventide.operators.setops import comap, tagged_union
 from eventide.session import work_dir
 from eventide.sinks.csv_table import append_csv, read_csv_table
-from eventide.sources.tables import SCHEMAS, read_table, stream_table
-from eventide.streaming.jobs import start_replay
-from eventide.streaming.upsert import run_bounded
+from eventide.sources.replay import replay
+from eventide.sources.tables import SCHEMAS, read_table
 
 # The sensor selected by the single-sensor jobs unless told otherwise.
 DEFAULT_SENSOR = "wl-00000"
@@ -289,10 +288,15 @@ def comap_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the stored reading table as a bounded stream into parquet files and return what landed."""
-
+    """Replay the stored reading table as a stream in arrival order into parquet files and return what landed."""
     base = out or work_dir(spark, "sensor_replay")
-    run_bounded(start_replay(stream_table(spark, data_dir, "sensor_readings"), f"{base}/rows", f"{base}/checkpoint"))
+    replay(
+        readings(spark, data_dir),
+        f"{base}/replay",
+        lambda stream: stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .start(f"{base}/rows"),
+    )
     return spark.read.schema(SCHEMAS["sensor_readings"]).parquet(f"{base}/rows")
 
 

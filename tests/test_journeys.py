@@ -2,9 +2,12 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from eventide.plans import hooks, journeys, levels
-from eventide.plans.clicks import carts
-from eventide.sources.tables import SCHEMAS
+from eventide.sources.replay import replay
+from eventide.sources.tables import SCHEMAS, read_table, stream_table
+from eventide.streaming.upsert import run_bounded
 from tests.helpers import rows, write_tables
 
 MINUTE = 60_000
@@ -84,15 +87,47 @@ def test_unpaid_carts_on_a_stream(spark, tmp_path):
     first = [("cart", 100), ("cart", 110), ("cart", 150), ("pay", 135), ("cart", 105), ("cart", 300)]
     data = write_tables(spark, {"cart_actions": [(i, "u", a, m * MINUTE) for i, (a, m) in enumerate(first)] + [(0, "u", "cart", 100 * MINUTE)]})
     out = str(tmp_path / "alerts")
-    assert rows(hooks.udf_keyed_process(spark, data, out), "seq", "name", "ts_ms") == [(0, "u", 100 * MINUTE), (2, "u", 150 * MINUTE)]
+
+    def alerts():
+        stream = hooks.unpaid_carts(stream_table(spark, data, "cart_actions"))
+        run_bounded(
+            stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+            .trigger(availableNow=True).start(out)
+        )
+        return spark.read.parquet(out)
+
+    assert rows(alerts(), "seq", "name", "ts_ms") == [(0, "u", 100 * MINUTE), (2, "u", 150 * MINUTE)]
     # A restarted run keeps the open cart action and repeats no alert.
     later = [(10, "u", "pay", 329 * MINUTE), (11, "u", "cart", 340 * MINUTE), (12, "v", "cart", 500 * MINUTE)]
     spark.createDataFrame(later, SCHEMAS["cart_actions"]).coalesce(1).write.mode("append").parquet(f"{data}/cart_actions.parquet")
-    assert rows(hooks.udf_keyed_process(spark, data, out), "seq") == [(0,), (2,), (11,)]
+    assert rows(alerts(), "seq") == [(0,), (2,), (11,)]
 
 
-def test_stream_alerts_equal_the_batch_job_up_to_the_watermark(spark, sf001):
-    end = carts(spark, sf001).agg({"ts_ms": "max"}).first()[0] - 20 * MINUTE
-    expected = [r for r in rows(journeys.cart_abandonment_alerts(spark, sf001), "seq", "ts_ms") if r[1] + 30 * MINUTE < end]
-    assert rows(hooks.udf_keyed_process(spark, sf001), "seq", "ts_ms") == expected
+def test_alerts_of_a_replay_equal_the_batch_job(spark, sf001):
+    expected = rows(journeys.cart_abandonment_alerts(spark, sf001), "seq", "name", "ts_ms")
+    assert rows(hooks.udf_keyed_process(spark, sf001), "seq", "name", "ts_ms") == expected
     assert expected
+
+
+def test_replay_of_no_actions(spark):
+    assert hooks.udf_keyed_process(spark, write_tables(spark, {"cart_actions": []})).isEmpty()
+
+
+def test_replay_delivers_rows_in_order(spark, sf0001, tmp_path):
+    """Rows that lie in no order come in micro-batches whose order numbers rise."""
+    table = read_table(spark, sf0001, "sensor_readings").repartition(7)
+    table.write.parquet(str(tmp_path / "shuffled"))
+    seen = {}
+
+    def note(batch, batch_id):
+        seen[batch_id] = tuple(batch.agg(F.min("seq"), F.max("seq"), F.count("*")).first())
+
+    replay(
+        spark.read.parquet(str(tmp_path / "shuffled")),
+        str(tmp_path / "replay"),
+        lambda stream: stream.writeStream.foreachBatch(note).option("checkpointLocation", str(tmp_path / "c")).start(),
+        slices=5,
+    )
+    ranges = [seen[i] for i in sorted(seen)]
+    assert len(ranges) == 5 and sum(n for *_, n in ranges) == table.count()
+    assert all(before[1] < after[0] for before, after in zip(ranges, ranges[1:]))
