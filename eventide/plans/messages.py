@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.formatting import click_log_line, event_payload, hour_bucket, renderable_ms, utc_floor
@@ -12,7 +12,7 @@ from eventide.operators.joins import asof_latest
 from eventide.operators.records import VALID, parse_click_messages
 from eventide.session import work_dir
 from eventide.sinks.kv import FileStore, read_store, upsert_latest
-from eventide.sinks.rolling_text import read_lines, write_lines
+from eventide.sinks.rolling_text import write_lines
 from eventide.sources.kafka import decode_values, to_records
 from eventide.sources.tables import read_table
 
@@ -57,18 +57,16 @@ def click_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_log_rolling_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the log lines into hourly folders of text files and return what the files hold.
+    """Write the log lines into hourly folders of text files and return them with their folder.
 
-    A file holds no ``seq``; a line read back gets that of a click with the
-    same text and hour, each click once.
+    The files hold no ``seq``. The lines are therefore kept as a table first,
+    which the text files are written from and which is returned.
     """
     base = out or work_dir(spark, "click-log")
-    lines = click_log_lines(spark, data_dir)
-    write_lines(lines, base)
-    same = ["bucket", "line"]
-    copy = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(1))).alias("copy")
-    found = read_lines(spark, base).select(*same, copy)
-    return found.join(lines.select("seq", *same, copy), [*same, "copy"]).select("seq", *same)
+    click_log_lines(spark, data_dir).write.parquet(f"{base}/lines")
+    lines = spark.read.schema("seq long, bucket string, line string").parquet(f"{base}/lines")
+    write_lines(lines, f"{base}/files")
+    return lines
 
 
 def click_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,18 @@ def attempt_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/epoch={batch_id}/attempt=t{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    """Committed rows of every batch, one attempt per batch; keeps the ``epoch`` column."""
-    log = spark.read.parquet(root)
+def first_attempts(log: DataFrame) -> DataFrame:
+    """The rows of the first committed attempt of every ``epoch``, without ``attempt``."""
     first = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     # One short row per micro-batch; the rows themselves stay where they are.
     return log.join(F.broadcast(first), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """Committed rows of every batch, one attempt per batch; keeps the ``epoch`` column."""
+    return first_attempts(spark.read.parquet(root))
+
+
 def last_batch(spark: SparkSession, root: str) -> int:
     """The id of the last batch with rows under ``root``."""
     return spark.read.parquet(root).agg(F.max("epoch")).first()[0]

@@ -1,5 +1,7 @@
 """Sources and sinks: text streams, rolling text files, topic records, CSV tables."""
 
+import datetime
+import glob
 import os
 import tempfile
 
@@ -9,13 +11,14 @@ from pyspark.sql import functions as F
 from eventide.operators.words import tokenize, word_counts
 from eventide.plans import messages
 from eventide.sinks.csv_table import SchemaMismatch, append_csv, read_csv_table
+from eventide.sinks.rolling_text import read_lines as rolling_lines
 from eventide.sinks.rolling_text import start_rolling_lines, write_lines
 from eventide.sources.kafka import decode_values, to_records
 from eventide.sources.text import read_lines, stream_lines
 from eventide.streaming.jobs import word_counts_stream
 from eventide.streaming.upsert import run_bounded
 from eventide.plans.sensors import CSV_SCHEMA
-from tests.helpers import write_tables
+from tests.helpers import rows, write_tables
 
 
 def _scratch():
@@ -44,17 +47,40 @@ def test_rolling_lines_land_in_hourly_folders_once(spark, sf0001):
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
     src = os.path.join(root, "src")
     lines.write.parquet(src)
-    stream = spark.readStream.schema(lines.schema).parquet(src)
-    run_bounded(start_rolling_lines(stream, out, ckpt, max_records_per_file=100, available_now=True))
     # A restart with nothing new neither loses nor repeats a line.
-    run_bounded(start_rolling_lines(spark.readStream.schema(lines.schema).parquet(src), out, ckpt,
-                                    max_records_per_file=100, available_now=True))
-    back = spark.read.text(out)
-    got = sorted((r.bucket, r.value) for r in back.collect())
-    assert got == sorted((r.bucket, r.line) for r in lines.collect())
+    for _ in range(2):
+        stream = spark.readStream.schema(lines.schema).parquet(src)
+        run_bounded(start_rolling_lines(stream, out, ckpt, max_file_bytes=5000, available_now=True))
+    expected = rows(lines, "bucket", "line")
+    assert rows(rolling_lines(spark, out), "bucket", "line") == expected
     batch_out = os.path.join(root, "batch")
     write_lines(lines, batch_out)
-    assert spark.read.text(batch_out).count() == lines.count()
+    assert rows(rolling_lines(spark, batch_out), "bucket", "line") == expected
+
+
+def test_log_files_are_closed_at_the_size_limit(spark):
+    """Short lines and lines beyond the limit, made up for the test, fill files up to it."""
+    long = "x" * 3000
+    given = [(i, "h", "short") for i in range(1000)] + [(1000 + i, "h", long) for i in range(5)] + [(0, "g", "other")]
+    out = _scratch() + "/out"
+    write_lines(spark.createDataFrame(given, "seq long, bucket string, line string"), out, max_file_bytes=2000)
+    folders = sorted(glob.glob(f"{out}/bucket=h/file=*"))
+    assert all(len(glob.glob(f"{f}/*.txt")) == 1 for f in folders)
+    texts = {int(f.rsplit("=", 1)[1]): open(glob.glob(f"{f}/*.txt")[0]).read() for f in folders}
+    assert all(abs(len(texts[i]) - 2000) <= 6 for i in (0, 1))
+    assert "".join(texts[i] for i in sorted(texts)) == "short\n" * 1000 + (long + "\n") * 5
+    assert max(t.count("x") for t in texts.values()) == 3000
+
+
+def test_log_lines_with_line_breaks_stay_whole(spark, tmp_path):
+    """Names and pages made up for the test."""
+    day = datetime.datetime(2026, 3, 1, 5)
+    values = ["two\nlines /a\nb 0", "back\\slash \\n 0", "\\\n \\\\n\n 0", "plain / 0"]
+    data = write_tables(spark, {"click_messages": [(i, v, day) for i, v in enumerate(values)]})
+    found = messages.click_log_rolling_files(spark, data, str(tmp_path))
+    wanted = [(i, "2026-03-01--05", "".join(v.split(" ")[:2]) + "1970-01-01 00:00:00") for i, v in enumerate(values)]
+    assert rows(found, "seq", "bucket", "line") == wanted
+    assert rows(rolling_lines(spark, f"{tmp_path}/files"), "line") == sorted((line,) for *_, line in wanted)
 
 
 def test_topic_records_round_trip_utf8(spark):
