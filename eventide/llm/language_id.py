@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.samples import hash_fold, labelled_texts
-from eventide.llm.storage import bound_batches, table
+from eventide.llm.storage import bound_batches, table, unused_name
 
 UNDETERMINED = "und"
 # Documents per language that the trees are learned from.
@@ -77,6 +78,15 @@ class LanguageModel:
         self.remembered = np.full(1 << REMEMBERED, -1, dtype=np.int64)
         self.rows = np.zeros((1 << REMEMBERED, len(self.languages)), dtype=np.float32)
 
+    def plain(self) -> dict:
+        """The model as lists and arrays, without what was remembered."""
+        kept = {k: v for k, v in vars(self).items() if k not in ("remembered", "rows")}
+        return kept | {k: [vars(s) for s in kept[k]] for k in ("escapes", "seen")}
+
+    @classmethod
+    def of(cls, plain: dict) -> LanguageModel:
+        return cls(**plain | {k: [SparseBits(**s) for s in plain[k]] for k in ("escapes", "seen")})
+
     def bits(self, four: np.ndarray) -> np.ndarray:
         """For each four-byte sequence, the bits each language needs for its last byte after the others."""
         rows = self.after_one[four & 0xFFFF]
@@ -212,20 +222,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     Only the text is looked at, and the whole of it. Texts that are null or
     have no letter get ``und`` and score 0. Equal code lengths go to the
-    language that sorts first.
+    language that sorts first. Repeated rows get the same result.
     """
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.plain())
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        return pd.DataFrame([shared.value.predict(t or b"") for t in texts], columns=["lang_pred", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = LanguageModel.of(shared.value)
+        for texts in batches:
+            yield pd.DataFrame([known.predict(t or b"") for t in texts], columns=["lang_pred", "score"])
 
     readable = F.when(has_letters(text_col), _plain(text_col))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    found = "language found"
+    found = unused_name(docs, "language found")
     return docs.withColumn(found, predict(readable)).select(*others, f"`{found}`.lang_pred", f"`{found}`.score")
 
 

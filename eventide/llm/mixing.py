@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.storage import table, written
+from eventide.llm.storage import table, unused_name, written
 
 MOST_REPEATS = 2.0
 BLOCK_TOKENS = 1_000_000
@@ -139,14 +139,16 @@ def mixture_plan(
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
-    """The rows of ``docs``, each as often as the mixture has it. See ``mixture_plan``."""
-    times = mixture_plan(docs, id_col, source_col, **options).groupBy(id_col, source_col).agg(F.count("*").alias("times"))
-    same = docs[id_col].eqNullSafe(times[id_col]) & docs[source_col].eqNullSafe(times[source_col])
-    return (
-        docs.join(times, same)
-        .select(*(docs[f"`{c}`"] for c in docs.columns), F.explode(F.sequence(F.lit(1), times["times"])).alias("time taken"))
-        .drop("time taken")
-    )
+    """The rows of ``docs``, each as often as the mixture has it and block by block. See ``mixture_plan``.
+
+    Written to files, neighbouring rows belong to one block, in which every
+    source has its share.
+    """
+    plan = mixture_plan(docs, id_col, source_col, **options).select(id_col, source_col, "block")
+    same = docs[id_col].eqNullSafe(plan[id_col]) & docs[source_col].eqNullSafe(plan[source_col])
+    block = unused_name(docs, "block")
+    rows = docs.join(plan, same).select(*(docs[f"`{c}`"] for c in docs.columns), plan["block"].alias(block))
+    return rows.repartitionByRange(block).sortWithinPartitions(block).drop(block)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.groups import whole_groups
 from eventide.llm.storage import bound_batches, table
 
 # About 2,000 subword tokens.
@@ -93,34 +93,46 @@ def pack(
     piece of length 0. Null sources are one source; a null cluster
     conflicts with nothing. Repeated rows are packed one by one.
 
-    Pieces are dealt at random to groups of bounded size that are packed
-    apart, so every group leaves at most a few sequences half empty.
+    Every task packs the pieces that it reads, in groups of bounded size, so
+    neighbours come together and nothing is shuffled. A group leaves at most
+    a few sequences half empty.
     """
     bound_batches(docs.sparkSession)
-    own = F.greatest(F.lit(1), F.ceil(F.char_length(text_col) / capacity))  # greatest() skips the null of a null text
-    groups = max(1, -(-(docs.agg(F.sum(own)).first()[0] or 0) // group_pieces))
     columns = ["id", "source", "cluster", "piece", "start", "length", *["text"] * with_text]
     cut = pieces(docs, id_col, text_col, source_col, cluster, capacity).select(*columns)
-    group = F.pmod(F.xxhash64("id", "piece", "length", F.spark_partition_id()), F.lit(groups))
     id_type = docs.schema[id_col].dataType.simpleString()
     given = f"`{id_col}` {id_type}, piece int, start int, length int" + ", text string" * with_text
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in whole_groups(batches, ["group"]):
-            number = found["group"][0].as_py()
+        task = TaskContext.get().partitionId()
+        for number, found in enumerate(_groups(batches, group_pieces)):
             items = found.sort_by([("length", "descending"), ("id", "ascending"), ("piece", "ascending")])
             clusters = [c if c is not None else (i,) for i, c in enumerate(items["cluster"].to_pylist())]
             places = best_fit(items["length"].to_pylist(), items["source"].to_pylist(), clusters, capacity, per_source)
             out = pa.table({
-                "sequence": pa.array([f"{number}-{p[0]}" for p in places], pa.string()),
+                "sequence": pa.array([f"{task}-{number}-{p[0]}" for p in places], pa.string()),
                 "offset": pa.array([p[1] for p in places], pa.int32()),
                 id_col: items["id"],
                 **{c: items[c] for c in columns[3:]},
             })
             yield from out.to_batches()
 
-    dealt = cut.withColumn("group", group).repartition("group").sortWithinPartitions("group")
-    return dealt.mapInArrow(rows, f"sequence string, offset int, {given}")
+    return cut.mapInArrow(rows, f"sequence string, offset int, {given}")
+
+
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``size``, the last one smaller."""
+    held: list[pa.RecordBatch] = []
+    room = size
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.Table.from_batches([*held, batch.slice(0, room)])
+            held, batch, room = [], batch.slice(room), size
+        if batch.num_rows:
+            held.append(batch)
+            room -= batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def same_text(text_col: str = "text") -> Column:

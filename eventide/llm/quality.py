@@ -22,6 +22,8 @@ from eventide.llm.words import blocks
 
 # Documents of each label that the model learns from.
 SAMPLE_DOCS = 3000
+# Passages of a document that it learns from, spread evenly over the whole text.
+SAMPLE_PASSAGES = 64
 PASSAGE_CHARS = 1000
 ENCODED = 12
 STEPS = 500
@@ -130,17 +132,22 @@ def learn_quality(
     label_col: str = "quality",
     sample_docs: int = SAMPLE_DOCS,
 ) -> QualityModel:
-    """Train on at most ``sample_docs`` whole documents of each label (0 or 1) in ``labels``.
+    """Train on at most ``sample_docs`` documents of each label (0 or 1) in ``labels``.
 
     Rows with a null id, text or label are left out. Without any labelled
-    text every text scores 0.5.
+    text every text scores 0.5. Repeated rows of a chosen document all count.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias(label_col))
     sizes = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
 
     @F.pandas_udf("array<array<float>>")
     def measured(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: passages(t).astype(np.float32).tolist())
+        def own(text: str) -> list:
+            found = passages(text)
+            spread = np.linspace(0, len(found) - 1, min(len(found), SAMPLE_PASSAGES)).astype(int)
+            return found[spread].astype(np.float32).tolist()
+
+        return texts.map(own)
 
     sample = labelled_texts(docs, known, label_col, sample_docs, id_col, text_col)
     rows = sample.select("label", measured("text").alias("passages")).toPandas()
@@ -159,6 +166,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     """All rows and columns of ``docs`` with ``score`` and ``predicted`` (1 from 0.7 on) added or replaced.
 
     Only the text is looked at, and the whole of it; null counts as empty.
+    Repeated rows get the same score.
     """
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))

@@ -8,6 +8,7 @@ exactly, so no reported link is wrong and few are missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +21,11 @@ from eventide.llm.groups import whole_groups
 from eventide.llm.storage import table, written
 from eventide.llm.vectors import matrix, usable
 
-# At cosine 0.98 a pair shares a given 16-bit hash with probability 0.35, and one of 20 with 0.9998.
-TABLES = 20
+# A hash has so many bits at least, and more in large tables, so that unlike vectors seldom share a bucket.
 BITS = 16
+UNLIKE_ROWS = 64
+# Pairs at the threshold that no table of hashes proposes: this share of them at most.
+MISSED = 0.0002
 SEED = 7
 # A bucket with more vectors than this is compared in pairs of blocks by several tasks.
 BLOCK_ROWS = 4096
@@ -30,6 +33,18 @@ BLOCK_ROWS = 4096
 STRIP_ROWS = 256
 
 
+def hash_plan(rows: int, threshold: float) -> tuple[int, int]:
+    """Bits of a hash, and tables of hashes, for so many vectors.
+
+    Two vectors at an angle a share the sign for one hyperplane with
+    probability 1 - a / pi. At cosine 0.98 a pair shares a 16-bit hash with
+    probability 0.35, and one of 20 with 0.9998.
+    """
+    bits = min(62, max(BITS, math.ceil(math.log2(max(1, rows) / UNLIKE_ROWS))))
+    shared = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
+    return bits, 1 if shared == 1 else math.ceil(math.log(MISSED) / math.log(1 - shared))
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length one, without overflow for very large or small components."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -112,8 +127,6 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     threshold: float = 0.98,
-    tables: int = TABLES,
-    bits: int = BITS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``id_col, n_links, component_id, kept`` for every row of ``vectors``.
@@ -139,6 +152,7 @@ def near_duplicate_vectors(
     )
     valid = rows.where(takes_part)
     classes = valid.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    bits, tables = hash_plan(vectors.count(), threshold)
     signed = written(_sign_codes(classes, tables, bits, SEED), "vector-hashes")
 
     # A bucket holds what shares label, length and sign hash in one table.

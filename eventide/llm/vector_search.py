@@ -14,15 +14,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import table, written
 from eventide.llm.vectors import matrix, usable
 
 SEGMENTS = 4
-# Candidates that a task holds at a time; queries stream past them.
-SHARD_ROWS = 4096
+# A task holds so many candidates, and as many queries at most pass by them.
+SHARD_ROWS = 16384
 QUERY_ROWS = 128
 LONG = np.iinfo(np.int64)
 
@@ -35,37 +35,42 @@ def _integers(column: pa.Array, scale: int) -> np.ndarray:
     return values
 
 
-def _partial_scores(queries: np.ndarray, shard: np.ndarray, segments: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Scores by segment and their totals, which are cut to the range of a long."""
+def _partial_scores(queries: np.ndarray, shard: np.ndarray, segments: int) -> list[np.ndarray]:
+    """The scores of all pairs, by segment."""
     if queries.dtype != shard.dtype:
         queries, shard = (np.array([[int(x) for x in row] for row in m], dtype=object) for m in (queries, shard))
     columns = np.array_split(np.arange(shard.shape[1]), min(segments, shard.shape[1]))
-    parts = [queries[:, c] @ shard[:, c].T for c in columns]
-    total = sum(parts[1:], parts[0])
-    return parts, np.clip(total, LONG.min, LONG.max) if total.dtype == object else total
+    return [queries[:, c] @ shard[:, c].T for c in columns]
 
 
-def _best(row: np.ndarray, ids: np.ndarray, found: np.ndarray, k: int) -> np.ndarray:
-    """The k entries of ``found`` with the highest totals, smaller ids first among equals."""
-    return found[np.lexsort((ids[found], -row[found]))[:k]]
+def _best(parts: list[np.ndarray], q: int, ids: np.ndarray, found: np.ndarray, k: int, cutoff: float) -> tuple:
+    """The k entries of ``found`` with the highest full scores from ``cutoff`` on, smaller ids first among equals."""
+    total = sum(p[q, found] for p in parts)
+    total = np.clip(total, LONG.min, LONG.max) if total.dtype == object else total
+    open_ = (total >= cutoff).astype(bool)
+    found, total = found[open_], total[open_]
+    order = np.lexsort((ids[found], -total))[:k]
+    return found[order], total[order]
 
 
-def _heads(parts: list[np.ndarray], total: np.ndarray, ids: np.ndarray, k: int, cutoffs: np.ndarray) -> Iterator:
-    """First phase: the best totals among the heads of the lists."""
-    width = min(k, total.shape[1])
+def _heads(parts: list[np.ndarray], ids: np.ndarray, own: np.ndarray, k: int, cutoffs: np.ndarray) -> Iterator:
+    """First phase: the best full scores among the heads of the lists."""
+    width = min(k + 1, len(ids))  # one may be the query itself
     heads = np.concatenate([np.argpartition(-p, width - 1, axis=1)[:, :width] for p in parts], axis=1)
     for q, head in enumerate(heads):
-        yield q, _best(total[q], ids, np.unique(head), k)
+        head = np.unique(head)
+        yield q, *_best(parts, q, ids, head[ids[head] != own[q]], k, -np.inf)
 
 
-def _resolved(parts: list[np.ndarray], total: np.ndarray, ids: np.ndarray, k: int, cutoffs: np.ndarray) -> Iterator:
-    """Second and third phase: entries with an even share of the cutoff in some list, then their full totals."""
-    enough = np.zeros(total.shape, dtype=bool)
+def _resolved(parts: list[np.ndarray], ids: np.ndarray, own: np.ndarray, k: int, cutoffs: np.ndarray) -> Iterator:
+    """Second and third phase: entries with an even share of the cutoff in some list, and the full scores of these alone."""
+    enough = own[:, None] != ids
+    share = np.zeros(enough.shape, dtype=bool)
     for p in parts:
-        enough |= (p * len(parts) >= cutoffs[:, None]).astype(bool)
+        share |= (p * len(parts) >= cutoffs[:, None]).astype(bool)
+    enough &= share
     for q in np.flatnonzero(enough.any(axis=1)):
-        found = np.flatnonzero(enough[q])
-        yield q, _best(total[q], ids, found[(total[q, found] >= cutoffs[q]).astype(bool)], k)
+        yield q, *_best(parts, q, ids, np.flatnonzero(enough[q]), k, cutoffs[q])
 
 
 def _scan(rows: DataFrame, phase: Callable, k: int, scale: int, segments: int) -> DataFrame:
@@ -75,13 +80,11 @@ def _scan(rows: DataFrame, phase: Callable, k: int, scale: int, segments: int) -
         for start in range(0, queries.num_rows, QUERY_ROWS):
             part = queries.slice(start, QUERY_ROWS).combine_chunks()
             own = part["id"].to_numpy()
-            parts, total = _partial_scores(_integers(part["vector"].combine_chunks(), scale), shard, segments)
-            for scored in (*parts, total):
-                scored[own[:, None] == ids] = -float("inf")  # a query is no candidate of its own
+            parts = _partial_scores(_integers(part["vector"].combine_chunks(), scale), shard, segments)
             cutoffs = [-float("inf") if c is None else c for c in part["cutoff"].to_pylist()]
             out: list[tuple] = []
-            for q, found in phase(parts, total, ids, k, np.array(cutoffs, dtype=total.dtype)):
-                out += [(own[q], ids[c], int(total[q, c])) for c in found if ids[c] != own[q]]
+            for q, found, total in phase(parts, ids, own, k, np.array(cutoffs, dtype=parts[0].dtype)):
+                out += [(own[q], ids[c], int(t)) for c, t in zip(found, total)]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.int64()) for x in zip(*out)], names=["query_id", "vec_id", "score"]
@@ -129,8 +132,8 @@ def exact_top_k(
     rows with a null id, take no part. Only vectors of one length are
     compared. Repeated rows are one row. Other columns are ignored.
 
-    Candidates are dealt to shards of bounded size and each query visits
-    each shard, so neither side has to fit into one task.
+    Candidates and queries are dealt to blocks of bounded size, and each two
+    blocks meet in a task, so no task grows with the table.
     """
     valid = written(
         vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
@@ -138,25 +141,35 @@ def exact_top_k(
         .dropDuplicates(["id"]),
         "vectors",
     )
-    shards = max(1, -(-valid.count() // shard_rows))
+    sizes = valid.agg(F.count("*").alias("rows"), F.count_if("q").alias("queries")).first()
+    shards, lanes = (max(1, -(-n // shard_rows)) for n in sizes)
+
+    def dealt_to(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
     candidates = valid.select(
         F.size("vector").alias("length"),
-        F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
+        (dealt_to(shards) * lanes).alias("first"),
+        every(lanes).alias("lane"),
         F.lit(False).alias("is_query"),
         "id",
         "vector",
         F.lit(None).cast("bigint").alias("cutoff"),
-    )
+    ).select("length", (F.col("first") + F.col("lane")).alias("shard"), "is_query", "id", "vector", "cutoff")
 
     def scan(queries: DataFrame, phase: Callable) -> DataFrame:
         visits = queries.select(
             F.size("vector").alias("length"),
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+            every(shards).alias("first"),
+            dealt_to(lanes).alias("lane"),
             F.lit(True).alias("is_query"),
             "id",
             "vector",
             "cutoff",
-        )
+        ).select("length", (F.col("first") * lanes + F.col("lane")).alias("shard"), "is_query", "id", "vector", "cutoff")
         dealt = candidates.union(visits).repartition("length", "shard")
         return _scan(dealt.sortWithinPartitions("length", "shard", "is_query"), phase, k, scale, segments)
 

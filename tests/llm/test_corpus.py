@@ -84,8 +84,8 @@ def test_packing_is_a_round_trip(spark):
 def test_long_texts_are_packed_in_groups_of_bounded_size(spark):
     docs = spark.createDataFrame([(i, "long " * 200, "s", "x") for i in range(10)], SCHEMA)
     found = packing.pack(docs, F.col("doc_id"), capacity=10, group_pieces=50).collect()
-    groups = Counter(r["sequence"].split("-")[0] for r in found)
-    assert groups.total() == 1000 and max(groups.values()) < 100
+    groups = Counter(r["sequence"].rsplit("-", 1)[0] for r in found)
+    assert groups.total() == 1000 and max(groups.values()) <= 50
 
 
 @pytest.mark.parametrize("block_tokens", [1, 7, 1000])

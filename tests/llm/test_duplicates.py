@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -7,7 +8,7 @@ import xxhash
 
 from eventide.llm import simhash
 from eventide.llm.components import connected_components
-from eventide.llm.vector_dedup import near_duplicate_vectors
+from eventide.llm.vector_dedup import hash_plan, near_duplicate_vectors
 
 
 def roots(nodes, links):
@@ -105,3 +106,18 @@ def test_vector_links_match_all_pairs(spark, block_rows):
     parts = roots(range(len(vectors)), list(zip(*np.nonzero(linked))))
     expected = {i: (int(linked[i].sum()), parts[i], parts[i] == i) for i in range(len(vectors))}
     assert found == expected | {i: (0, i, True) for i in range(900, 906)}
+
+
+def test_vectors_of_tables_with_other_columns(spark):
+    rows = [(1, [1.0, 0.0], 3, "x", 9), (2, [1.0, 0.01], 3, "x", 9), (3, [1.0, 0.0], 4, None, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, node string, bucket int")
+    found = sorted(tuple(r) for r in near_duplicate_vectors(vectors).collect())
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert near_duplicate_vectors(vectors.limit(0)).collect() == []
+
+
+def test_hashes_grow_with_the_table():
+    assert hash_plan(1000, 0.98) == (16, 20)
+    bits, tables = hash_plan(10**10, 0.98)
+    assert 10**10 / 2**bits <= 64 and (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** tables <= 0.0002
+    assert hash_plan(10, 1.0) == (16, 1)
