@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import language_id, mixing, packing, personal_data, simhash
-from eventide.llm.storage import written
+from eventide.llm.storage import unused_name, written
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the language found; texts without any letter go.
+    """Documents with a language, found where none is given; texts without any letter go.
 
     Where no document is labelled there is nothing to learn from, and all
     keep the language they have.
@@ -20,7 +20,7 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     if not model.languages:
         return readable
     found = language_id.identify_languages(readable, model)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select([f"`{c}`" for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,11 +29,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     A row is known by its id and text together, so null and shared ids cost
     no text. Rows without an id come last.
     """
+    key = unused_name(docs, "row key")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("row key", row)
-    groups = simhash.near_duplicate_groups(keyed, id_col="row key", shingle_words=3, max_distance=2)
-    kept = groups.where(F.col("row key") == F.col("component_id")).select("row key").distinct()
-    return keyed.join(kept, "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
+    keyed = docs.withColumn(key, row)
+    groups = simhash.near_duplicate_groups(keyed, id_col=key, shingle_words=3, max_distance=2)
+    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,12 +43,12 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
+    """Every document at least once, those of small sources up to twice, in blocks that hold each source's share."""
     return mixing.mixed(docs)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all texts by training sequence; a repeated document never meets itself."""
+    """The pieces of all texts by training sequence, within the blocks; a repeated document never meets itself."""
     return packing.pack(docs, cluster=F.col("doc_id"))
 
 
