@@ -11,8 +11,8 @@ The fold is not associative, but a stretch of readings acts on the
 incoming baseline ``b`` in a simple way: the first reading within the
 threshold of ``b`` is accepted, and from there on the path no longer
 depends on ``b``. So a stretch maps ``b`` to its outgoing baseline by a
-piecewise-constant function with one piece per reading that widens the
-range of levels covered so far (usually a handful), and ``b`` itself when
+piecewise-constant function with at most one piece per level (usually a
+handful), and ``b`` itself when
 no reading comes near it. That gives three parallel steps, none of which
 puts a whole sensor in one task:
 
@@ -30,11 +30,14 @@ carry one group's state at a time.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,102 +71,92 @@ def _groups(pdf: pd.DataFrame, cols: list[str]) -> Iterator[tuple[int, int]]:
     return zip(starts, np.append(starts[1:], n))
 
 
-def _trajectory(levels: list[int], start: int, threshold: int) -> list[int]:
-    """Baselines after each position when the reading at ``start`` is accepted."""
-    base = levels[start]
-    out = [base]
-    for v in levels[start + 1:]:
-        if abs(v - base) < threshold:
-            base = v
-        out.append(base)
+class _Stairs:
+    """Levels met so far, from the end of a stretch back, that are nearer than all others on one side of them."""
+
+    def __init__(self):
+        self.levels: list[int] = []
+        self.places: list[int] = []
+
+    def add(self, level: int, place: int) -> None:
+        while self.levels and self.levels[-1] >= level:
+            self.levels.pop()
+            self.places.pop()
+        self.levels.append(level)
+        self.places.append(place)
+
+    def nearest_below(self, limit: int, otherwise: int) -> int:
+        at = bisect_left(self.levels, limit) - 1
+        return self.places[at] if at >= 0 else otherwise
+
+
+def outgoing_baselines(levels: list[int], threshold: int) -> list[int]:
+    """For each reading, the baseline at the end of the stretch if that reading becomes the baseline.
+
+    That is what the next reading within the threshold leads to. Going
+    backwards, levels are kept by cells as wide as the threshold: all levels
+    of a reading's own cell are near enough, and those of the two cells
+    beside it on one side of a limit.
+    """
+    out, none = list(levels), len(levels)
+    own: dict[int, int] = {}
+    # Negated levels turn "above" into "below".
+    rising: defaultdict[int, _Stairs] = defaultdict(_Stairs)
+    falling: defaultdict[int, _Stairs] = defaultdict(_Stairs)
+    for place in range(none - 1, -1, -1) if threshold > 0 else ():
+        level = levels[place]
+        cell = level // threshold
+        following = min(
+            own.get(cell, none),
+            rising[cell + 1].nearest_below(level + threshold, none),
+            falling[cell - 1].nearest_below(threshold - level, none),
+        )
+        if following < none:
+            out[place] = out[following]
+        own[cell] = place
+        rising[cell].add(level, place)
+        falling[cell].add(-level, place)
     return out
 
 
 def bucket_function(levels: list[int], threshold: int) -> tuple[list[tuple[int, int, int]], int]:
     """The bucket's map from incoming to outgoing baseline.
 
-    Returns segments ``(lo, hi, out)``: an incoming baseline ``b`` with
-    ``lo <= b <= hi`` leaves as ``out``; any other ``b`` leaves unchanged.
-    The second value is the outgoing baseline when the bucket starts the
-    sensor (its first reading sets the baseline).
+    Returns segments ``(lo, hi, out)`` in order: an incoming baseline ``b``
+    with ``lo <= b <= hi`` leaves as ``out``; any other ``b`` leaves
+    unchanged. The second value is the outgoing baseline when the bucket
+    starts the sensor (its first reading sets the baseline).
     """
-    main = _trajectory(levels, 0, threshold)
-    end = main[-1]
-    covered: list[tuple[int, int]] = []
+    outgoing = outgoing_baselines(levels, threshold)
+    starts, ends = [], []  # the levels covered so far, as ranges apart from each other
     segments: list[tuple[int, int, int]] = []
-    for i, v in enumerate(levels):
-        lo, hi = v - threshold + 1, v + threshold - 1
-        if lo > hi:
-            continue
-        fresh = _subtract((lo, hi), covered)
-        if not fresh:
-            continue
-        out = _end_from(levels, i, threshold, main, end)
-        segments.extend((a, b, out) for a, b in fresh)
-        covered = _union(covered, (lo, hi))
-    return segments, end
-
-
-def _end_from(levels: list[int], i: int, threshold: int, main: list[int], end: int) -> int:
-    """Outgoing baseline when the reading at ``i`` is the first one accepted.
-
-    Walks forward until the path meets the main path (same baseline at the
-    same position), after which both end alike.
-    """
-    base = levels[i]
-    if base == main[i]:
-        return end
-    for j in range(i + 1, len(levels)):
-        v = levels[j]
-        if abs(v - base) < threshold:
-            base = v
-        if base == main[j]:
-            return end
-    return base
-
-
-def _subtract(iv: tuple[int, int], covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    lo, hi = iv
-    parts = []
-    for a, b in covered:
-        if b < lo or a > hi:
-            continue
-        if a > lo:
-            parts.append((lo, a - 1))
-        lo = max(lo, b + 1)
-        if lo > hi:
-            break
-    if lo <= hi:
-        parts.append((lo, hi))
-    return parts
-
-
-def _union(covered: list[tuple[int, int]], iv: tuple[int, int]) -> list[tuple[int, int]]:
-    merged = []
-    lo, hi = iv
-    placed = False
-    for a, b in covered:
-        if b + 1 < lo:
-            merged.append((a, b))
-        elif hi + 1 < a:
-            if not placed:
-                merged.append((lo, hi))
-                placed = True
-            merged.append((a, b))
-        else:
-            lo, hi = min(lo, a), max(hi, b)
-    if not placed:
-        merged.append((lo, hi))
-    return sorted(merged)
+    first = {level: place for place, level in reversed(list(enumerate(levels)))} if threshold > 0 else {}
+    for level, place in sorted(first.items(), key=itemgetter(1)):
+        lo, hi = level - threshold + 1, level + threshold - 1
+        left, right = bisect_left(ends, lo - 1), bisect_right(starts, hi + 1)
+        at = lo
+        for a, b in zip(starts[left:right], ends[left:right]):
+            if at < a:
+                segments.append((at, min(a - 1, hi), outgoing[place]))
+            at = max(at, b + 1)
+        if at <= hi:
+            segments.append((at, hi, outgoing[place]))
+        if left < right:
+            lo, hi = min(lo, starts[left]), max(hi, ends[right - 1])
+        starts[left:right], ends[left:right] = [lo], [hi]
+    joined: list[tuple[int, int, int]] = []
+    for lo, hi, out in sorted(segments):
+        if joined and joined[-1][1] == lo - 1 and joined[-1][2] == out:
+            lo = joined.pop()[0]
+        joined.append((lo, hi, out))
+    return joined, outgoing[0]
 
 
 def apply_function(segments, start_out: int, incoming: int | None) -> int:
     if incoming is None:
         return start_out
-    for lo, hi, out in segments:
-        if lo <= incoming <= hi:
-            return out
-    return incoming
+    at = bisect_right(segments, incoming, key=itemgetter(0)) - 1
+    return segments[at][2] if at >= 0 and incoming <= segments[at][1] else incoming
 
 
 def fold_alerts(levels: list[int], incoming: int | None, threshold: int) -> list[tuple[int, int]]:
@@ -206,10 +199,10 @@ def jump_alerts(
         min_buckets = default_min_buckets(base)
     if width is None:
         width = bucket_width(base, "seq", rows_per_bucket, min_buckets)
-    staged = add_bucket(base, "seq", width)
     part = ["id", _BUCKET]
+    staged = add_bucket(base, "seq", width).repartition(*part)
     if dedup:
-        staged = staged.repartition(*[F.col(c) for c in part]).dropDuplicates([*part, "seq"])
+        staged = staged.dropDuplicates([*part, "seq"])
 
     summary_schema = T.StructType([
         T.StructField("id", T.StringType()),
@@ -239,10 +232,8 @@ def jump_alerts(
         if pending is not None:
             yield pd.DataFrame([_summary_row(pending, levels, threshold)], columns=summary_schema.names)
 
-    # With ``dedup`` the rows are already hash-partitioned by (sensor, bucket).
-    grouped = staged if dedup else staged.repartition(*[F.col(c) for c in part])
-    sorted_rows = grouped.sortWithinPartitions(*part, "seq")
-    summaries = sorted_rows.select("id", _BUCKET, "vc").mapInPandas(summarize, summary_schema)
+    # All columns are passed on, so that both uses of the shuffled rows share one shuffle.
+    summaries = staged.sortWithinPartitions(*part, "seq").mapInPandas(summarize, summary_schema)
 
     incoming_schema = T.StructType([
         T.StructField("id", T.StringType()),
@@ -293,13 +284,12 @@ def jump_alerts(
             out["baseline"] = baselines[keep].astype("int32")
             yield out
 
-    # The explicit repartition before the fold is never split by adaptive
-    # skew handling, so a (sensor, bucket) group always stays in one task.
-    with_incoming = staged.join(incoming, on=part, how="left")
+    # The row number puts each group in order and keeps it in one task, which
+    # adaptive skew handling of the join would otherwise split.
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("seq")).alias("place")
     return (
-        with_incoming.repartition(*[F.col(c) for c in part])
-        .sortWithinPartitions(*part, "seq")
-        .select("seq", "id", "ts", "vc", _BUCKET, "incoming")
+        staged.join(incoming, on=part, how="left")
+        .select("seq", "id", "ts", "vc", _BUCKET, "incoming", place)
         .mapInPandas(replay, ALERT_SCHEMA)
     )
 

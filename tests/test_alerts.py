@@ -1,8 +1,10 @@
 """The bucketed jump-alert plan against a direct sequential fold."""
 
 import random
+import time
 
 from eventide.operators.alerts import apply_function, bucket_function, fold_alerts, jump_alerts
+from eventide.sources.tables import read_table
 
 
 def _final_baseline(levels, incoming, threshold):
@@ -55,3 +57,19 @@ def test_bucketed_plan_matches_sequential_fold(spark):
             s, i, ts, vc = mine[pos]
             expect.append((s, i, ts, vc, base))
     assert got == sorted(expect)
+
+
+def test_steadily_rising_levels_take_little_time():
+    levels = list(range(100_000))
+    started = time.process_time()
+    segments, start_out = bucket_function(levels, 10)
+    assert (segments, start_out) == ([(-9, 100_008, 99_999)], 99_999)
+    assert time.process_time() - started < 10
+
+
+def test_readings_are_shuffled_once(spark, sf0001):
+    alerts = jump_alerts(read_table(spark, sf0001, "sensor_readings"), dedup=True)
+    alerts.collect()
+    plan = alerts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_bucket = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" in line]
+    assert sum("__scan_bucket" in line and "ReusedExchange" not in line for line in by_bucket) == 1
