@@ -10,10 +10,14 @@ boundaries and partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, exclusive_running_max
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, exclusive_running_max, prefix_scan, running_max
 
 ONTIME = "ontime"
 REFIRE = "refire"
@@ -53,6 +57,28 @@ def watermark(max_before: Column, delay_ms: int) -> Column:
     return F.try_subtract(max_before, F.lit(delay_ms + 1).cast("long"))
 
 
+def with_combined_watermark(
+    rows: DataFrame,
+    sources: Sequence[str],
+    time_ms: str,
+    order: str = "seq",
+    newest: Mapping[str, int | None] | None = None,
+    dedup: bool = False,
+) -> DataFrame:
+    """Add ``watermark_ms``: the least watermark of all ``sources``, null until each has had a row.
+
+    ``rows`` names the source of each row in ``source``. ``newest`` holds the
+    greatest time of each source in rows before these.
+    """
+    names = {source: f"__newest_{i}" for i, source in enumerate(sources)}
+    own = [running_max(out, F.when(F.col("source") == source, F.col(time_ms))) for source, out in names.items()]
+    scanned = prefix_scan(rows, order, own, inclusive=False, dedup=dedup)
+    tops = [F.greatest(out, F.lit((newest or {}).get(source)).cast("long")) for source, out in names.items()]
+    known = reduce(and_, (top.isNotNull() for top in tops))
+    least = F.least(*tops) if len(tops) > 1 else tops[0]
+    return scanned.withColumn("watermark_ms", F.when(known, watermark(least, 0))).drop(*names.values())
+
+
 def lateness_route(max_before: Column, window_end: Column, delay_ms: int, lateness_ms: int = 0) -> Column:
     """Where a row goes once its window's end is known.
 

@@ -20,11 +20,12 @@ from eventide.operators.eventtime import (
     lateness_route,
     seconds_to_ms,
     watermark,
+    with_combined_watermark,
     with_max_before,
 )
 from eventide.operators.firings import window_firings
 from eventide.operators.records import VALID, parse_sensor_csv, parse_sensor_lines
-from eventide.operators.scan import prefix_scan, running_max, running_sum
+from eventide.operators.scan import prefix_scan, running_sum
 from eventide.operators.setops import comap, tagged_union
 from eventide.session import work_dir
 from eventide.sinks.csv_table import append_csv, read_csv_table
@@ -45,6 +46,9 @@ CSV_SCHEMA = T.StructType([
     T.StructField("vc", T.IntegerType()),
 ])
 
+# Names of the typed and the raw feed once they are merged.
+FEEDS = ("readings", "lines")
+
 WINDOW_MS = 5000
 DELAY_MS = 2000
 LATENESS_MS = 3000
@@ -166,24 +170,9 @@ def sensor_window_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and parsed lines merged, each row with the minimum of the two inputs' watermarks."""
     left = readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    right = valid_lines(spark, data_dir)
-    both = tagged_union(left, right, "readings", "lines").where(seconds_to_ms(F.col("ts")).isNotNull())
-    event = seconds_to_ms(F.col("ts"))
-    scanned = prefix_scan(
-        both,
-        "seq",
-        [
-            running_max("__m_readings", F.when(F.col("source") == "readings", event)),
-            running_max("__m_lines", F.when(F.col("source") == "lines", event)),
-        ],
-        inclusive=False,
-        dedup=True,
-    )
-    mark = F.when(
-        F.col("__m_readings").isNotNull() & F.col("__m_lines").isNotNull(),
-        F.least(F.col("__m_readings"), F.col("__m_lines")) - F.lit(1),
-    )
-    return scanned.select("seq", "source", "id", "ts", "vc", mark.cast("bigint").alias("watermark_ms"))
+    both = tagged_union(left, valid_lines(spark, data_dir), *FEEDS)
+    marked = with_combined_watermark(_with_event_time(both), FEEDS, "event_ms", dedup=True)
+    return marked.select("seq", "source", "id", "ts", "vc", "watermark_ms")
 
 
 # ---------------------------------------------------------------- alerts

@@ -65,6 +65,16 @@ def start_user_totals(clicks: DataFrame, table: str, checkpoint: str, available_
     return writer.start()
 
 
+def start_level_sums(readings: DataFrame, table: str, checkpoint: str, minimum: int = 30, available_now: bool = True):
+    """Upsert each sensor's changed sum of levels of at least ``minimum`` every micro-batch; copies count once."""
+    kept = readings.select("seq", "id", "vc").where(F.col("vc") >= minimum).dropDuplicates(["seq"])
+    sums = kept.groupBy("id").agg(F.sum("vc").cast("bigint").alias("vc_sum"))
+    writer = sums.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(table)).option(
+        "checkpointLocation", checkpoint
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_latest_readings(readings: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Merge each micro-batch's latest reading per sensor into a keyed table.
 

@@ -114,6 +114,23 @@ class RunningCountProcessor(StatefulProcessor):
         pass
 
 
+class RunningSumProcessor(StatefulProcessor):
+    """Per sensor: the sum of levels so far; emits ``seq, id, vc_sum`` for every reading with a level."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", T.StructType([T.StructField("s", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows)
+        before = self.total.get()[0] if self.total.exists() else 0
+        sums = before + pdf["vc"].astype("int64").cumsum()
+        self.total.update((int(sums.iloc[-1]),))
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": key[0], "vc_sum": sums})
+
+    def close(self) -> None:
+        pass
+
+
 TOP_USERS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -198,3 +215,14 @@ def running_count_stream(clicks: DataFrame) -> DataFrame:
         outputMode="Append",
         timeMode="None",
     )
+
+
+def running_sum_stream(readings: DataFrame) -> DataFrame:
+    """After each reading, the sensor's sum of levels; copies must be removed upstream (``dropDuplicates``)."""
+    known = readings.select("seq", "id", "vc").where("vc is not null")
+    return known.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=RunningSumProcessor(),
+        outputStructType="seq long, id string, vc_sum long",
+        outputMode="Append",
+        timeMode="None",
+    )

@@ -270,3 +270,39 @@ def test_event_time_url_counts_stream_emits_closed_windows(spark, small):
         .select("url", "s", (F.col("s") + 5000).alias("e"), "views")
     )
     assert got == sorted(tuple(r) for r in expect.collect())
+
+
+def test_running_and_grouped_sums_match_batch(spark, small):
+    from eventide.plans import sensors
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "sensor_readings", 3, os.path.join(tmp, "in"))
+    _collect_memory(stateful.running_sum_stream(_stream_of(spark, folder, "sensor_readings").dropDuplicates(["seq"])), "sums_out")
+    got = sorted(tuple(r) for r in spark.table("sums_out").collect())
+    assert got == sorted(tuple(r) for r in sensors.running_keyed_sum(spark, small).collect())
+
+    table = os.path.join(tmp, "sums")
+    run_bounded(jobs.start_level_sums(_stream_of(spark, folder, "sensor_readings"), table, os.path.join(tmp, "c")))
+    got = sorted(tuple(r) for r in read_upsert_table(spark, table, ["id"]).select("id", "vc_sum").collect())
+    assert got == sorted(tuple(r) for r in sensors.table_aggregate_sum(spark, small).collect())
+
+
+def test_combined_watermark_stream_matches_batch(spark, small):
+    """The second half of the rows comes after a restart."""
+    from eventide.operators.eventtime import seconds_to_ms
+    from eventide.operators.setops import tagged_union
+    from eventide.plans import sensors
+    from eventide.streaming.watermarks import marked_rows, start_combined_watermark
+
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    left = sensors.readings(spark, small).dropDuplicates(["seq"]).select("seq", "id", "ts", "vc")
+    both = tagged_union(left, sensors.valid_lines(spark, small), *sensors.FEEDS).withColumn("event_ms", seconds_to_ms(F.col("ts")))
+    source, root = os.path.join(tmp, "in"), os.path.join(tmp, "out")
+    edges = [-1, *both.approxQuantile("seq", [0.01, 0.5], 0.0), 2**62]
+    for low, high in zip(edges, edges[1:]):
+        both.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(both.schema).parquet(source)
+        run_bounded(start_combined_watermark(stream, root, os.path.join(tmp, "c"), sensors.FEEDS, "event_ms"))
+    expected = sensors.sensor_union_watermark(spark, small)
+    got = marked_rows(spark, root).select(expected.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
