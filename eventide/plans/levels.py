@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,17 +82,28 @@ def rejected_lines(lines: DataFrame, csv: DataFrame) -> DataFrame:
     return rejected(lines, "lines", "seq").union(rejected(csv, "csv", "line_no"))
 
 
+def latest_build(spark: SparkSession, base: str) -> str:
+    """The folder of the last complete build under ``base``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = path(f"{base}/build-*/history/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max(str(status.getPath().getParent().getParent()) for status in found)
+
+
 def sensor_history_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The level history of all sensors, written as a table with the rejected lines beside it.
 
-    Every build writes complete tables ``history`` and ``rejected`` into
-    ``out``, which must not hold any yet, or into a new folder. Building
-    again therefore never adds to an earlier history.
+    Every build writes complete tables ``rejected`` and ``history`` into a
+    new folder under ``out``, and readers take the last complete one. So a
+    build that broke off does no harm, and building again adds nothing to
+    an earlier history.
     """
     base = out or work_dir(spark, "sensor-history")
+    build = f"{base}/build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     lines, csv = parsed_lines(spark, data_dir), parsed_csv(spark, data_dir)
     valid = F.col("status") == VALID
     history = merged_history(readings(spark, data_dir), lines.where(valid), csv.where(valid))
-    rejected_lines(lines, csv).write.parquet(f"{base}/rejected")
-    history.write.parquet(f"{base}/history")
-    return spark.read.schema(history.schema).parquet(f"{base}/history")
+    rejected_lines(lines, csv).write.parquet(f"{build}/rejected")
+    history.write.parquet(f"{build}/history")
+    return spark.read.schema(history.schema).parquet(f"{latest_build(spark, base)}/history")
+

@@ -79,8 +79,11 @@ def test_the_latest_live_level_wins_and_rejects_are_kept(spark, tmp_path):
         "sensor_csv": [(900, "s,1,7"), (901, "s,2,8")],
     })
     out = str(tmp_path / "built")
-    assert rows(levels.sensor_history_build(spark, data, out), "id", "ts", "vc", "source") == [("s", 1, 6, "lines"), ("s", 2, 8, "csv")]
-    assert rows(spark.read.parquet(f"{out}/rejected"), "source", "position", "line") == [("lines", 10, "s 1 high")]
+    broken_off = tmp_path / "built" / "build-99999999999999999999-later" / "history"
+    broken_off.mkdir(parents=True)
+    for _ in range(2):  # building again changes nothing
+        assert rows(levels.sensor_history_build(spark, data, out), "id", "ts", "vc", "source") == [("s", 1, 6, "lines"), ("s", 2, 8, "csv")]
+    assert rows(spark.read.parquet(f"{levels.latest_build(spark, out)}/rejected"), "source", "position", "line") == [("lines", 10, "s 1 high")]
 
 
 def test_unpaid_carts_on_a_stream(spark, tmp_path):
