@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.formatting import MAX_RENDERABLE_MS, MIN_RENDERABLE_MS
 from eventide.operators.dedup import distinct_by
 from eventide.operators.eventtime import floor_start
 from eventide.operators.records import VALID, quarantine
-from eventide.operators.scan import prefix_scan, running_count
+from eventide.operators.scan import prefix_scan, running_count, running_max
 from eventide.plans.sensors import parsed_csv, parsed_lines, readings
 from eventide.session import work_dir
+from eventide.sinks.builds import latest_build, write_build
+from eventide.sources.tables import read_table
 
 FAULT = -1
 HIGH_WATER = 30
@@ -82,28 +82,92 @@ def rejected_lines(lines: DataFrame, csv: DataFrame) -> DataFrame:
     return rejected(lines, "lines", "seq").union(rejected(csv, "csv", "line_no"))
 
 
-def latest_build(spark: SparkSession, base: str) -> str:
-    """The folder of the last complete build under ``base``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    done = path(f"{base}/build-*/history/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return max(str(status.getPath().getParent().getParent()) for status in found)
-
-
 def sensor_history_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The level history of all sensors, written as a table with the rejected lines beside it.
 
     Every build writes complete tables ``rejected`` and ``history`` into a
-    new folder under ``out``, and readers take the last complete one. So a
-    build that broke off does no harm, and building again adds nothing to
-    an earlier history.
+    new folder under ``out``, see ``sinks.builds``.
     """
     base = out or work_dir(spark, "sensor-history")
-    build = f"{base}/build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     lines, csv = parsed_lines(spark, data_dir), parsed_csv(spark, data_dir)
     valid = F.col("status") == VALID
     history = merged_history(readings(spark, data_dir), lines.where(valid), csv.where(valid))
-    rejected_lines(lines, csv).write.parquet(f"{build}/rejected")
-    history.write.parquet(f"{build}/history")
-    return spark.read.schema(history.schema).parquet(f"{latest_build(spark, base)}/history")
+    write_build(base, {"rejected": rejected_lines(lines, csv), "history": history})
+    return spark.read.schema(history.schema).parquet(f"{latest_build(spark, base, 'history')}/history")
+
+
+# ---------------------------------------------------------------- sites, common steps and silence
+
+
+def with_site(measured_levels: DataFrame, placements: DataFrame) -> DataFrame:
+    """Readings with the ``site`` where their sensor stood at the time; others are left out."""
+    stands = F.struct(F.col("from_ts").alias("since"), "seq", "site")
+    rows = measured_levels.select("id", "ts", F.lit(1).alias("is_reading"), "seq", "vc", F.lit(None).cast("struct<since:long,seq:long,site:string>").alias("placed"))
+    moves = placements.select("id", F.col("from_ts").alias("ts"), F.lit(0).alias("is_reading"), "seq", F.lit(None).cast("int").alias("vc"), stands.alias("placed"))
+    placed = prefix_scan(
+        rows.union(moves), ["ts", "is_reading", "seq"], [running_max("stands", "placed")], keys=["id"], dedup=True
+    )
+    return placed.where("is_reading = 1 and stands.site is not null").select("id", "ts", "seq", "vc", "stands.site")
+
+
+def site_level_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water level of each measuring site and event-time hour; every sensor weighs the same in the mean."""
+    sited = with_site(measured(spark, data_dir), read_table(spark, data_dir, "sensor_placements"))
+    hourly = sited.withColumn("hour_start", floor_start(F.col("ts"), 3600)).where("hour_start is not null")
+    per_sensor = hourly.groupBy("site", "hour_start", "id").agg(
+        F.count("*").alias("readings"), F.min("vc").alias("low"), F.max("vc").alias("high"), F.avg("vc").alias("mean")
+    )
+    return per_sensor.groupBy("site", "hour_start").agg(
+        F.count("*").alias("sensors"),
+        F.sum("readings").alias("readings"),
+        F.min("low").alias("min_level"),
+        F.max("high").alias("max_level"),
+        F.avg("mean").alias("avg_level"),
+    )
+
 
+def in_calendar(ts_s: Column) -> Column:
+    """Whether a time in seconds lies in the years 1 to 9999."""
+    return ts_s.between(MIN_RENDERABLE_MS // 1000, MAX_RENDERABLE_MS // 1000)
+
+
+def sensor_level_grid(spark: SparkSession, data_dir: str, step_s: int = 300, longest_s: int = 3600) -> DataFrame:
+    """Every sensor's level at common steps: that of its last reading, if it is younger than ``longest_s``.
+
+    The scan runs from the latest reading back, so each reading sees when
+    the next one takes over.
+    """
+    kept = measured(spark, data_dir).where(in_calendar(F.col("ts"))).select(
+        "id", "ts", "vc", F.bitwise_not("ts").alias("back"), F.bitwise_not("seq").alias("back_seq")
+    )
+    later = prefix_scan(kept, ["back", "back_seq"], [running_max("next", "back")], keys=["id"], inclusive=False, dedup=True)
+    first = F.col("ts") + F.pmod(-F.col("ts"), F.lit(step_s).cast("long"))
+    last = F.least(F.bitwise_not("next") - 1, F.col("ts") + longest_s - 1)
+    steps = F.when(first <= last, F.sequence(first, last, F.lit(step_s).cast("long")))
+    return later.select("id", "ts", "vc", F.explode(steps).alias("step_ts")).select(
+        "id", "step_ts", "vc", (F.col("step_ts") - F.col("ts")).alias("age_s")
+    )
+
+
+def sensor_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's usual and longest pause between readings, and how long it has been silent.
+
+    Missing levels and faults count, since they show that a sensor sends.
+    """
+    kept = readings(spark, data_dir).select("id", "ts").where(in_calendar(F.col("ts")))
+    timed = prefix_scan(kept, "ts", [running_max("before", "ts")], keys=["id"], inclusive=False, dedup=True)
+    pauses = timed.withColumn("pause", F.col("ts") - F.col("before"))
+    longest = F.max(F.when(F.col("pause").isNotNull(), F.struct("pause", (-F.col("before")).alias("earlier"))))
+    newest = kept.agg(F.max("ts")).scalar()
+    return (
+        pauses.groupBy("id")
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.expr("percentile_disc(0.5) within group (order by pause)").cast("long").alias("usual_pause_s"),
+            longest.alias("longest"),
+        )
+        .select(
+            "id", "last_ts", (newest - F.col("last_ts")).alias("silent_s"), "usual_pause_s",
+            F.col("longest.pause").alias("longest_pause_s"), (-F.col("longest.earlier")).alias("pause_start"),
+        )
+    )

@@ -42,6 +42,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ts", T.LongType()),
         T.StructField("vc", T.IntegerType()),
     ]),
+    "sensor_placements": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("from_ts", T.LongType()),
+    ]),
     "sensor_lines": T.StructType([
         T.StructField("seq", T.LongType()),
         T.StructField("line", T.StringType()),

@@ -16,7 +16,7 @@ SQL_DIR = Path(eventide.__file__).parent / "plans" / "sql"
 
 TABLES = [
     "click_events", "click_messages", "rule_updates", "cart_actions",
-    "sensor_readings", "sensor_lines", "sensor_csv", "text_lines",
+    "sensor_readings", "sensor_placements", "sensor_lines", "sensor_csv", "text_lines",
 ]
 
 

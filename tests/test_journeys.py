@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from eventide.plans import hooks, journeys, levels
+from eventide.sinks.builds import latest_build
 from eventide.sources.replay import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming.upsert import run_bounded
@@ -83,7 +84,7 @@ def test_the_latest_live_level_wins_and_rejects_are_kept(spark, tmp_path):
     broken_off.mkdir(parents=True)
     for _ in range(2):  # building again changes nothing
         assert rows(levels.sensor_history_build(spark, data, out), "id", "ts", "vc", "source") == [("s", 1, 6, "lines"), ("s", 2, 8, "csv")]
-    assert rows(spark.read.parquet(f"{levels.latest_build(spark, out)}/rejected"), "source", "position", "line") == [("lines", 10, "s 1 high")]
+    assert rows(spark.read.parquet(f"{latest_build(spark, out, 'history')}/rejected"), "source", "position", "line") == [("lines", 10, "s 1 high")]
 
 
 def test_unpaid_carts_on_a_stream(spark, tmp_path):
