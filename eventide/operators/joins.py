@@ -73,8 +73,9 @@ def interval_join(
 ) -> DataFrame:
     """Join rows with equal ``keys`` and ``left_time + lower <= right_time <= left_time + upper``.
 
-    ``how`` is ``inner`` or ``left_semi``. Column names of the two sides
-    must not clash except for ``keys``. ``left_dedup`` / ``right_dedup``
+    ``how`` is ``inner``, or ``mark`` for each left row once with whether
+    it is ``matched``. Column names of the two sides must not clash except
+    for ``keys``. ``left_dedup`` / ``right_dedup``
     name a column whose repeated values are identical copies to drop.
     """
     if upper_ms < lower_ms:
@@ -95,10 +96,13 @@ def interval_join(
         lb[_TB] == rb[_TB],
         F.try_subtract(rb[right_time], lb[left_time]).between(lower_ms, upper_ms),
     ]
-    joined = lb.join(rb, on=cond, how=how)
-    if how == "left_semi":
-        return joined.drop(_TB)
-    return joined.select(
+    if how == "mark":
+        # The rows of a left row share its key and bucket, so they are brought together without moving.
+        marked = lb.join(rb, on=cond, how="left").groupBy(*(lb[c] for c in lb.columns))
+        return marked.agg(F.count(rb[right_time]).alias("matches")).select(
+            *left.columns, (F.col("matches") > 0).alias("matched")
+        )
+    return lb.join(rb, on=cond, how="inner").select(
         *[lb[k] for k in keys],
         *[lb[c] for c in left.columns if c not in keys],
         *[rb[c] for c in right.columns if c not in keys],

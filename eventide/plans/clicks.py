@@ -276,15 +276,9 @@ def click_cart_conversion_by_url(spark: SparkSession, data_dir: str, before_ms:
     """Per URL, the share of clicks with a cart action of the same user close in time."""
     left, right = _join_sides(spark, data_dir)
     left = left.where(F.col("url").isNotNull())
-    converted = interval_join(
-        left, right, ["name"], "click_ts_ms", "cart_ts_ms", -before_ms, after_ms, how="left_semi", **_DEDUP
-    )
-    total = distinct_by(left, "click_seq").groupBy("url").agg(F.count(F.lit(1)).alias("clicks"))
-    conv = converted.groupBy("url").agg(F.count(F.lit(1)).alias("converted"))
-    out = total.join(conv, on="url", how="left").fillna(0, subset=["converted"])
-    return out.select(
-        "url", "clicks", F.col("converted").cast("bigint"), (F.col("converted") / F.col("clicks")).alias("rate")
-    )
+    marked = interval_join(left, right, ["name"], "click_ts_ms", "cart_ts_ms", -before_ms, after_ms, how="mark", **_DEDUP)
+    pages = marked.groupBy("url").agg(F.count("*").alias("clicks"), F.count_if("matched").alias("converted"))
+    return pages.withColumn("rate", F.col("converted") / F.col("clicks"))
 
 
 # ---------------------------------------------------------------- merges and approximations

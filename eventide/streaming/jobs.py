@@ -18,7 +18,7 @@ from eventide.operators.changelog import apply_changelog
 from eventide.operators.records import VALID, parse_click_messages, parse_sensor_lines, quarantine
 from eventide.operators.words import tokenize
 from eventide.streaming.stateful import sum_changelog_stream
-from eventide.streaming.upsert import attempt_path, read_log, upsert_batch_writer
+from eventide.streaming.upsert import attempt_path, computed_once, read_log, upsert_batch_writer
 
 
 def word_counts_stream(lines: DataFrame) -> DataFrame:
@@ -176,9 +176,9 @@ def start_hourly_uv_sketches(clicks: DataFrame, table: str, checkpoint: str, lg_
     once = clicks.withWatermark("arrival_ts", "1 hour").dropDuplicates(["seq", "arrival_ts"])
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        hourly = batch.select("name", utc_floor("arrival_ts", 3600).alias("hour_start"))
+        hourly = batch.select("name", "arrival_ts", utc_floor("arrival_ts", 3600).alias("hour_start"))
         return hourly.groupBy("hour_start").agg(
-            F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("name", lg_k).alias("sketch")
+            F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("name", lg_k).alias("sketch"), F.max("arrival_ts").alias("newest")
         )
 
     writer = once.writeStream.foreachBatch(upsert_batch_writer(table, per_batch)).option(
@@ -188,9 +188,11 @@ def start_hourly_uv_sketches(clicks: DataFrame, table: str, checkpoint: str, lg_
     return writer.start()
 
 
-def read_hourly_uv(spark, table: str) -> DataFrame:
-    """``hour_start, pv, uv_approx`` from the per-batch sketches."""
+def read_hourly_uv(spark, table: str, with_open_hour: bool = False) -> DataFrame:
+    """``hour_start, pv, uv_approx`` of each hour that is over, or also of the one under way, from the per-batch sketches."""
     parts = read_log(spark, table)
+    if not with_open_hour:
+        parts = parts.where(F.col("hour_start") < utc_floor(parts.agg(F.max("newest")).scalar(), 3600))
     merged = parts.groupBy("hour_start").agg(F.sum("pv").alias("pv"), F.hll_union_agg("sketch").alias("sketch"))
     return merged.select(
         "hour_start", F.col("pv").cast("bigint").alias("pv"), F.hll_sketch_estimate("sketch").cast("double").alias("uv_approx")
@@ -221,6 +223,6 @@ def start_ingest(records: DataFrame, parser: Callable[[DataFrame], DataFrame], k
         )
         quarantine(parsed, key, raw).write.mode("errorifexists").parquet(attempt_path(f"{root}/quarantine", batch_id))
 
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(computed_once(write)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

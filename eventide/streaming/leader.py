@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import prefix_scan, running_max
-from eventide.streaming.upsert import attempt_path, path_exists, read_log
+from eventide.streaming.upsert import attempt_path, computed_once, path_exists, read_log
 
 _BEST = "struct<visits:bigint,seq:bigint,name:string>"
 
@@ -54,7 +54,7 @@ def leader_writer(root: str):
 
 
 def start_leader(counts: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    writer = counts.writeStream.foreachBatch(leader_writer(root)).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.foreachBatch(computed_once(leader_writer(root))).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

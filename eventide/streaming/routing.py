@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import asof_latest
-from eventide.streaming.upsert import attempt_path, path_exists, read_log
+from eventide.streaming.upsert import attempt_path, computed_once, path_exists, read_log
 
 ACTIONS = {"1": "add", "2": "subtract"}
 
@@ -77,7 +77,7 @@ def routing_writer(root: str, control: Callable[[SparkSession], DataFrame]):
 
 def start_routing(messages: DataFrame, control: Callable[[SparkSession], DataFrame], root: str, checkpoint: str,
                   available_now: bool = True):
-    writer = messages.writeStream.foreachBatch(routing_writer(root, control)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(computed_once(routing_writer(root, control))).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

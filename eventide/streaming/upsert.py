@@ -59,6 +59,19 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str | None
     return rows.where(F.col("attempt") == rows.agg(F.min("attempt")).first()[0]).drop("attempt")
 
 
+def computed_once(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the micro-batch while ``write`` reads it several times."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def upsert_batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch's rows once under ``path``."""
 

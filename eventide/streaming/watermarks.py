@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.eventtime import with_combined_watermark
-from eventide.streaming.upsert import attempt_path, read_batch, read_log
+from eventide.streaming.upsert import attempt_path, computed_once, read_batch, read_log
 
 PROGRESS_SCHEMA = "source string, newest long"
 
@@ -35,7 +35,7 @@ def start_combined_watermark(
         tops = before.union(rows.select("source", time_ms)).groupBy("source").agg(F.max("newest").alias("newest"))
         tops.write.mode("errorifexists").parquet(attempt_path(f"{root}/progress", batch_id))
 
-    writer = merged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = merged.writeStream.foreachBatch(computed_once(write)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from eventide.operators.eventtime import ONTIME, REFIRE, SIDE, lateness_route, with_max_before
 from eventide.operators.ranking import rank_within, top_k_within
 from eventide.operators.windows import sliding
-from eventide.streaming.upsert import attempt_path, last_batch, read_batch, read_log
+from eventide.streaming.upsert import attempt_path, computed_once, last_batch, read_batch, read_log
 
 BOUNDS = ["window_start_ms", "window_end_ms"]
 PROGRESS_SCHEMA = "newest long"
@@ -123,7 +123,7 @@ def window_writer(root: str, windows: EventWindows) -> Callable[[DataFrame, int]
 
 def start_windows(stream: DataFrame, root: str, checkpoint: str, windows: EventWindows, available_now: bool = True):
     """Keep ``windows`` of ``stream``, which holds each row once, under ``root``."""
-    writer = stream.writeStream.foreachBatch(window_writer(root, windows)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(computed_once(window_writer(root, windows))).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -2,7 +2,7 @@
 
 import datetime
 
-from eventide.plans import journeys, levels, profiles
+from eventide.plans import clicks, journeys, levels, profiles, text
 from tests.helpers import rows, write_tables
 
 MINUTE = 60_000
@@ -83,3 +83,23 @@ def test_profiles_and_daily_figures_can_be_built_again(spark, tmp_path):
     late = write_tables(spark, {"click_events": [*made, (99, "v", "/", 5, DAY)], "cart_actions": actions})
     days = profiles.shop_daily_build(spark, late, str(tmp_path / "days"))
     assert {tuple(r) for r in days.collect()} == {(first, 4, 2, 2, 3, 1, 0, 0), (second, 2, 2, 0, 2, 0, 2, 1)}
+
+
+def test_rankings_of_pages_users_and_words(spark):
+    """Ties go to the name that comes first; copies count once."""
+    at = datetime.datetime(2026, 3, 1, 5, 0, tzinfo=datetime.timezone.utc)
+    seen = [("u", "/a", 0), ("v", "/a", 1), ("u", "/b", 2), ("u", "/b", 3), ("w", "/c", 4), ("w", "/a", 6), ("x", "/c", 6)]
+    made = [(i, n, u, 1000 * s, at + datetime.timedelta(seconds=s)) for i, (n, u, s) in enumerate(seen)]
+    words = [(i, "f", i, v) for i, v in enumerate(["b a b", "c c  a", "a b"])]
+    data = write_tables(spark, {"click_events": [*made, made[2]], "text_lines": words})
+    ranked = clicks.click_url_sliding_ranking(spark, data).selectExpr("second(window_start) as s", "rank", "url", "views")
+    assert rows(ranked, "s", "rank", "url", "views") == [
+        (0, 1, "/a", 3), (0, 2, "/b", 2), (0, 3, "/c", 2), (5, 1, "/a", 1), (5, 2, "/c", 1), (55, 1, "/a", 2), (55, 2, "/b", 2), (55, 3, "/c", 1)]
+    top = clicks.window_top_urls(spark, data, k=1).selectExpr("second(window_start) as s", "rank", "url")
+    assert rows(top, "s", "rank", "url") == [(0, 1, "/a"), (5, 1, "/a"), (55, 1, "/a")]
+    assert rows(clicks.hourly_top_users(spark, data), "rank", "name", "visits") == [(1, "u", 3), (2, "w", 2), (3, "v", 1)]
+    assert rows(clicks.url_heavy_hitters_approx(spark, data, share=0.4), "url", "views_approx") == [("/a", 3.0)]
+    assert rows(clicks.click_cart_conversion_by_url(spark, write_tables(spark, {
+        "click_events": made, "cart_actions": [(1, "u", "cart", 3000), (2, "u", "pay", 2500), (2, "u", "pay", 2500), (3, "w", "cart", 9000)]
+    })), "url", "clicks", "converted") == [("/a", 3, 0), ("/b", 2, 2), ("/c", 2, 0)]
+    assert rows(text.top_words(spark, data), "rank", "word", "count") == [(1, "a", 3), (2, "b", 3), (3, "c", 2)]

@@ -206,7 +206,9 @@ def test_hourly_uv_sketches_merge_within_bound(spark, sf001):
     folder = _split_by_seq(spark, sf001, "click_events", 5, os.path.join(tmp, "in"))
     table = os.path.join(tmp, "uv")
     run_bounded(jobs.start_hourly_uv_sketches(_stream_of(spark, folder, "click_events"), table, os.path.join(tmp, "c")))
-    got = {r.hour_start: (r.pv, r.uv_approx) for r in jobs.read_hourly_uv(spark, table).collect()}
+    got = {r.hour_start: (r.pv, r.uv_approx) for r in jobs.read_hourly_uv(spark, table, with_open_hour=True).collect()}
+    closed = {r.hour_start for r in jobs.read_hourly_uv(spark, table).collect()}
+    assert closed == set(got) - {max(got)}
     exact = (
         read_table(spark, sf001, "click_events")
         .dropDuplicates(["seq"])
