@@ -104,16 +104,17 @@ def marked_turns(turns: DataFrame) -> DataFrame:
     before) or truncated (no full stop, exclamation or question mark at the
     end); and whether its role may not follow the one before it.
     """
-    conversation = Window.partitionBy("conv_id")
-    order = [F.col("turn").asc_nulls_first(), "role", "text"]
+    by_turn = F.col("turn").asc_nulls_first()
+    conversation = Window.partitionBy("conv_id").orderBy(by_turn, "role", "text")
+    copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy(by_turn))
     end = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy(order[0]))
-    pair = F.concat(F.lag(initial := F.coalesce(F.left("role", F.lit(1)), F.lit(""))).over(conversation.orderBy(*order)), initial)
+    initial = F.coalesce(F.left("role", F.lit(1)), F.lit(""))
+    pair = F.concat(F.lag(initial).over(conversation), initial)
     return (
         turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
         .repartition("conv_id")
         .withColumn("copy", copy)
-        .withColumn("place", F.row_number().over(conversation.orderBy(*order)))
+        .withColumn("place", F.row_number().over(conversation))
         .withColumn("illegal", F.coalesce(~pair.isin("su", "ua", "au"), F.lit(False)))
         .withColumn(
             "fault",
@@ -194,7 +195,7 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
 
 
 def repair_report(turns: DataFrame) -> DataFrame:
-    """What is wrong with each conversation of ``turns`` (``conv_id, turn, role, text``) and how it is repaired.
+    """What is wrong with each conversation of ``turns`` (``conv_id, turn, role, text``, the first two numbers) and how it is repaired.
 
     A row for each ``conv_id``: missing turn numbers (``gaps``), turns by
     first fault (``blank, duplicate, truncated``), neighbours whose roles may
