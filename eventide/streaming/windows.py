@@ -40,8 +40,9 @@ PROGRESS_SCHEMA = "newest long"
 class EventWindows:
     """Counts per ``keys`` in windows of ``size_ms``, a new one every ``slide_ms`` (or one after another).
 
-    ``summary`` turns the windows that fire in a batch into what is written;
-    all windows of the same time fire in the same batch.
+    ``summary`` turns the windows that fire in a batch into what is written.
+    All windows of the same time fire in the same batch, unless late rows are
+    allowed, so the two do not go together.
     """
 
     keys: Sequence[str]
@@ -53,6 +54,10 @@ class EventWindows:
     order: str = "seq"
     summary: Callable[[DataFrame], DataFrame] | None = None
 
+    def __post_init__(self):
+        if self.summary and self.lateness_ms:
+            raise ValueError("a summary covers whole windows, which late rows would split")
+
     def route(self, rows: DataFrame, newest: int | None) -> DataFrame:
         """A row for each window of a row, with its ``route``; ``newest`` is the greatest time of earlier batches."""
         timed = with_max_before(rows.where(F.col(self.time_ms).isNotNull()), self.time_ms, order=self.order)
