@@ -139,11 +139,10 @@ def running_top_k(
                     c_out.append(-neg)
             yield pd.DataFrame({order: o_out, group: g_out, "rank": r_out, item: n_out, count: c_out})
 
-    return (
-        with_carry.repartition(F.col(group), F.col(_BUCKET))
-        .sortWithinPartitions(group, _BUCKET, order)
-        .mapInPandas(fold, out_schema)
-    )
+    # The row number puts each group in order and keeps it in one task, which
+    # adaptive skew handling of the join would otherwise split.
+    place = F.row_number().over(Window.partitionBy(group, _BUCKET).orderBy(order)).alias("__place")
+    return with_carry.select("*", place).mapInPandas(fold, out_schema)
 
 
 def top_k_final(df: DataFrame, groups: Sequence[str], item: str, k: int) -> DataFrame:
