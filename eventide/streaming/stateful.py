@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.operators.alerts import ALERT_SCHEMA
 from eventide.operators.running_topk import merge_top
+from eventide.operators.words import tokenize
 
 CHANGELOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -35,7 +36,7 @@ RUNNING_COUNT_SCHEMA = T.StructType([
 ])
 
 
-def _sorted(rows: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFrame:
+def _sorted(rows: Iterator[pd.DataFrame], order: str | list[str] = "seq") -> pd.DataFrame:
     return pd.concat(list(rows), ignore_index=True).sort_values(order, kind="stable")
 
 
@@ -114,6 +115,17 @@ class RunningCountProcessor(StatefulProcessor):
         pass
 
 
+class RunningWordProcessor(RunningCountProcessor):
+    """Per word: occurrences so far; emits ``seq, pos, word, count`` for every occurrence."""
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, ["seq", "pos"])
+        before = self.count.get()[0] if self.count.exists() else 0
+        self.count.update((before + len(pdf),))
+        counts = range(before + 1, before + 1 + len(pdf))
+        yield pd.DataFrame({"seq": pdf["seq"], "pos": pdf["pos"], "word": key[0], "count": counts})
+
+
 class RunningSumProcessor(StatefulProcessor):
     """Per sensor: the sum of levels so far; emits ``seq, id, vc_sum`` for every reading with a level."""
 
@@ -226,3 +238,13 @@ def running_sum_stream(readings: DataFrame) -> DataFrame:
         outputMode="Append",
         timeMode="None",
     )
+
+
+def running_words_stream(lines: DataFrame) -> DataFrame:
+    """For every word of a stream of lines (``seq, value``), the word's count so far."""
+    return tokenize(lines, keep=("seq",)).groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningWordProcessor(),
+        outputStructType="seq long, pos int, word string, count long",
+        outputMode="Append",
+        timeMode="None",
+    )

@@ -308,3 +308,24 @@ def test_combined_watermark_stream_matches_batch(spark, small):
     expected = sensors.sensor_union_watermark(spark, small)
     got = marked_rows(spark, root).select(expected.columns)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_running_words_stream_matches_batch(spark, small):
+    tmp = tempfile.mkdtemp(prefix="eventide-stream-", dir="/tmp")
+    folder = _split_by_seq(spark, small, "text_lines", 2, os.path.join(tmp, "in"))
+    _collect_memory(stateful.running_words_stream(_stream_of(spark, folder, "text_lines")), "running_words_out")
+    got = sorted(tuple(r) for r in spark.table("running_words_out").collect())
+    assert got == sorted(tuple(r) for r in text_jobs.stream_word_running_count(spark, small).collect())
+
+
+def test_two_streams_of_different_types_merge(spark, small):
+    from eventide.operators.setops import comap
+    from eventide.plans import sensors
+    from eventide.sources.tables import stream_table
+
+    levels = stream_table(spark, small, "sensor_readings").dropDuplicates(["seq"])
+    merged = comap(levels, F.col("vc"), stream_table(spark, small, "click_messages"), F.col("value"))
+    assert merged.isStreaming
+    _collect_memory(merged, "merged_out")
+    got = sorted((tuple(r) for r in spark.table("merged_out").collect()), key=str)
+    assert got == sorted((tuple(r) for r in sensors.comap_merge(spark, small).collect()), key=str)
