@@ -210,10 +210,10 @@ def pack_windows(
     return docs.select(id_col, text_col).mapInArrow(rows, given)
 
 
-def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_windows(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in full training windows, with a checksum of its ids."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_windows(table(spark, data_dir, "documents"), tokenizer)
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_windows(table(spark, data_dir, "documents"), path)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
