@@ -55,7 +55,8 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str | None
     path = f"{root.rstrip('/')}/epoch={batch_id}"
     if schema and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
+    reader = spark.read.schema(f"{schema}, attempt string") if schema else spark.read
+    rows = reader.parquet(path)
     return rows.where(F.col("attempt") == rows.agg(F.min("attempt")).first()[0]).drop("attempt")
 
 
