@@ -44,7 +44,7 @@ def _to_larger(links: DataFrame) -> DataFrame:
     smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
     return (
         both.where(F.col("other") > F.col("node"))
-        .join(smallest, "node")
+        .join(smallest.hint("merge"), "node")
         .select(F.col("other").alias("high"), F.col("least").alias("low"))
         .distinct()
     )
@@ -53,5 +53,5 @@ def _to_larger(links: DataFrame) -> DataFrame:
 def _to_smaller(links: DataFrame) -> DataFrame:
     """A node and its smaller neighbours are linked to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(smallest, "high").where(F.col("low") != F.col("least"))
+    moved = links.join(smallest.hint("merge"), "high").where(F.col("low") != F.col("least"))
     return smallest.union(moved.select("low", "least")).toDF("high", "low").distinct()

@@ -106,7 +106,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     )
     crowded = visits.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
     near = (
-        visits.join(crowded.select("cell"), "cell")
+        visits.join(crowded.select("cell").hint("merge"), "cell")
         .withColumn("bit", F.explode(F.expr("if(step = 0, array(-1), sequence(4 * abs(step) - 4, 4 * abs(step) - 1))")))
         .where("bit < 0 or (shiftrightunsigned(fp, bit) & 1) = if(step > 0, 0, 1)")
         .select("fp", F.expr("if(bit < 0, fp, fp ^ shiftleft(1L, bit))").alias("between"))
@@ -143,12 +143,12 @@ def near_duplicate_groups(
         F.col("node").alias("fp"), "component"
     )
     rooted = written(
-        first.join(parts, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("root")),
+        first.join(parts.hint("merge"), "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("root")),
         "fingerprint-groups",
     )
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    groups = rooted.join(least.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(groups.hint("merge"), "fp").select(
         id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 

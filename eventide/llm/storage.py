@@ -31,6 +31,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     Later steps read the files, so a lost executor costs its own tasks and
     not the steps before. The files stay there for as long as the cluster
     keeps that folder, because the returned frame is lazy.
+
+    Spark judges the result by its compressed files and does not see how
+    many rows ``explode`` makes of it. Where both sides of a join grow with
+    the input, ``hint("merge")`` keeps Spark from collecting one of them on
+    the driver to broadcast it.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
