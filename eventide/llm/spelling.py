@@ -95,7 +95,7 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = signatures(words)
     other = signed.toDF("other", "other_n", "signature")
     checked = (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    pairs = signed.join(other, (signed["signature"] == other["signature"]) & checked)
+    pairs = signed.join(other.hint("merge"), (signed["signature"] == other["signature"]) & checked)
     pairs = pairs.select("word", "n", "other", "other_n").distinct()
     return pairs.union(pairs.select("other", "other_n", "word", "n"))
 
@@ -126,7 +126,7 @@ def spelling_variants(
     )
     usual = F.col("form_n") >= F.lit(dominance) * F.col("n")
     found = written(
-        words.join(forms, "word", "left").select(
+        words.join(forms.hint("merge"), "word", "left").select(
             "word",
             F.when(usual, F.col("form")).alias("form"),
             "n",
@@ -136,7 +136,7 @@ def spelling_variants(
         "word-forms",
     )
     roots = _roots(found.where("form is not null").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -149,7 +149,7 @@ def _roots(steps: DataFrame) -> DataFrame:
     while True:
         onward = steps.toDF("root", "further")
         moved = written(
-            steps.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"),
+            steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"),
             "word-roots",
         )
         steps = moved.select("word", "root")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.llm import components, simhash
+from eventide.llm import components, simhash, spelling
 from eventide.llm.storage import written
 
 
@@ -26,3 +26,9 @@ def test_component_rounds_need_no_broadcast(prints):
     for step in (components._to_larger, components._to_smaller):
         plan = _plan(step(links))
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_words_meet_without_a_broadcast(prints):
+    words = written(prints.selectExpr("hex(fp) as word", "doc_id as n"), "test-words")
+    plan = _plan(spelling.near_words(words))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
