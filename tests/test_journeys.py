@@ -107,6 +107,13 @@ def test_unpaid_carts_on_a_stream(spark, tmp_path):
     assert rows(alerts(), "seq") == [(0,), (2,), (11,)]
 
 
+def test_users_who_share_a_state_do_not_settle_each_other(spark, monkeypatch):
+    monkeypatch.setattr(hooks, "USER_GROUPS", 1)
+    actions = [("u", "cart", 100), ("v", "cart", 101), ("v", "pay", 105), ("w", "cart", 300)]
+    data = write_tables(spark, {"cart_actions": [(i, name, a, m * MINUTE) for i, (name, a, m) in enumerate(actions)]})
+    assert rows(hooks.udf_keyed_process(spark, data), "seq", "name") == [(0, "u")]
+
+
 def test_alerts_of_a_replay_equal_the_batch_job(spark, sf001):
     expected = rows(journeys.cart_abandonment_alerts(spark, sf001), "seq", "name", "ts_ms")
     assert rows(hooks.udf_keyed_process(spark, sf001), "seq", "name", "ts_ms") == expected
