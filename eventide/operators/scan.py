@@ -107,6 +107,17 @@ def default_min_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def without_copies(df: DataFrame, part: Sequence[str], orders: Sequence[str]) -> DataFrame:
+    """One row for each place in ``orders`` within ``part``.
+
+    Copies follow each other in the order that the windows after this need
+    anyway, so no task holds its rows in a hash table.
+    """
+    place = F.struct(*orders)
+    before = F.lag(place).over(Window.partitionBy(*part).orderBy(*orders))
+    return df.withColumn("__copy", place.eqNullSafe(before)).where(~F.col("__copy")).drop("__copy")
+
+
 def prefix_scan(
     df: DataFrame,
     order: str | Sequence[str],
@@ -118,6 +129,7 @@ def prefix_scan(
     min_buckets: int | None = None,
     width: Column | None = None,
     costly_input: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per ``Agg``, ordered by ``order`` within ``keys``.
 
@@ -127,6 +139,8 @@ def prefix_scan(
     ``costly_input`` takes the totals from the shuffled rows, which is better
     when ``df`` is itself the result of a scan and the aggregates use all of
     its columns, since the shuffle is then written once and read twice.
+    ``keep_bucket`` leaves the bucket number in ``__scan_bucket``, so that what
+    follows can stay within a key and bucket and needs no further shuffle.
 
     ``inclusive`` includes the current row; otherwise only strictly earlier
     rows count, and a row with none gets null (0 for counts). ``order`` must
@@ -149,7 +163,7 @@ def prefix_scan(
     bucketed = add_bucket(df, orders[0], width)
     staged = bucketed.repartition(*[F.col(c) for c in part])
     if dedup:
-        staged = staged.dropDuplicates(part + orders)
+        staged = without_copies(staged, part, orders)
 
     frame_end = Window.currentRow if inclusive else -1
     within_w = Window.partitionBy(*part).orderBy(*orders).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -168,7 +182,7 @@ def prefix_scan(
     out = joined
     for a in aggs:
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"__w_{a.name}"), F.col(f"__c_{a.name}")))
-    return out.drop(_BUCKET, *[f"__w_{a.name}" for a in aggs], *[f"__c_{a.name}" for a in aggs])
+    return out.drop(*([] if keep_bucket else [_BUCKET]), *[f"__w_{a.name}" for a in aggs], *[f"__c_{a.name}" for a in aggs])
 
 
 def exclusive_running_max(

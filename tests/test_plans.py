@@ -77,3 +77,13 @@ ONE_SHUFFLE = [
 @pytest.mark.parametrize("job", ONE_SHUFFLE, ids=lambda f: f.__name__)
 def test_fact_rows_are_dealt_to_buckets_once(spark, sf0001, job):
     assert _plan(job(spark, sf0001)).count("REPARTITION_BY_COL") == 1
+
+
+ORDERED_COPIES = [
+    clicks.click_running_leader,
+]
+
+
+@pytest.mark.parametrize("job", ORDERED_COPIES, ids=lambda f: f.__name__)
+def test_no_task_holds_its_clicks_in_a_hash_table(spark, sf0001, job):
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", _plan(job(spark, sf0001)))
