@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from eventide.plans import clicks, messages, sensors, text
+from eventide.plans import clicks, journeys, messages, sensors, text
 
 NATIVE = [
     clicks.click_visit_running_count,
@@ -89,3 +89,7 @@ ORDERED_COPIES = [
 @pytest.mark.parametrize("job", ORDERED_COPIES, ids=lambda f: f.__name__)
 def test_no_task_holds_its_clicks_in_a_hash_table(spark, sf0001, job):
     assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", _plan(job(spark, sf0001)))
+
+
+def test_visits_move_their_clicks_once(spark, sf0001):
+    assert _plan(journeys.click_sessions(spark, sf0001)).count("REPARTITION_BY_COL") == 1
