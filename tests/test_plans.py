@@ -83,6 +83,7 @@ ORDERED_COPIES = [
     clicks.click_running_leader,
     clicks.click_visit_running_count,
     clicks.watermark_monotonic,
+    journeys.user_peak_click_rate,
 ]
 
 
