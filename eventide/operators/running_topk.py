@@ -22,7 +22,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,29 +122,36 @@ def running_top_k(
     ])
 
     def fold(batches):
-        current = None
         top: list[tuple[int, str]] = []
-        for pdf in batches:
-            o_out, g_out, r_out, n_out, c_out = [], [], [], [], []
-            for g, b, carry, o, n, c in zip(
-                pdf[group], pdf[_BUCKET], pdf["__carry"], pdf[order], pdf[item], pdf[count]
-            ):
-                if (g, b) != current:
-                    current = (g, b)
-                    top = [] if carry is None else sorted((-int(e["count"]), e["item"]) for e in carry)
-                top = merge_top(top, n, int(c), k)
-                for r, (neg, name) in enumerate(top, start=1):
-                    o_out.append(o)
-                    g_out.append(g)
-                    r_out.append(r)
-                    n_out.append(name)
-                    c_out.append(-neg)
-            yield pd.DataFrame({order: o_out, group: g_out, "rank": r_out, item: n_out, count: c_out})
+        for batch in batches:
+            items, counts, sizes = [], [], []
+            carries = batch.column("__carry")
+            changes = zip(*(batch.column(c).to_pylist() for c in ("__place", item, count)))
+            for row, (place, name, n) in enumerate(changes):
+                if place == 1:
+                    top = sorted((-e["count"], e["item"]) for e in carries[row].as_py() or [])
+                top = merge_top(top, name, n, k)
+                for neg, listed in top:
+                    items.append(listed)
+                    counts.append(-neg)
+                sizes.append(len(top))
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            ranks = np.arange(1, len(rows) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(order).take(pa.array(rows)), batch.column(group).take(pa.array(rows)),
+                    pa.array(ranks, pa.int32()), pa.array(items, pa.string()), pa.array(counts, pa.int64()),
+                ],
+                names=out_schema.names,
+            )
 
     # The row number puts each group in order and keeps it in one task, which
-    # adaptive skew handling of the join would otherwise split.
-    place = F.row_number().over(Window.partitionBy(group, _BUCKET).orderBy(order)).alias("__place")
-    return with_carry.select("*", place).mapInPandas(fold, out_schema)
+    # adaptive skew handling of the join would otherwise split. Its first row
+    # alone brings the top-k from before.
+    place = F.row_number().over(Window.partitionBy(group, _BUCKET).orderBy(order))
+    carried = F.when(F.col("__place") == 1, F.col("__carry")).alias("__carry")
+    placed = with_carry.withColumn("__place", place).select(order, group, item, count, "__place", carried)
+    return placed.mapInArrow(fold, out_schema)
 
 
 def top_k_final(df: DataFrame, groups: Sequence[str], item: str, k: int) -> DataFrame:

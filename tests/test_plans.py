@@ -94,3 +94,7 @@ def test_no_task_holds_its_clicks_in_a_hash_table(spark, sf0001, job):
 
 def test_visits_move_their_clicks_once(spark, sf0001):
     assert _plan(journeys.click_sessions(spark, sf0001)).count("REPARTITION_BY_COL") == 1
+
+
+def test_running_top_users_leave_python_as_arrow_columns(spark, sf0001):
+    assert "MapInArrow" in _plan(clicks.url_running_top_users(spark, sf0001))
