@@ -34,7 +34,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     keyed = docs.withColumn(key, row)
     groups = simhash.near_duplicate_groups(keyed, id_col=key, shingle_words=3, max_distance=2)
     kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return keyed.join(kept.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from eventide.llm import components, simhash, spelling
 from eventide.llm.storage import written
 
@@ -32,3 +33,8 @@ def test_words_meet_without_a_broadcast(prints):
     words = written(prints.selectExpr("hex(fp) as word", "doc_id as n"), "test-words")
     plan = _plan(spelling.near_words(words))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_kept_documents_are_found_without_a_broadcast(spark):
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('made up text number ', id) as text")
+    assert "BroadcastHashJoin" not in _plan(corpus_pipeline.without_near_duplicates(spark, docs, ""))
