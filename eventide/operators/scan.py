@@ -23,14 +23,17 @@ The totals of a maximum or minimum, and of inputs without copies, are taken
 before the rows move: each task hands on one row per key and bucket, and
 the fact rows are shuffled once.
 
-The bucket width comes from a scalar subquery over the order column (the
-range of its middle nine tenths, and its count), so it adapts to the
-density of the order values, a few far-off values do not squeeze all
-others into one bucket, and the plan stays lazy.
+The bucket width comes from the order column (the range of its middle nine
+tenths, and its count), so it adapts to the density of the order values, and
+a few far-off values do not squeeze all others into one bucket. The count
+also sets the number of tasks, so a task's share of the rows, and the memory
+it sorts them in, does not grow with the table. A job starts with this one
+pass over the order column.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,6 +42,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
+# About how many rows a task sorts at once.
+ROWS_PER_TASK = 1 << 19
+
 _BUCKET = "__scan_bucket"
 
 
@@ -88,13 +94,18 @@ def _combine(kind: str, within: Column, carry: Column) -> Column:
     return F.least(within, carry)
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> Column:
-    """Scalar-subquery column: an integer width giving about ``rows_per_bucket`` rows per bucket."""
+def _width_and_rows(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> DataFrame:
+    """One row: an integer width giving about ``rows_per_bucket`` rows per bucket, and the number of rows."""
     stats = df.agg(F.percentile_approx(order, [0.05, 0.95], 1000).alias("mid"), F.count(order).alias("n"))
     n_buckets = F.greatest(F.lit(min_buckets), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
     span = (F.col("mid")[1].cast("double") - F.col("mid")[0].cast("double")) / 0.9 + F.lit(1.0)
     width = F.greatest(F.lit(1), F.ceil(span / n_buckets)).cast("long")
-    return stats.select(F.coalesce(width, F.lit(1)).alias("w")).scalar()
+    return stats.select(F.coalesce(width, F.lit(1)).alias("w"), "n")
+
+
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> Column:
+    """Scalar-subquery column: an integer width giving about ``rows_per_bucket`` rows per bucket."""
+    return _width_and_rows(df, order, rows_per_bucket, min_buckets).select("w").scalar()
 
 
 def add_bucket(df: DataFrame, order: str, width: Column) -> DataFrame:
@@ -107,6 +118,18 @@ def default_min_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def deal(df: DataFrame, part: Sequence[str], rows: int | None) -> DataFrame:
+    """``df`` with the rows of each ``part`` in one task, about ``ROWS_PER_TASK`` in each task at most.
+
+    Adaptive execution merges small partitions until about one is left for
+    each core. That suits ``rows`` up to this size for each core, and inputs
+    of unknown size; for more rows the number of tasks is set here.
+    """
+    if rows is None or rows <= ROWS_PER_TASK * df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*part)
+    return df.repartition(max(default_min_buckets(df), math.ceil(rows / ROWS_PER_TASK)), *part)
+
+
 def without_copies(df: DataFrame, part: Sequence[str], orders: Sequence[str]) -> DataFrame:
     """One row for each place in ``orders`` within ``part``.
 
@@ -130,6 +153,7 @@ def prefix_scan(
     width: Column | None = None,
     costly_input: bool = False,
     keep_bucket: bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add one running aggregate column per ``Agg``, ordered by ``order`` within ``keys``.
 
@@ -141,6 +165,8 @@ def prefix_scan(
     its columns, since the shuffle is then written once and read twice.
     ``keep_bucket`` leaves the bucket number in ``__scan_bucket``, so that what
     follows can stay within a key and bucket and needs no further shuffle.
+    ``rows`` may pass the number of rows along with ``width``; otherwise they
+    are counted, except those of a costly input.
 
     ``inclusive`` includes the current row; otherwise only strictly earlier
     rows count, and a row with none gets null (0 for counts). ``order`` must
@@ -154,14 +180,19 @@ def prefix_scan(
         min_buckets = default_min_buckets(df)
     part = keys + [_BUCKET]
     if width is None:
-        width = bucket_width(df, orders[0], rows_per_bucket, min_buckets)
+        # Without keys a bucket goes to one task whole, so several small ones even out the tasks.
+        per_bucket = rows_per_bucket if keys else min(rows_per_bucket, max(1, ROWS_PER_TASK // 4))
+        step, rows = _width_and_rows(df, orders[0], per_bucket, min_buckets).first()
+        width = F.lit(step).cast("long")
+    elif rows is None and not costly_input:
+        rows = df.count()
     # Null keys form no group. Filtering them here, rather than letting the
     # optimizer infer the filter on one branch only, keeps both uses of the
     # staged rows identical so their shuffle is written once and reused.
     for k in keys:
         df = df.where(F.col(k).isNotNull())
     bucketed = add_bucket(df, orders[0], width)
-    staged = bucketed.repartition(*[F.col(c) for c in part])
+    staged = deal(bucketed, part, rows)
     if dedup:
         staged = without_copies(staged, part, orders)
 

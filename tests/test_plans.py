@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.operators import scan
 from eventide.plans import clicks, journeys, messages, sensors, text
 
 NATIVE = [
@@ -92,6 +94,25 @@ def test_no_task_holds_its_clicks_in_a_hash_table(spark, sf0001, job):
     assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", _plan(job(spark, sf0001)))
 
 
+BOUNDED_TASKS = [
+    clicks.click_visit_running_count,
+]
+
+
+@pytest.mark.parametrize("job", BOUNDED_TASKS, ids=lambda f: f.__name__)
+def test_more_clicks_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100, raising=False)
+    name = F.when(F.col("id") % 10 == 0, "busy").otherwise(F.concat(F.lit("user"), F.col("id") % 499))
+    made = spark.range(10_000).select(
+        F.col("id").alias("seq"), name.alias("name"), F.lit("/").alias("url"), F.col("id").alias("ts_ms"),
+        F.timestamp_millis("id").alias("arrival_ts"),
+    )
+    made.write.parquet(str(tmp_path / "click_events.parquet"))
+    tasks = job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert tasks[0] == 10_000
+    assert tasks[1] <= 500
+
+
 def test_visits_move_their_clicks_once(spark, sf0001):
     assert _plan(journeys.click_sessions(spark, sf0001)).count("REPARTITION_BY_COL") == 1
 
