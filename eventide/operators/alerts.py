@@ -32,12 +32,12 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,7 +180,7 @@ def jump_alerts(
     order: str = "seq",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
-    width: Column | None = None,
+    width: Sequence[float] | None = None,
     dedup: bool = False,
 ) -> DataFrame:
     """Alert rows ``seq, id, ts, vc, baseline`` for readings with non-null ``vc``.

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,7 +59,7 @@ def running_top_k(
     k: int = 3,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
-    width: Column | None = None,
+    width: Sequence[float] | None = None,
 ) -> DataFrame:
     """Rows ``order, group, rank, item, count`` (up to ``k`` per input row).
 

@@ -23,9 +23,9 @@ The totals of a maximum or minimum, and of inputs without copies, are taken
 before the rows move: each task hands on one row per key and bucket, and
 the fact rows are shuffled once.
 
-The bucket width comes from the order column (the range of its middle nine
-tenths, and its count), so it adapts to the density of the order values, and
-a few far-off values do not squeeze all others into one bucket. The count
+The buckets lie between quantiles of the order column, so they hold about
+equally many rows however the order values are spread: evenly, in clusters
+with wide gaps between them, or with a few far-off values. The number of rows
 also sets the number of tasks, so a task's share of the rows, and the memory
 it sorts them in, does not grow with the table. A job starts with this one
 pass over the order column.
@@ -37,6 +37,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,9 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 # About how many rows a task sorts at once.
 ROWS_PER_TASK = 1 << 19
 
+# Quantiles of the order column that are read; more buckets than these divide the values between two of them evenly.
+QUANTILES = 1000
+
 _BUCKET = "__scan_bucket"
 
 
@@ -94,23 +99,27 @@ def _combine(kind: str, within: Column, carry: Column) -> Column:
     return F.least(within, carry)
 
 
-def _width_and_rows(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> DataFrame:
-    """One row: an integer width giving about ``rows_per_bucket`` rows per bucket, and the number of rows."""
-    stats = df.agg(F.percentile_approx(order, [0.05, 0.95], 1000).alias("mid"), F.count(order).alias("n"))
-    n_buckets = F.greatest(F.lit(min_buckets), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    span = (F.col("mid")[1].cast("double") - F.col("mid")[0].cast("double")) / 0.9 + F.lit(1.0)
-    width = F.greatest(F.lit(1), F.ceil(span / n_buckets)).cast("long")
-    return stats.select(F.coalesce(width, F.lit(1)).alias("w"), "n")
+def _width_and_rows(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> tuple[list[float], int]:
+    """The order values between buckets of about ``rows_per_bucket`` rows, and the number of rows."""
+    shares = F.expr(f"array({', '.join(f'{i / QUANTILES}D' for i in range(QUANTILES + 1))})")
+    quantiles, rows = df.agg(F.percentile_approx(order, shares, 10 * QUANTILES), F.count(order)).first()
+    # Two buckets at least, since a Bucketizer needs a value between them.
+    n_buckets = max(2, min_buckets, math.ceil(rows / rows_per_bucket))
+    places = np.arange(1, n_buckets) / n_buckets * QUANTILES
+    between = np.interp(places, np.arange(QUANTILES + 1), np.array(quantiles or [0] * (QUANTILES + 1), dtype=float))
+    return np.unique(between + 0.0).tolist(), rows
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> Column:
-    """Scalar-subquery column: an integer width giving about ``rows_per_bucket`` rows per bucket."""
-    return _width_and_rows(df, order, rows_per_bucket, min_buckets).select("w").scalar()
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int, min_buckets: int) -> list[float]:
+    """How wide each bucket is, as the order values between buckets of about ``rows_per_bucket`` rows."""
+    return _width_and_rows(df, order, rows_per_bucket, min_buckets)[0]
 
 
-def add_bucket(df: DataFrame, order: str, width: Column) -> DataFrame:
-    """Add the bucket number (floor of order / width) as ``__scan_bucket``."""
-    return df.withColumn(_BUCKET, F.floor(F.col(order) / width))
+def add_bucket(df: DataFrame, order: str, width: Sequence[float]) -> DataFrame:
+    """Add the bucket number (how many values of ``width`` are not above the order value) as ``__scan_bucket``."""
+    splits = [-math.inf, *width, math.inf]
+    found = Bucketizer(splits=splits, inputCol=order, outputCol=_BUCKET, handleInvalid="keep").transform(df)
+    return found.withColumn(_BUCKET, F.col(_BUCKET).cast("long"))
 
 
 def default_min_buckets(df: DataFrame) -> int:
@@ -150,7 +159,7 @@ def prefix_scan(
     dedup: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
-    width: Column | None = None,
+    width: Sequence[float] | None = None,
     costly_input: bool = False,
     keep_bucket: bool = False,
     rows: int | None = None,
@@ -159,7 +168,7 @@ def prefix_scan(
 
     ``order`` is a column name or a list of names compared in turn; the
     first one sets the buckets. ``width`` may pass a bucket width computed
-    once with ``bucket_width`` so that chained scans share one subquery.
+    once with ``bucket_width`` so that chained scans share one pass over it.
     ``costly_input`` takes the totals from the shuffled rows, which is better
     when ``df`` is itself the result of a scan and the aggregates use all of
     its columns, since the shuffle is then written once and read twice.
@@ -182,8 +191,7 @@ def prefix_scan(
     if width is None:
         # Without keys a bucket goes to one task whole, so several small ones even out the tasks.
         per_bucket = rows_per_bucket if keys else min(rows_per_bucket, max(1, ROWS_PER_TASK // 4))
-        step, rows = _width_and_rows(df, orders[0], per_bucket, min_buckets).first()
-        width = F.lit(step).cast("long")
+        width, rows = _width_and_rows(df, orders[0], per_bucket, min_buckets)
     elif rows is None and not costly_input:
         rows = df.count()
     # Null keys form no group. Filtering them here, rather than letting the

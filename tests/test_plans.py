@@ -114,6 +114,21 @@ def test_more_clicks_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatc
     assert tasks[1] <= 500
 
 
+def test_clicks_numbered_with_wide_gaps_make_no_larger_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    # Made up: five runs of clicks, each numbered from far above the one before.
+    made = spark.range(10_000).select(
+        (F.col("id") + F.floor(F.col("id") / 2000) * 10**12).alias("seq"), F.lit("user").alias("name"),
+        F.lit("/").alias("url"), F.col("id").alias("ts_ms"), F.timestamp_millis("id").alias("arrival_ts"),
+    )
+    made.write.parquet(str(tmp_path / "click_events.parquet"))
+    seen = clicks.watermark_monotonic(spark, str(tmp_path))
+    tasks = seen.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert tasks[0] == 10_000
+    assert tasks[1] <= 500
+    assert seen.where("ts_ms > 0 and watermark_ms = ts_ms - 2").count() == 9_999
+
+
 def test_visits_move_their_clicks_once(spark, sf0001):
     assert _plan(journeys.click_sessions(spark, sf0001)).count("REPARTITION_BY_COL") == 1
 

@@ -60,3 +60,12 @@ def test_a_far_off_order_value_leaves_the_other_buckets_small(spark):
     assert bucketed.groupBy("__scan_bucket").count().agg(F.max("count")).first()[0] <= 200
     out = prefix_scan(df, "id", [running_count("n")], rows_per_bucket=100, min_buckets=1)
     assert [r.n for r in out.orderBy("id").collect()] == list(range(1, 10_003))
+
+
+def test_clusters_of_order_values_are_split_into_small_buckets(spark):
+    # Made up: ten runs of consecutive numbers with wide gaps between them.
+    df = spark.range(10_000).select((F.col("id") + F.floor(F.col("id") / 1000) * 10**12).alias("id"))
+    bucketed = add_bucket(df, "id", bucket_width(df, "id", rows_per_bucket=100, min_buckets=1))
+    assert bucketed.groupBy("__scan_bucket").count().agg(F.max("count")).first()[0] <= 200
+    out = prefix_scan(df, "id", [running_count("n")], rows_per_bucket=100, min_buckets=1)
+    assert [r.n for r in out.orderBy("id").collect()] == list(range(1, 10_001))
