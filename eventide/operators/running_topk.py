url_running_top_users: move the clicks once

Symptom: the query wrote 516 MB and read 889 MB in shuffles over 4.2 million clicks (59 MB of Parquet).
Evidence: clicks moved by URL, user and bucket to be counted and then by URL and bucket to be ranked, and all counts were computed twice, once to find the top users that enter each bucket.
Fix: clicks are dealt by URL and bucket alone; counts from earlier buckets join them as rows, and the top users that enter a bucket come from the counts at the ends of buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2672 -> 1706 s, shuffle 6.89 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 14588 -> 10039 s, shuffle 41.48 -> 16.96 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.25 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 2070 -> 1770 s, shuffle 5.73 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 873 -> 537 MB.

@@ -60,22 +60,29 @@ def running_top_k(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
     width: Sequence[float] | None = None,
+    highest: DataFrame | None = None,
 ) -> DataFrame:
     """Rows ``order, group, rank, item, count`` (up to ``k`` per input row).
 
     Ties in count go to the smaller item in code point order. ``order``
     must be unique; ``group`` and ``item`` are non-null strings. ``width``
-    may pass the bucket width already used to compute the counts.
+    may pass the bucket width already used to compute the counts. Counts that
+    still have their bucket number stay in it; ``highest`` may then pass each
+    item's highest count per group and bucket, which saves computing all counts
+    twice.
     """
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    base = df.select(order, group, item, count)
-    if width is None:
-        width = bucket_width(base, order, rows_per_bucket, min_buckets)
-    staged = add_bucket(base, order, width)
+    if _BUCKET in df.columns:
+        staged = df.select(order, group, item, count, _BUCKET)
+    else:
+        base = df.select(order, group, item, count)
+        if width is None:
+            width = bucket_width(base, order, rows_per_bucket, min_buckets)
+        staged = add_bucket(base, order, width)
 
     # 1. per (group, bucket): each item's highest count there, best k kept.
-    per_item = staged.groupBy(group, _BUCKET, item).agg(F.max(count).alias(count))
+    per_item = staged.groupBy(group, _BUCKET, item).agg(F.max(count).alias(count)) if highest is None else highest
     w = Window.partitionBy(group, _BUCKET).orderBy(F.col(count).desc(), F.col(item))
     summary = per_item.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
 
@@ -112,7 +119,6 @@ def running_top_k(
     )
 
     # 3. per (group, bucket): the row-by-row fold from the carry-in.
-    with_carry = staged.join(carries, on=[group, _BUCKET], how="left")
     out_schema = T.StructType([
         T.StructField(order, T.LongType()),
         T.StructField(group, T.StringType()),
@@ -145,12 +151,13 @@ def running_top_k(
                 names=out_schema.names,
             )
 
-    # The row number puts each group in order and keeps it in one task, which
-    # adaptive skew handling of the join would otherwise split. Its first row
-    # alone brings the top-k from before.
+    # The row number puts each group in order and keeps it in one task. It comes
+    # before the join, which leaves this order alone, so no task sorts rows that
+    # hold the top-k from before. The first row alone hands it on.
     place = F.row_number().over(Window.partitionBy(group, _BUCKET).orderBy(order))
     carried = F.when(F.col("__place") == 1, F.col("__carry")).alias("__carry")
-    placed = with_carry.withColumn("__place", place).select(order, group, item, count, "__place", carried)
+    with_carry = staged.withColumn("__place", place).join(carries, on=[group, _BUCKET], how="left")
+    placed = with_carry.select(order, group, item, count, "__place", carried)
     return placed.mapInArrow(fold, out_schema)
 
 

@@ -163,6 +163,8 @@ def prefix_scan(
     costly_input: bool = False,
     keep_bucket: bool = False,
     rows: int | None = None,
+    together: Sequence[str] = (),
+    bucket_ends: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per ``Agg``, ordered by ``order`` within ``keys``.
 
@@ -176,6 +178,11 @@ def prefix_scan(
     follows can stay within a key and bucket and needs no further shuffle.
     ``rows`` may pass the number of rows along with ``width``; otherwise they
     are counted, except those of a costly input.
+    ``together`` may name some of ``keys``; each task then gets whole buckets of
+    these, so that what follows can stay within them and needs no further shuffle.
+    ``bucket_ends`` gives one row per key and bucket instead, with the values
+    after its last row. Scans of one input share their shuffles if it already
+    has its bucket numbers (``add_bucket``).
 
     ``inclusive`` includes the current row; otherwise only strictly earlier
     rows count, and a row with none gets null (0 for counts). ``order`` must
@@ -199,25 +206,39 @@ def prefix_scan(
     # staged rows identical so their shuffle is written once and reused.
     for k in keys:
         df = df.where(F.col(k).isNotNull())
-    bucketed = add_bucket(df, orders[0], width)
-    staged = deal(bucketed, part, rows)
-    if dedup:
-        staged = without_copies(staged, part, orders)
-
-    frame_end = Window.currentRow if inclusive else -1
-    within_w = Window.partitionBy(*part).orderBy(*orders).rowsBetween(Window.unboundedPreceding, frame_end)
-    within = staged
-    for a in aggs:
-        within = within.withColumn(f"__w_{a.name}", _WITHIN[a.kind](a.expr).over(within_w))
+    bucketed = df if _BUCKET in df.columns else add_bucket(df, orders[0], width)
+    dealt_by = [*(together or keys), _BUCKET]
+    dealt = deal(bucketed, dealt_by, rows)
+    staged = without_copies(dealt, part, orders) if dedup else dealt
 
     copies_count = dedup and any(a.kind in ("sum", "count") for a in aggs)
     totals = (staged if copies_count or costly_input else bucketed).groupBy(*part).agg(*[_TOTAL[a.kind](a.expr).alias(f"__t_{a.name}") for a in aggs])
     carry_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *part, *[_CARRY[a.kind](F.col(f"__t_{a.name}")).over(carry_w).alias(f"__c_{a.name}") for a in aggs]
-    )
+    carried = {f"__c_{a.name}": _CARRY[a.kind](F.col(f"__t_{a.name}")).over(carry_w) for a in aggs}
+    if bucket_ends:
+        after = [_combine(a.kind, F.col(f"__t_{a.name}"), F.col(f"__c_{a.name}")).alias(a.name) for a in aggs]
+        return totals.withColumns(carried).select(*part, *after)
+    carry = totals.select(*part, *[value.alias(name) for name, value in carried.items()])
+
+    frame_end = Window.currentRow if inclusive else -1
+    if together:
+        # A join on all keys would deal the rows again. So what was carried in comes as a
+        # first row of its key and bucket, which a key's first bucket does without.
+        carry = carry.where(" or ".join(f"`{name}` is not null" for name in carried)).withColumn("__own", F.lit(False))
+        both = dealt.withColumn("__own", F.lit(True)).unionByName(deal(carry, dealt_by, rows), allowMissingColumns=True)
+        if dedup:
+            both = without_copies(both, part, ["__own", *orders])
+        in_order = Window.partitionBy(*part).orderBy("__own", *orders)
+        within_w, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (frame_end, Window.currentRow))
+        within = {f"__w_{a.name}": _WITHIN[a.kind](F.when(F.col("__own"), a.expr)).over(within_w) for a in aggs}
+        joined = both.withColumns({**within, **{name: F.first(name).over(so_far) for name in carried}}).where("__own").drop("__own")
+    else:
+        within_w = Window.partitionBy(*part).orderBy(*orders).rowsBetween(Window.unboundedPreceding, frame_end)
+        within = staged
+        for a in aggs:
+            within = within.withColumn(f"__w_{a.name}", _WITHIN[a.kind](a.expr).over(within_w))
+        joined = within.join(carry, on=part, how="left")
 
-    joined = within.join(carry, on=part, how="left")
     out = joined
     for a in aggs:
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"__w_{a.name}"), F.col(f"__c_{a.name}")))

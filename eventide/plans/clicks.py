@@ -8,6 +8,7 @@ order it uses ``seq`` only, never file order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from eventide.operators.ranking import rank_within, top_k_within
 from eventide.operators.running_topk import running_top_k, top_k_final
 from eventide.operators.scan import (
     DEFAULT_ROWS_PER_BUCKET,
+    add_bucket,
     bucket_width,
     default_min_buckets,
     prefix_scan,
@@ -101,10 +103,13 @@ def url_running_top_users(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
         F.col("url").isNotNull() & F.col("name").isNotNull()
     )
     width = bucket_width(kept, "seq", DEFAULT_ROWS_PER_BUCKET, default_min_buckets(kept))
-    pair_counts = prefix_scan(kept, "seq", [running_count("visits")], keys=["url", "name"], dedup=True, width=width)
-    return running_top_k(pair_counts, "url", "name", "visits", "seq", k=k, width=width).select(
-        "seq", "url", "rank", "name", "visits"
+    # Users of one URL stay together, since their counts are ranked next.
+    count_visits = partial(
+        prefix_scan, add_bucket(kept, "seq", width), "seq", [running_count("visits")], keys=["url", "name"], dedup=True, width=width, rows=kept.count(), together=["url"]
     )
+    return running_top_k(
+        count_visits(keep_bucket=True), "url", "name", "visits", "seq", k=k, width=width, highest=count_visits(bucket_ends=True)
+    ).select("seq", "url", "rank", "name", "visits")
 
 
 def url_top_users_final(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -135,3 +135,9 @@ def test_visits_move_their_clicks_once(spark, sf0001):
 
 def test_running_top_users_leave_python_as_arrow_columns(spark, sf0001):
     assert "MapInArrow" in _plan(clicks.url_running_top_users(spark, sf0001))
+
+
+def test_running_top_users_move_their_clicks_by_page_alone(spark, sf0001):
+    moves = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(clicks.url_running_top_users(spark, sf0001)))
+    by = {re.sub(r"#\d+L?", "", columns) for columns in moves}
+    assert by == {"url, __scan_bucket", "url, name", "url"}

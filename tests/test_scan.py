@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import add_bucket, bucket_width, prefix_scan, running_count, running_max, running_sum
+from tests.helpers import rows
 
 
 def _rows(n=300, seed=7):
@@ -69,3 +70,23 @@ def test_clusters_of_order_values_are_split_into_small_buckets(spark):
     assert bucketed.groupBy("__scan_bucket").count().agg(F.max("count")).first()[0] <= 200
     out = prefix_scan(df, "id", [running_count("n")], rows_per_bucket=100, min_buckets=1)
     assert [r.n for r in out.orderBy("id").collect()] == list(range(1, 10_001))
+
+
+def test_buckets_of_some_keys_kept_together_give_the_same_values(spark):
+    given = [(i, "/" if i % 3 else f"/{i % 4}", f"u{i * i % 7}", None if i % 5 else i) for i in range(300)]
+    df = spark.createDataFrame(given + given[::4], "seq long, url string, name string, v long")
+    aggs = [running_count("n"), running_sum("total", "v"), running_max("top", "v")]
+    options = {"keys": ["url", "name"], "dedup": True, "rows_per_bucket": 20, "min_buckets": 4}
+    for inclusive in (True, False):
+        plain, together = (
+            rows(prefix_scan(df, "seq", aggs, inclusive=inclusive, together=some, **options), "seq", "url", "name", "n", "total", "top")
+            for some in ([], ["url"])
+        )
+        assert len(plain) == 300
+        assert together == plain
+
+
+def test_values_after_each_bucket(spark):
+    df = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(8)] + [(0, "a")], "seq long, name string")
+    ends = prefix_scan(df, "seq", [running_count("n")], keys=["name"], dedup=True, width=[4.0], bucket_ends=True)
+    assert rows(ends, "name", "__scan_bucket", "n") == [("a", 0, 2), ("a", 1, 4), ("b", 0, 2), ("b", 1, 4)]
