@@ -141,3 +141,7 @@ def test_running_top_users_move_their_clicks_by_page_alone(spark, sf0001):
     moves = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(clicks.url_running_top_users(spark, sf0001)))
     by = {re.sub(r"#\d+L?", "", columns) for columns in moves}
     assert by == {"url, __scan_bucket", "url, name", "url"}
+
+
+def test_visitors_of_pages_move_without_click_numbers(spark, sf0001):
+    assert not re.search(r"keys=\[name#\d+, url#\d+\], functions=\[partial_min\(seq", _plan(journeys.related_pages(spark, sf0001)))

@@ -43,6 +43,17 @@ def test_pages_that_share_visitors(spark):
     assert found == [("/x", 1, "/z", 1), ("/x", 2, "/y", 1), ("/y", 1, "/z", 1), ("/y", 2, "/x", 1), ("/z", 1, "/x", 1), ("/z", 2, "/y", 1)]
 
 
+def test_equally_similar_pages_go_by_address(spark):
+    # The pages are first seen in another order than that of their addresses.
+    made = clicks_at(*(("a", i, f"/{page}") for i, page in enumerate("dbca")), ("b", 9, "/b"), (None, 9, "/b"), ("a", 9, None))
+    data = write_tables(spark, {"click_events": made + made[:3]})
+    found = rows(journeys.related_pages(spark, data, k=2), "url", "rank", "related_url", "shared", "similarity")
+    assert found == [
+        ("/a", 1, "/c", 1, 1.0), ("/a", 2, "/d", 1, 1.0), ("/b", 1, "/a", 1, 0.5), ("/b", 2, "/c", 1, 0.5),
+        ("/c", 1, "/a", 1, 1.0), ("/c", 2, "/d", 1, 1.0), ("/d", 1, "/a", 1, 1.0), ("/d", 2, "/c", 1, 1.0)]
+    assert rows(journeys.related_pages(spark, write_tables(spark, {"click_events": [made[-1]]})), "url") == []
+
+
 def test_levels_by_site_follow_moved_sensors(spark):
     placed = [(1, "a", "north", 0), (2, "b", "north", 0), (3, "b", "south", 100), (4, "b", None, 200), (5, "b", "south", 200), (6, "c", None, 0)]
     given = [("a", 1, 10), ("a", 2, 10), ("a", 3, 40), ("b", 99, 50), ("b", 100, 7), ("b", 250, 9), ("c", 5, 1), ("d", 5, 1), ("a", 9, -1)]
