@@ -165,6 +165,8 @@ def prefix_scan(
     rows: int | None = None,
     together: Sequence[str] = (),
     bucket_ends: bool = False,
+    keep_order: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
     """Add one running aggregate column per ``Agg``, ordered by ``order`` within ``keys``.
 
@@ -183,6 +185,9 @@ def prefix_scan(
     ``bucket_ends`` gives one row per key and bucket instead, with the values
     after its last row. Scans of one input share their shuffles if it already
     has its bucket numbers (``add_bucket``).
+    ``keep_order`` leaves each key and bucket in order, so that windows over them
+    need no further sort; a task then looks up what was carried in by hash.
+    ``in_place`` takes rows as ``keep_bucket`` left them, which saves a shuffle.
 
     ``inclusive`` includes the current row; otherwise only strictly earlier
     rows count, and a row with none gets null (0 for counts). ``order`` must
@@ -208,7 +213,7 @@ def prefix_scan(
         df = df.where(F.col(k).isNotNull())
     bucketed = df if _BUCKET in df.columns else add_bucket(df, orders[0], width)
     dealt_by = [*(together or keys), _BUCKET]
-    dealt = deal(bucketed, dealt_by, rows)
+    dealt = bucketed if in_place else deal(bucketed, dealt_by, rows)
     staged = without_copies(dealt, part, orders) if dedup else dealt
 
     copies_count = dedup and any(a.kind in ("sum", "count") for a in aggs)
@@ -237,7 +242,7 @@ def prefix_scan(
         within = staged
         for a in aggs:
             within = within.withColumn(f"__w_{a.name}", _WITHIN[a.kind](a.expr).over(within_w))
-        joined = within.join(carry, on=part, how="left")
+        joined = within.join(carry.hint("shuffle_hash") if keep_order else carry, on=part, how="left")
 
     out = joined
     for a in aggs:

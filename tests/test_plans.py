@@ -133,6 +133,11 @@ def test_visits_move_their_clicks_once(spark, sf0001):
     assert _plan(journeys.click_sessions(spark, sf0001)).count("REPARTITION_BY_COL") == 1
 
 
+def test_landing_pages_move_no_visits(spark, sf0001):
+    moves = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(journeys.landing_page_report(spark, sf0001)))
+    assert {re.sub(r"#\d+L?", "", columns) for columns in moves} == {"name, __scan_bucket", "name", "entry_url"}
+
+
 def test_running_top_users_leave_python_as_arrow_columns(spark, sf0001):
     assert "MapInArrow" in _plan(clicks.url_running_top_users(spark, sf0001))
 

@@ -22,6 +22,20 @@ def test_landing_pages_and_the_orders_they_bring(spark):
     assert rows(found, "entry_url", "visits", "bounces", "ordering", "order_rate") == [("/", 2, 1, 1, 0.5), ("/b", 1, 1, 0, 0.0)]
 
 
+def test_landing_pages_of_odd_visits(spark):
+    # Copies, several clicks and orders of one moment, visits without an address, and clicks without a user or time.
+    made = clicks_at(
+        ("u", 0, "/"), ("u", 0, "/a"), ("u", 0, "/b"), ("u", 40, "/"), ("u", 100, None), ("u", 101, "/"), ("v", 5, "/"), (None, 0, "/"), ("v", 200, "/c"))
+    made.append((99, "v", "/", None, DAY))
+    orders = [("u", 0), ("u", 0), ("u", 30), ("u", 40), ("u", 70), ("u", 102), ("v", 35), ("v", 36), ("v", 199)]
+    actions = [(i, n, "order", m * MINUTE) for i, (n, m) in enumerate(orders)]
+    data = write_tables(spark, {"click_events": made + made[:5], "cart_actions": actions + actions[:5]})
+    found = journeys.landing_page_report(spark, data)
+    assert rows(found, "entry_url", "visits", "bounces", "ordering") == [("/", 3, 2, 3), ("/c", 1, 1, 0)]
+    empty = write_tables(spark, {"click_events": [], "cart_actions": actions})
+    assert rows(journeys.landing_page_report(spark, empty), "entry_url") == []
+
+
 def test_most_visits_open_at_once(spark):
     at = [("a", 0), ("a", 10), ("b", 10), ("b", 20), ("c", 12), ("c", 15), ("d", 7_199_000), ("d", 7_201_000)]
     data = write_tables(spark, {"click_events": [(i, n, "/", t, DAY) for i, (n, t) in enumerate(at)]})
